@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hearth.plans import households as hh
+from hearth.plans import national as nat
 from hearth.sources.catalog import write_table
 from hearth.sources.tables import read_source
 
@@ -91,3 +92,53 @@ def composition_mix_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def household_growth_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     return hh.household_growth_by_area(_src(spark, data_dir, "hh_composition"))
+
+
+# ---------------------------------------------------------- national series
+
+def population_components(spark: SparkSession, data_dir: str, store: bool = True) -> DataFrame:
+    """Yearly components as columns with population change; report.population_component."""
+    df = nat.population_components(_src(spark, data_dir, "population_change"))
+    return _store("population_components", df, store)
+
+
+def population_balance_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return nat.population_balance_check(population_components(spark, data_dir, store=False))
+
+
+def migration_by_age(spark: SparkSession, data_dir: str, store: bool = True) -> DataFrame:
+    """Immigrants per year by age band, both sexes; report.migration_age_wise."""
+    df = nat.migration_by_age(_src(spark, data_dir, "migration_flows"))
+    return _store("migration_by_age", df, store)
+
+
+def migration_by_age_sex(spark: SparkSession, data_dir: str) -> DataFrame:
+    return nat.migration_by_age(_src(spark, data_dir, "migration_flows"), sex=None)
+
+
+def net_migration_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    return nat.net_migration_by_age(_src(spark, data_dir, "migration_flows"))
+
+
+def projection_by_scenario(spark: SparkSession, data_dir: str, store: bool = True) -> DataFrame:
+    """Projected total population per year by scenario; report.population_projection_by_criteria."""
+    df = nat.projection_by_scenario(_src(spark, data_dir, "population_projection"))
+    return _store("projection_by_scenario", df, store)
+
+
+def projection_by_age(spark: SparkSession, data_dir: str, store: bool = True) -> DataFrame:
+    """Projected population by age band and year, one scenario; report.population_projection_by_age."""
+    df = nat.projection_by_age(_src(spark, data_dir, "population_projection"))
+    return _store("projection_by_age", df, store)
+
+
+def projection_by_age_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+    return nat.projection_by_age(_src(spark, data_dir, "population_projection"), scenario=None)
+
+
+def projection_growth_by_scenario(spark: SparkSession, data_dir: str) -> DataFrame:
+    return nat.projection_growth_by_scenario(_src(spark, data_dir, "population_projection"))
+
+
+def projection_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return nat.projection_totals_check(_src(spark, data_dir, "population_projection"))
