@@ -10,9 +10,13 @@ if that table is still absent (create-if-absent, never overwrite).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from hearth.plans import demand as dm
+from hearth.plans import dwellings as dw
 from hearth.plans import households as hh
 from hearth.plans import national as nat
+from hearth.plans import stock as st
 from hearth.sources.catalog import write_table
 from hearth.sources.tables import read_source
 
@@ -142,3 +146,65 @@ def projection_growth_by_scenario(spark: SparkSession, data_dir: str) -> DataFra
 
 def projection_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return nat.projection_totals_check(_src(spark, data_dir, "population_projection"))
+
+
+# ---------------------------------------------------------------- dwellings
+
+def dwelling_mix(spark: SparkSession, data_dir: str, store: bool = True) -> DataFrame:
+    """Households per accommodation type and year, per person; report.dwellings."""
+    df = dw.dwelling_mix(_src(spark, data_dir, "hh_accommodation"),
+                         population_components(spark, data_dir, store=False))
+    return _store("dwelling_mix", df, store)
+
+
+def dwelling_mix_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dw.dwelling_mix_by_county(_src(spark, data_dir, "hh_accommodation"))
+
+
+# ------------------------------------------------------------------- demand
+
+def _demand(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+    return dm.demand_prediction(_src(spark, data_dir, "population_projection"),
+                                headship_rates(spark, data_dir, store=False),
+                                dwelling_mix(spark, data_dir, store=False), **params)
+
+
+def demand_prediction(spark: SparkSession, data_dir: str, store: bool = True) -> DataFrame:
+    """Demand for three dwelling types, ages 25-34, scenario M1F1; report.demand_prediction."""
+    return _store("demand_prediction", _demand(spark, data_dir), store)
+
+
+def demand_prediction_all_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _demand(spark, data_dir, scenario=None)
+
+
+def demand_all_age_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _demand(spark, data_dir, age_groups=None)
+
+
+# ------------------------------------------------------------ housing stock
+
+def parse_stock_workbook(spark: SparkSession, data_dir: str) -> DataFrame:
+    return st.parse_stock_workbook(_src(spark, data_dir, "stock_workbook"))
+
+
+def housing_stock_series(spark: SparkSession, data_dir: str, store: bool = True) -> DataFrame:
+    """Stock history extended with 2022; source.housing_stock_and_population_1991_2022."""
+    history = parse_stock_workbook(spark, data_dir).where(
+        F.col("workbook") == st.HISTORY_WORKBOOK)
+    df = st.housing_stock_series(history, _src(spark, data_dir, "housing_stock_areas"),
+                                 population_components(spark, data_dir, store=False))
+    return _store("housing_stock_series", df, store)
+
+
+def stock_change_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    return st.stock_change_by_area(_src(spark, data_dir, "housing_stock_areas"))
+
+
+def vacancy_rate_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    return st.vacancy_rate_by_area(_src(spark, data_dir, "housing_stock_areas"))
+
+
+def dwellings_per_thousand_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
+    return st.dwellings_per_thousand_by_county(_src(spark, data_dir, "housing_stock_areas"),
+                                               _src(spark, data_dir, "hh_composition"))
