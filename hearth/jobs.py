@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from hearth.plans import demand as dm
 from hearth.plans import dwellings as dw
+from hearth.plans import forecast as fcp
 from hearth.plans import households as hh
 from hearth.plans import national as nat
 from hearth.plans import stock as st
@@ -208,3 +209,43 @@ def vacancy_rate_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
 def dwellings_per_thousand_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.dwellings_per_thousand_by_county(_src(spark, data_dir, "housing_stock_areas"),
                                                _src(spark, data_dir, "hh_composition"))
+
+
+# ----------------------------------------------------------------- forecast
+
+def forecast_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fcp.forecast_split(household_size(spark, data_dir, store=False))
+
+
+def household_size_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fcp.household_size_trend(household_size(spark, data_dir, store=False))
+
+
+def forecast_holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fcp.forecast_holdout_accuracy(household_size(spark, data_dir, store=False))
+
+
+def household_size_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Household size per area label for 2023-2026 (displayed, not stored)."""
+    return fcp.household_size_forecast(household_size(spark, data_dir, store=False))
+
+
+def household_size_forecast_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    panel = household_size_by_area(spark, data_dir).select(
+        "area_id", "census_year", "average_persons_per_household")
+    return fcp.household_size_forecast(panel, entity="area_id", sort=False)
+
+
+def county_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fcp.county_index(household_size(spark, data_dir, store=False))
+
+
+def legacy_label_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fcp.legacy_label_map(_src(spark, data_dir, "legacy_households"),
+                                _src(spark, data_dir, "hh_composition"))
+
+
+def household_size_harmonised(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hh.household_size(_src(spark, data_dir, "hh_composition"),
+                             _src(spark, data_dir, "legacy_households"),
+                             label_map=legacy_label_map(spark, data_dir))
