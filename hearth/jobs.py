@@ -17,7 +17,9 @@ from hearth.plans import dwellings as dw
 from hearth.plans import forecast as fcp
 from hearth.plans import households as hh
 from hearth.plans import national as nat
+from hearth.plans import revisions as rv
 from hearth.plans import stock as st
+from hearth.session import new_work_dir
 from hearth.sources.catalog import write_table
 from hearth.sources.tables import read_source
 
@@ -249,3 +251,24 @@ def household_size_harmonised(spark: SparkSession, data_dir: str) -> DataFrame:
     return hh.household_size(_src(spark, data_dir, "hh_composition"),
                              _src(spark, data_dir, "legacy_households"),
                              label_map=legacy_label_map(spark, data_dir))
+
+
+# -------------------------------------------------------------- revisions
+
+def cube_latest_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rv.cube_latest_cells(_src(spark, data_dir, "hh_reference_person"))
+
+
+def cube_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rv.cube_as_of(_src(spark, data_dir, "hh_accommodation"))
+
+
+def revision_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rv.composition_revision_log(_src(spark, data_dir, "hh_composition"))
+
+
+def upsert_cube_revisions(spark: SparkSession, data_dir: str,
+                          store_path: str | None = None) -> DataFrame:
+    """Composition cube kept current in a cell store (a fresh one unless ``store_path``)."""
+    path = store_path or new_work_dir(spark, "composition-cells")
+    return rv.upsert_revisions(_src(spark, data_dir, "hh_composition"), path)

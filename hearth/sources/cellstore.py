@@ -1,0 +1,77 @@
+"""A stored cube kept current by cell: merge-on-read upserts without a table format.
+
+The store is a folder holding a ``base`` snapshot and ``deltas`` partitioned
+by ``batch_id``.  Merging a batch writes only that batch (reduced to its
+latest row per cell) into its own partition with dynamic partition
+overwrite, so the cost of a merge grows with the batch, not the table, and
+re-running a batch replaces its partition instead of duplicating it.
+Reading takes the latest row per cell over base and deltas (ties: larger
+value, NULL lowest), which also makes a repeated batch harmless.
+
+:func:`compact` folds the deltas into a new base version when reads get
+slow; older versions are left in place for concurrent readers.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from hearth.operators.cells import latest_rows
+from hearth.sources.catalog import path_has_data
+
+
+def _bases(spark: SparkSession, path: str) -> list[str]:
+    versions = []
+    version = 0
+    while path_has_data(spark, f"{path}/base_v{version}"):
+        versions.append(f"{path}/base_v{version}")
+        version += 1
+    return versions
+
+
+def initialize(df: DataFrame, path: str, keys: Sequence[str]) -> bool:
+    """Write the first base snapshot (latest row per cell) unless one exists."""
+    spark = df.sparkSession
+    if _bases(spark, path):
+        return False
+    latest_rows(df, keys).write.mode("errorifexists").parquet(f"{path}/base_v0")
+    return True
+
+
+def merge(batch: DataFrame, path: str, keys: Sequence[str], batch_id: int | str) -> None:
+    """Merge one batch of rows into the store under ``batch_id`` (idempotent)."""
+    reduced = latest_rows(batch, keys).withColumn("batch_id", F.lit(str(batch_id)))
+    (reduced.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").parquet(f"{path}/deltas"))
+
+
+def read(spark: SparkSession, path: str, keys: Sequence[str], schema=None) -> DataFrame:
+    """Current state: one row per cell, its latest-published row."""
+    bases = _bases(spark, path)
+    if not bases:
+        raise FileNotFoundError(f"no cell store at {path}")
+    base = spark.read.parquet(bases[-1])
+    columns = base.columns
+    parts = base
+    if path_has_data(spark, f"{path}/deltas"):
+        deltas = spark.read.parquet(f"{path}/deltas")
+        if len(bases) > 1:
+            covered = spark.read.parquet(f"{bases[-1]}_batches")
+            deltas = deltas.join(covered, "batch_id", "left_anti")
+        parts = parts.unionByName(deltas.select(*columns))
+    return latest_rows(parts, keys)
+
+
+def compact(spark: SparkSession, path: str, keys: Sequence[str]) -> str:
+    """Fold all deltas into a new base version; returns its folder."""
+    current = read(spark, path, keys)
+    version = len(_bases(spark, path))
+    target = f"{path}/base_v{version}"
+    current.write.mode("errorifexists").parquet(target)
+    if path_has_data(spark, f"{path}/deltas"):
+        (spark.read.parquet(f"{path}/deltas").select("batch_id").distinct()
+         .write.mode("errorifexists").parquet(f"{target}_batches"))
+    return target
