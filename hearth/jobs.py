@@ -12,16 +12,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearth.plans import approx as ax
 from hearth.plans import demand as dm
 from hearth.plans import dwellings as dw
 from hearth.plans import forecast as fcp
 from hearth.plans import households as hh
 from hearth.plans import national as nat
+from hearth.plans import quality as ql
 from hearth.plans import revisions as rv
 from hearth.plans import stock as st
 from hearth.session import new_work_dir
 from hearth.sources.catalog import write_table
-from hearth.sources.tables import read_source
+from hearth.sources.tables import NATIONAL_CUBES, SMALL_AREA_CUBES, read_source
 
 # Catalog table each stored report is written to.
 REPORT_TABLES = {
@@ -272,3 +274,84 @@ def upsert_cube_revisions(spark: SparkSession, data_dir: str,
     """Composition cube kept current in a cell store (a fresh one unless ``store_path``)."""
     path = store_path or new_work_dir(spark, "composition-cells")
     return rv.upsert_revisions(_src(spark, data_dir, "hh_composition"), path)
+
+
+# ---------------------------------------------------------------- quality
+
+def _tables(spark: SparkSession, data_dir: str, names) -> dict[str, DataFrame]:
+    return {n: _src(spark, data_dir, n) for n in names}
+
+
+def validate_cube_rows(spark: SparkSession, data_dir: str,
+                       clean_path: str | None = None,
+                       quarantine_path: str | None = None) -> DataFrame:
+    """Classify every reference-person row; store valid rows and the quarantine.
+
+    Without explicit paths the two outputs go to a fresh folder under the
+    shared root.  The classification is computed once and persisted while
+    both are written.
+    """
+    classified = ql.validate_rows(_src(spark, data_dir, "hh_reference_person"))
+    run = new_work_dir(spark, "validated")
+    kept = classified.persist()
+    try:
+        kept.where(F.col("status") == "valid").drop("status").write.parquet(
+            clean_path or f"{run}/clean")
+        kept.where(F.col("status") != "valid").write.parquet(
+            quarantine_path or f"{run}/quarantine")
+    finally:
+        kept.unpersist()
+    return classified
+
+
+def cube_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ql.quality_summary(_tables(spark, data_dir, SMALL_AREA_CUBES + NATIONAL_CUBES))
+
+
+def dimension_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ql.dimension_members(_tables(spark, data_dir, SMALL_AREA_CUBES + NATIONAL_CUBES))
+
+
+def label_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ql.label_column_names(dimension_members(spark, data_dir))
+
+
+def household_totals_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ql.household_totals_consistency(_src(spark, data_dir, "hh_composition"),
+                                           _src(spark, data_dir, "hh_reference_person"),
+                                           _src(spark, data_dir, "hh_accommodation"))
+
+
+def age_subtotal_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ql.age_subtotal_check(_src(spark, data_dir, "hh_reference_person"))
+
+
+def rollup_reference_person_to_county(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ql.rollup_to_county(_src(spark, data_dir, "hh_reference_person"))
+
+
+def area_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ql.area_register(_tables(spark, data_dir, SMALL_AREA_CUBES))
+
+
+def late_area_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ql.late_area_deliveries(_tables(spark, data_dir, SMALL_AREA_CUBES))
+
+
+# ----------------------------------------------------------------- approx
+
+def approx_areas_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ax.approx_areas_by_county(_src(spark, data_dir, "hh_reference_person"))
+
+
+def approx_household_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ax.approx_quantiles(household_size_by_area(spark, data_dir),
+                               ["county_and_city", "census_year"],
+                               "average_persons_per_household",
+                               {"p10": 0.1, "p50": 0.5, "p90": 0.9})
+
+
+def approx_headship_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ax.approx_quantiles(headship_rates_by_area(spark, data_dir),
+                               ["census_year", "age_group_of_reference_person"],
+                               "headship_rate", {"p50": 0.5, "p90": 0.9})
