@@ -19,11 +19,16 @@ from hearth.plans import forecast as fcp
 from hearth.plans import households as hh
 from hearth.plans import national as nat
 from hearth.plans import quality as ql
+from hearth.plans import labels as L
+from hearth.plans import refresh
 from hearth.plans import revisions as rv
 from hearth.plans import stock as st
 from hearth.session import new_work_dir
+from hearth.sources import cellstore, manifest
 from hearth.sources.catalog import write_table
-from hearth.sources.tables import NATIONAL_CUBES, SMALL_AREA_CUBES, read_source
+from hearth.sources.tables import (DECLARED, NATIONAL_CUBES, SMALL_AREA_CUBES, read_source,
+                                   source_path)
+from hearth.streaming import streams as sm
 
 # Catalog table each stored report is written to.
 REPORT_TABLES = {
@@ -355,3 +360,86 @@ def approx_headship_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFr
     return ax.approx_quantiles(headship_rates_by_area(spark, data_dir),
                                ["census_year", "age_group_of_reference_person"],
                                "headship_rate", {"p50": 0.5, "p90": 0.9})
+
+
+# ------------------------------------------------------ sources and catalog
+
+def source_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each manifest source's columns checked against the declared schema."""
+    return manifest.source_schema_check(spark, _src(spark, data_dir, "source_manifest"),
+                                        data_dir)
+
+
+def ingest_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every manifest source into its catalog table, create-if-absent."""
+    return manifest.ingest_manifest(spark, _src(spark, data_dir, "source_manifest"), data_dir)
+
+
+def refresh_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest sources, then build and store the nine reports in dependency order."""
+    return refresh.refresh_reports(spark, _src(spark, data_dir, "source_manifest"), data_dir)
+
+
+# -------------------------------------------------------------- streaming
+
+def _stream_of(spark: SparkSession, data_dir: str, name: str, **options) -> DataFrame:
+    """The landed table ``name`` read as a stream of files with its declared schema."""
+    path = source_path(data_dir, name)
+    files = spark.read.schema(DECLARED[name]).parquet(path).inputFiles()
+    single = len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/").split("/")[-1])
+    folder, pattern = ((data_dir, path.rstrip("/").split("/")[-1]) if single else (path, None))
+    return sm.landed_files(spark, folder, DECLARED[name], pattern, **options)
+
+
+def stream_ingest_cubes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the reference-person cube's landed files to a stored table, exactly once."""
+    run = new_work_dir(spark, "stream-ingest")
+    query = sm.append_to_table(_stream_of(spark, data_dir, "hh_reference_person"),
+                               f"{run}/table", f"{run}/checkpoint")
+    query.awaitTermination()
+    return spark.read.schema(DECLARED["hh_reference_person"]).parquet(f"{run}/table")
+
+
+def stream_latest_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming upsert of the composition cube: latest published row per cell."""
+    run = new_work_dir(spark, "stream-cells")
+    keys = list(rv.COMPOSITION_CELL)
+    query = sm.upsert_cells(_stream_of(spark, data_dir, "hh_composition"), f"{run}/cells",
+                            keys, f"{run}/checkpoint")
+    query.awaitTermination()
+    return cellstore.read(spark, f"{run}/cells", keys).select(
+        *DECLARED["hh_composition"].fieldNames())
+
+
+def stream_headship_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headship rates maintained over a stream of reference-person rows."""
+    run = new_work_dir(spark, "stream-headship")
+    rows = _stream_of(spark, data_dir, "hh_reference_person").where(
+        (F.col(hh.MARITAL) == L.ALL_MARITAL_STATES) & (F.col(hh.SEX) == L.ALL_REFERENCE_PERSONS))
+    query = sm.maintain_report(rows, f"{run}/cells", list(hh.REFERENCE_PERSON_CELL),
+                               hh.headship_rates, f"{run}/result", f"{run}/checkpoint")
+    query.awaitTermination()
+    return sm.latest_snapshot(spark, f"{run}/result")
+
+
+def stream_household_size_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Household size per county and census year maintained over a composition stream."""
+    run = new_work_dir(spark, "stream-size")
+    rows = _stream_of(spark, data_dir, "hh_composition").where(
+        F.col(hh.COMPOSITION) == L.ALL_COMPOSITIONS)
+    query = sm.maintain_report(rows, f"{run}/cells", list(hh.COMPOSITION_CELL),
+                               hh.current_household_size, f"{run}/result", f"{run}/checkpoint")
+    query.awaitTermination()
+    return sm.latest_snapshot(spark, f"{run}/result").select(
+        "county_and_city", "census_year", "households", "persons",
+        "average_persons_per_household")
+
+
+def stream_late_revision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revisions of the reference-person cube that arrived after their release window."""
+    run = new_work_dir(spark, "stream-audit")
+    query = sm.audit_late_revisions(_stream_of(spark, data_dir, "hh_reference_person"),
+                                    f"{run}/cells", f"{run}/audit",
+                                    list(hh.REFERENCE_PERSON_CELL), f"{run}/checkpoint")
+    query.awaitTermination()
+    return spark.read.parquet(f"{run}/audit").drop("batch_id")

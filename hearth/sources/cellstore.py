@@ -51,20 +51,24 @@ def merge(batch: DataFrame, path: str, keys: Sequence[str], batch_id: int | str)
 def read(spark: SparkSession, path: str, keys: Sequence[str], schema=None) -> DataFrame:
     """Current state: one row per cell, its latest-published row."""
     bases = _bases(spark, path)
-    if not bases:
+    has_deltas = path_has_data(spark, f"{path}/deltas")
+    if not bases and not has_deltas:
         raise FileNotFoundError(f"no cell store at {path}")
-    base = spark.read.parquet(bases[-1])
-    columns = base.columns
-    parts = base
-    if path_has_data(spark, f"{path}/deltas"):
+    parts = spark.read.parquet(bases[-1]) if bases else None
+    if has_deltas:
         deltas = spark.read.parquet(f"{path}/deltas")
         if len(bases) > 1:
             covered = spark.read.parquet(f"{bases[-1]}_batches")
             deltas = deltas.join(covered, "batch_id", "left_anti")
-        parts = parts.unionByName(deltas.select(*columns))
+        deltas = deltas.drop("batch_id")
+        parts = deltas if parts is None else parts.unionByName(deltas.select(*parts.columns))
     return latest_rows(parts, keys)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    return bool(_bases(spark, path)) or path_has_data(spark, f"{path}/deltas")
+
+
 def compact(spark: SparkSession, path: str, keys: Sequence[str]) -> str:
     """Fold all deltas into a new base version; returns its folder."""
     current = read(spark, path, keys)
