@@ -393,3 +393,41 @@ SELECT area_id, b.v AS households_2016, c.v AS households_2022,
        (c.v - b.v) / NULLIF(c.v, 0) * 100 AS households_change_percentage
 FROM b JOIN c USING (area_id)
 """
+
+_CURRENT_SIZE = f"""
+SELECT county_and_city, census_year, {_SIZE_SELECT}
+FROM ({latest_cells_sql('hh_composition', _HHC_TOTAL)}) GROUP BY ALL {_SIZE_HAVING}"""
+
+
+def _fold_sql(x: str) -> str:
+    return (f"regexp_replace(regexp_replace(lower(strip_accents({x})), '\\s+', ' ', 'g'), "
+            f"'^ | $', '', 'g')")
+
+
+LEGACY_LABEL_MAP_SQL = f"""
+WITH o AS (SELECT DISTINCT province_county_or_city AS legacy_label FROM legacy_households),
+c AS (SELECT {_fold_sql('county_and_city')} AS folded, count(DISTINCT county_and_city) AS n,
+             min(county_and_city) AS label FROM hh_composition GROUP BY 1)
+SELECT legacy_label, {_fold_sql('legacy_label')} AS folded,
+       CASE WHEN c.n = 1 THEN c.label END AS matched_county
+FROM o LEFT JOIN c ON c.folded = {_fold_sql('legacy_label')}
+"""
+
+HOUSEHOLD_SIZE_HARMONISED_SQL = f"""
+WITH m AS ({LEGACY_LABEL_MAP_SQL}),
+old AS ({_LEGACY_SIZE}),
+mapped AS (SELECT coalesce(m.matched_county, old.county_and_city) AS county_and_city,
+                  census_year, households, persons
+           FROM old LEFT JOIN m ON m.legacy_label = old.county_and_city),
+s AS (SELECT county_and_city, census_year, sum(households) AS households,
+             sum(persons) AS persons
+      FROM (SELECT * FROM ({_CURRENT_SIZE}) UNION ALL SELECT * FROM mapped) GROUP BY ALL)
+SELECT county_and_city, census_year,
+       CAST(persons AS DOUBLE) / NULLIF(households, 0) AS average_persons_per_household FROM s
+"""
+
+STREAM_HOUSEHOLD_SIZE_BY_COUNTY_SQL = f"""
+SELECT county_and_city, census_year, households, persons,
+       CAST(persons AS DOUBLE) / NULLIF(households, 0) AS average_persons_per_household
+FROM ({_CURRENT_SIZE})
+"""
