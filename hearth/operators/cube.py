@@ -113,12 +113,12 @@ def attach_scalars(df: DataFrame, lookup: DataFrame, what: str = "lookup") -> Da
     """
     cols = lookup.columns
     one = lookup.agg(F.count(F.lit(1)).alias("_rows"), *[F.first(c).alias(c) for c in cols])
-    one = one.select(
-        F.when(F.col("_rows") != 1, F.raise_error(
-            F.concat(F.lit(f"expected exactly one {what} row, found "),
-                     F.col("_rows").cast("string")))).alias("_guard"),
-        *cols)
-    return df.crossJoin(F.broadcast(one)).drop("_guard")
+    guard = F.when(F.col("_rows") != 1, F.raise_error(
+        F.concat(F.lit(f"expected exactly one {what} row, found "),
+                 F.col("_rows").cast("string")).cast("string"))).otherwise(F.lit(True))
+    # A filter, unlike an unused column, cannot be pruned away by the optimizer.
+    one = one.where(guard.cast("boolean")).drop("_rows")
+    return df.crossJoin(F.broadcast(one))
 
 
 def union_releases(frames: Sequence[DataFrame], column_maps: Sequence[Mapping[str, str]] = (),
