@@ -15,9 +15,14 @@ from hearth.sources.catalog import path_has_data
 
 def landed_files(spark: SparkSession, folder: str, schema: T.StructType,
                  pattern: str | None = None, max_files_per_trigger: int | None = None,
-                 fmt: str = "parquet") -> DataFrame:
-    """A stream of the files landing in ``folder`` (optionally matching ``pattern``)."""
+                 fmt: str = "parquet", recursive: bool = False) -> DataFrame:
+    """A stream of the files landing in ``folder`` (optionally matching ``pattern``).
+
+    ``recursive`` also picks up files landed in sub-folders.
+    """
     reader = spark.readStream.format(fmt).schema(schema)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", True)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
