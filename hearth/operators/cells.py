@@ -52,8 +52,17 @@ def latest_values(df: DataFrame, keys: Sequence[str] | None = None, *,
 
 
 def latest_rows(df: DataFrame, keys: Sequence[str], *, value: str = "value",
-                published: str = "published_at") -> DataFrame:
-    """Every column of each cell's latest-published row (ties: larger value, NULL last)."""
+                published: str = "published_at",
+                colocate: Sequence[str] | None = ("area_id",)) -> DataFrame:
+    """Every column of each cell's latest-published row (ties: larger value, NULL last).
+
+    With ``colocate`` (key columns present in ``keys``) the rows are first
+    hash-partitioned on them, and the window then sorts each partition
+    after the shuffle.  Revisions are a small share of all rows, so a
+    map-side top-1 would sort the whole input for little reduction.
+    """
+    if colocate and all(c in keys for c in colocate):
+        df = df.repartition(*colocate)
     order = Window.partitionBy(*keys).orderBy(F.col(published).desc(),
                                               F.col(value).desc_nulls_last())
     return (df.withColumn("_pick", F.row_number().over(order))
@@ -76,6 +85,8 @@ def revision_log(df: DataFrame, keys: Sequence[str], *, value: str = "value",
     Rows sharing one time count as one version holding their largest value
     (NULL lowest).  ``change`` is ``latest_value - first_value``.
     """
+    if "area_id" in keys:
+        df = df.repartition("area_id")
     per_time = df.groupBy(*keys, published).agg(F.max(value).alias(value))
     versions = per_time.groupBy(*keys).agg(
         F.min(published).alias("first_published_at"),

@@ -33,7 +33,14 @@ def label_problem(column: str, code: bool = False) -> Column:
     c = F.col(column)
     bad = c.rlike(r"^\s|\s$") | c.contains("  ")
     if not code:
-        bad = bad | (c.rlike(r"\p{L}") & ~c.rlike(r"\p{Ll}"))
+        # Case mapping answers "no lower-case letter" and "has a cased letter"
+        # without a regular expression; only labels without any cased letter
+        # (digits, uncased scripts) fall back to a Unicode letter test.
+        no_lower = F.upper(c) == c
+        cased = F.lower(c) != c
+        shouting = F.when(~no_lower, F.lit(False)).when(cased, F.lit(True)).otherwise(
+            c.rlike(r"\p{L}"))
+        bad = bad | shouting
     return F.coalesce(bad, F.lit(False))
 
 
@@ -46,6 +53,10 @@ def validate_rows(cube: DataFrame, code_columns=CODE_COLUMNS) -> DataFrame:
     collapse map-side before the shuffle.
     """
     columns = cube.columns
+    if "area_id" in columns:
+        # Exact repeats are rare, so a map-side combine would hash every row
+        # for little gain; shuffle rows by area and count copies once.
+        cube = cube.repartition("area_id")
     grouped = cube.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
     bad_label = F.lit(False)
     for c in _string_columns(cube):
@@ -65,6 +76,8 @@ def quality_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
     for name, df in tables.items():
         columns = df.columns
         year = YEAR_COLUMN[name]
+        if "area_id" in columns:
+            df = df.repartition("area_id")
         distinct = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
         summary = distinct.agg(
             F.sum("_n").alias("rows"), (F.sum("_n") - F.count(F.lit(1))).alias("repeated_rows"),
@@ -72,9 +85,9 @@ def quality_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.min(year).alias("first_year"), F.max(year).alias("last_year"))
         if "published_at" in columns:
             keys = [c for c in columns if c not in ("value", "unit", "published_at")]
-            revised = (distinct.groupBy(*keys).agg(
-                F.count_distinct("published_at").alias("_times"))
-                .agg(F.count(F.when(F.col("_times") > 1, 1)).alias("revised_cells")))
+            times = distinct.groupBy(*keys, "published_at").agg(F.lit(1).alias("_t"))
+            revised = (times.groupBy(*keys).agg(F.count(F.lit(1)).alias("_times"))
+                       .agg(F.count(F.when(F.col("_times") > 1, 1)).alias("revised_cells")))
             summary = summary.crossJoin(revised)
         else:
             summary = summary.withColumn("revised_cells", F.lit(None).cast("bigint"))
