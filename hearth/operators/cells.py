@@ -9,8 +9,7 @@ repeats count once.
 Two physical strategies are offered:
 
 * :func:`latest_values` keeps only key columns and the value and runs as
-  two hash aggregations sharing one exchange on a co-locating column
-  (normally ``area_id``), with no sort at all;
+  one hash aggregation with a map-side combine, with no sort at all;
 * :func:`latest_rows` keeps every column of the winning row, using
   ``row_number`` over the cell, which Spark turns into a partial top-1
   before the shuffle and a final one after it.
@@ -33,36 +32,33 @@ def cell_keys(df: DataFrame, exclude: Sequence[str] = NON_KEY_COLUMNS) -> list[s
 
 
 def latest_values(df: DataFrame, keys: Sequence[str] | None = None, *,
-                  colocate: Sequence[str] | None = ("area_id",), value: str = "value",
+                  exact_ties: bool = False, value: str = "value",
                   published: str = "published_at") -> DataFrame:
     """One row per cell: the key columns, its current ``value`` and ``published``.
 
-    ``colocate`` names key columns to hash-partition on first, so that both
-    aggregation levels (per publication time, then per cell) and any later
-    aggregation on a superset of them run in one stage after one exchange.
-    Pass ``None`` to let Spark plan two ordinary aggregations.
+    The published cubes promise that rows equal in a cell's keys and its
+    publication time are copies, so a single ``max_by(value, published)``
+    aggregation is exact.  It combines map-side, so copies and revisions of
+    even a very hot cell shrink before the shuffle.  ``exact_ties=True``
+    first keeps the largest value per publication time (NULL lowest), for
+    sources without that promise, at the cost of a second exchange.
     """
     keys = list(keys) if keys is not None else cell_keys(df)
     source = df.select(*keys, value, published)
-    if colocate and all(c in keys for c in colocate):
-        source = source.repartition(*colocate)
-    per_time = source.groupBy(*keys, published).agg(F.max(value).alias(value))
-    return per_time.groupBy(*keys).agg(F.max_by(value, published).alias(value),
-                                       F.max(published).alias(published))
+    if exact_ties:
+        source = source.groupBy(*keys, published).agg(F.max(value).alias(value))
+    return source.groupBy(*keys).agg(F.max_by(value, published).alias(value),
+                                     F.max(published).alias(published))
 
 
 def latest_rows(df: DataFrame, keys: Sequence[str], *, value: str = "value",
-                published: str = "published_at",
-                colocate: Sequence[str] | None = ("area_id",)) -> DataFrame:
+                published: str = "published_at") -> DataFrame:
     """Every column of each cell's latest-published row (ties: larger value, NULL last).
 
-    With ``colocate`` (key columns present in ``keys``) the rows are first
-    hash-partitioned on them, and the window then sorts each partition
-    after the shuffle.  Revisions are a small share of all rows, so a
-    map-side top-1 would sort the whole input for little reduction.
+    Spark plans the filtered ``row_number`` as a partial top-1 per cell
+    before the shuffle and a final one after it, so copies and revisions of
+    a hot cell are reduced map-side.
     """
-    if colocate and all(c in keys for c in colocate):
-        df = df.repartition(*colocate)
     order = Window.partitionBy(*keys).orderBy(F.col(published).desc(),
                                               F.col(value).desc_nulls_last())
     return (df.withColumn("_pick", F.row_number().over(order))
@@ -85,8 +81,6 @@ def revision_log(df: DataFrame, keys: Sequence[str], *, value: str = "value",
     Rows sharing one time count as one version holding their largest value
     (NULL lowest).  ``change`` is ``latest_value - first_value``.
     """
-    if "area_id" in keys:
-        df = df.repartition("area_id")
     per_time = df.groupBy(*keys, published).agg(F.max(value).alias(value))
     versions = per_time.groupBy(*keys).agg(
         F.min(published).alias("first_published_at"),

@@ -100,6 +100,17 @@ def pivot_wide(df: DataFrame, keys: Sequence[str], on: str, value: str = "value"
     return wide.select(*out)
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """``df`` marked for broadcast when it provably has at most ``max_rows`` rows.
+
+    The size is checked by counting first (``df`` should be a small
+    aggregate, e.g. one row per census year); larger inputs are returned
+    unmarked and joined by shuffle.  Joining on a low-cardinality key
+    without a broadcast would send each key's rows to one task.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
 def distinct_members(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The distinct combinations of ``columns``."""
     return df.select(*columns).distinct()

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from hearth.functions.names import normalized_name
 from hearth.operators.cells import latest_values
-from hearth.operators.cube import slice_cube
+from hearth.operators.cube import broadcast_if_small, slice_cube
 from hearth.plans import labels as L
 from hearth.plans.dwellings import ACCOMMODATION_CELL
 from hearth.plans.households import COMPOSITION_CELL, REFERENCE_PERSON_CELL
@@ -48,26 +48,25 @@ def validate_rows(cube: DataFrame, code_columns=CODE_COLUMNS) -> DataFrame:
     """Every input row with a ``status``: the first problem found, else 'valid'.
 
     'duplicate' marks every copy of an exactly repeated row but one;
-    then 'bad_label', 'null_value', 'negative_value'.  Copies are counted
-    with a hash aggregation (no sort) and re-expanded, so exact repeats
-    collapse map-side before the shuffle.
+    then 'bad_label', 'null_value', 'negative_value'.  Rows get a unique id;
+    the kept copy of each group is its smallest id, found by an aggregation
+    that combines map-side, and rows are matched to kept ids on that unique
+    id -- so even a group of copies holding a large share of all rows is
+    never gathered into one task.
     """
     columns = cube.columns
-    if "area_id" in columns:
-        # Exact repeats are rare, so a map-side combine would hash every row
-        # for little gain; shuffle rows by area and count copies once.
-        cube = cube.repartition("area_id")
-    grouped = cube.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    rows = cube.withColumn("_row", F.monotonically_increasing_id())
+    kept = rows.groupBy(*columns).agg(F.min("_row").alias("_row")).select(
+        "_row", F.lit(True).alias("_kept"))
     bad_label = F.lit(False)
     for c in _string_columns(cube):
         bad_label = bad_label | label_problem(c, code=c in code_columns)
-    status = (F.when(bad_label, "bad_label")
+    status = (F.when(F.col("_kept").isNull(), "duplicate")
+              .when(bad_label, "bad_label")
               .when(F.col("value").isNull(), "null_value")
               .when(F.col("value") < 0, "negative_value")
               .otherwise("valid"))
-    statuses = F.concat(F.array(status),
-                        F.array_repeat(F.lit("duplicate"), (F.col("_copies") - 1).cast("int")))
-    return grouped.select(*columns, F.explode(statuses).alias("status"))
+    return rows.join(kept, "_row", "left").select(*columns, status.alias("status"))
 
 
 def quality_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -76,8 +75,6 @@ def quality_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
     for name, df in tables.items():
         columns = df.columns
         year = YEAR_COLUMN[name]
-        if "area_id" in columns:
-            df = df.repartition("area_id")
         distinct = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
         summary = distinct.agg(
             F.sum("_n").alias("rows"), (F.sum("_n") - F.count(F.lit(1))).alias("repeated_rows"),
@@ -136,18 +133,16 @@ def household_totals_consistency(composition: DataFrame, reference_person: DataF
     """
     comp = latest_values(slice_cube(composition, {
         "statistic_label": L.HOUSEHOLDS_BY_COMPOSITION,
-        "composition_of_private_household": L.ALL_COMPOSITIONS}), list(COMPOSITION_CELL),
-        colocate=None)
+        "composition_of_private_household": L.ALL_COMPOSITIONS}), list(COMPOSITION_CELL))
     ref = latest_values(slice_cube(reference_person, {
         "statistic_label": L.HOUSEHOLDS_BY_REFERENCE_PERSON,
         "age_group_of_reference_person": L.ALL_AGES,
         "marital_status_of_reference_person": L.ALL_MARITAL_STATES,
-        "sex_of_reference_person": L.ALL_REFERENCE_PERSONS}), list(REFERENCE_PERSON_CELL),
-        colocate=None)
+        "sex_of_reference_person": L.ALL_REFERENCE_PERSONS}), list(REFERENCE_PERSON_CELL))
     acc = latest_values(slice_cube(accommodation, {
         "type_of_private_accommodation": L.ALL_ACCOMMODATION,
         "type_of_family_unit": L.ALL_FAMILY_UNITS,
-        "nature_of_occupancy": L.ALL_OCCUPANCIES}), list(ACCOMMODATION_CELL), colocate=None)
+        "nature_of_occupancy": L.ALL_OCCUPANCIES}), list(ACCOMMODATION_CELL))
 
     def tagged(df: DataFrame, tag: str, with_value: bool) -> DataFrame:
         value = F.col("value") if with_value else F.lit(None).cast("double")
@@ -237,7 +232,7 @@ def late_area_deliveries(cubes: Mapping[str, DataFrame], grace_hours: int = 24)
             F.min("published_at").alias("first_published_at"))
         release = first.groupBy("census_year").agg(
             F.min("first_published_at").alias("release_at"))
-        parts.append(first.join(release, "census_year").select(
+        parts.append(first.join(broadcast_if_small(release), "census_year").select(
             F.lit(name).alias("table_name"), "area_id", "census_year", "release_at",
             "first_published_at"))
     out = parts[0]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from hearth.operators.cube import broadcast_if_small
 from hearth.sources import cellstore
 from hearth.sources.catalog import path_has_data
 
@@ -117,7 +118,9 @@ def audit_late_revisions(stream: DataFrame, store_path: str, audit_path: str,
             release = (spark.read.parquet(releases_path).where(F.col("batch_id") != batch_id)
                        .drop("batch_id").unionByName(batch_release)
                        .groupBy("census_year").agg(F.min("release_at").alias("release_at")))
-        arriving = batch.withColumn("_stored", F.lit(False))
+        # Exact repeats are collapsed first (a map-side combine), so a hot
+        # group of copies never lands in one window partition.
+        arriving = batch.dropDuplicates().withColumn("_stored", F.lit(False))
         history = arriving
         if cellstore.exists(spark, store_path):
             stored = cellstore.read(spark, store_path, keys).select(*batch.columns)
@@ -127,7 +130,8 @@ def audit_late_revisions(stream: DataFrame, store_path: str, audit_path: str,
         history = history.withColumns({
             "previous_published_at": F.lag("published_at").over(order),
             "previous_value": F.lag("value").over(order)})
-        rows = history.where(~F.col("_stored")).join(F.broadcast(release), "census_year", "left")
+        rows = history.where(~F.col("_stored")).join(broadcast_if_small(release), "census_year",
+                                                     "left")
         closes = F.col("release_at") + F.expr(f"INTERVAL {int(window_days)} DAYS")
         is_revision = F.col("previous_published_at").isNotNull() & (
             F.col("published_at") > F.col("previous_published_at"))
