@@ -44,29 +44,37 @@ def label_problem(column: str, code: bool = False) -> Column:
     return F.coalesce(bad, F.lit(False))
 
 
-def validate_rows(cube: DataFrame, code_columns=CODE_COLUMNS) -> DataFrame:
+def validate_rows(cube: DataFrame, code_columns=CODE_COLUMNS,
+                  chunk: int = 100_000) -> DataFrame:
     """Every input row with a ``status``: the first problem found, else 'valid'.
 
     'duplicate' marks every copy of an exactly repeated row but one;
-    then 'bad_label', 'null_value', 'negative_value'.  Rows get a unique id;
-    the kept copy of each group is its smallest id, found by an aggregation
-    that combines map-side, and rows are matched to kept ids on that unique
-    id -- so even a group of copies holding a large share of all rows is
-    never gathered into one task.
+    then 'bad_label', 'null_value', 'negative_value'.  Copies are counted
+    by one aggregation that combines map-side, and each distinct row is
+    expanded back into its copies in chunks of at most ``chunk`` rows.
+    Chunks of groups larger than one chunk are spread by hashing the chunk
+    number before expanding, so even a group of copies holding a large share of all rows
+    is never produced by one task.
     """
     columns = cube.columns
-    rows = cube.withColumn("_row", F.monotonically_increasing_id())
-    kept = rows.groupBy(*columns).agg(F.min("_row").alias("_row")).select(
-        "_row", F.lit(True).alias("_kept"))
+    counted = cube.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    pieces = F.sequence(F.lit(0), ((F.col("_copies") - 1) / F.lit(chunk)).cast("bigint"))
+    chunks = counted.withColumn("_chunk", F.explode(pieces))
+    hot = F.col("_copies") > F.lit(chunk)
+    chunks = chunks.where(~hot).unionByName(chunks.where(hot).repartition(*columns, "_chunk"))
     bad_label = F.lit(False)
     for c in _string_columns(cube):
         bad_label = bad_label | label_problem(c, code=c in code_columns)
-    status = (F.when(F.col("_kept").isNull(), "duplicate")
-              .when(bad_label, "bad_label")
+    status = (F.when(bad_label, "bad_label")
               .when(F.col("value").isNull(), "null_value")
               .when(F.col("value") < 0, "negative_value")
               .otherwise("valid"))
-    return rows.join(kept, "_row", "left").select(*columns, status.alias("status"))
+    size = F.least(F.lit(chunk).cast("bigint"),
+                   F.col("_copies") - F.col("_chunk") * F.lit(chunk)).cast("int")
+    statuses = F.when(F.col("_chunk") == 0, F.concat(
+        F.array(status), F.array_repeat(F.lit("duplicate"), size - 1))).otherwise(
+        F.array_repeat(F.lit("duplicate"), size))
+    return chunks.select(*columns, F.explode(statuses).alias("status"))
 
 
 def quality_summary(tables: Mapping[str, DataFrame]) -> DataFrame:

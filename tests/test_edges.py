@@ -209,3 +209,12 @@ def test_area_without_training_rows_gets_no_prediction(spark):
     got = {r["county_and_city"]: r["prediction"]
            for r in fc.predict_periods(coeffs, "county_and_city", [2023]).collect()}
     assert got["B"] is None and got["A"] == pytest.approx(2.9 - 0.02 * 7)
+
+
+def test_large_groups_of_copies_expand_in_chunks(spark):
+    from hearth.plans.quality import validate_rows
+    rows = [rp("Total private households", 2022, 1, "All ages", 5.0, county="Corrabeg")] * 23 + [
+        rp("Total private households", 2022, 2, "All ages", None, county="Corrabeg")] * 2
+    got = validate_rows(spark.createDataFrame(rows, RP_SCHEMA), chunk=5)
+    counts = {r["status"]: r["count"] for r in got.groupBy("status").count().collect()}
+    assert counts == {"valid": 1, "null_value": 1, "duplicate": 23}
