@@ -293,20 +293,23 @@ def validate_cube_rows(spark: SparkSession, data_dir: str,
     """Classify every reference-person row; store valid rows and the quarantine.
 
     Without explicit paths the two outputs go to a fresh folder under the
-    shared root.  The classification is computed once and persisted while
-    both are written.
+    shared root.  The classification is computed once (persisted while both
+    outputs are written) and the result is read back from what was stored.
     """
     classified = ql.validate_rows(_src(spark, data_dir, "hh_reference_person"))
     run = new_work_dir(spark, "validated")
+    clean_path = clean_path or f"{run}/clean"
+    quarantine_path = quarantine_path or f"{run}/quarantine"
     kept = classified.persist()
     try:
-        kept.where(F.col("status") == "valid").drop("status").write.parquet(
-            clean_path or f"{run}/clean")
-        kept.where(F.col("status") != "valid").write.parquet(
-            quarantine_path or f"{run}/quarantine")
+        kept.where(F.col("status") == "valid").drop("status").write.parquet(clean_path)
+        kept.where(F.col("status") != "valid").write.parquet(quarantine_path)
     finally:
         kept.unpersist()
-    return classified
+    schema = DECLARED["hh_reference_person"]
+    clean = spark.read.schema(schema).parquet(clean_path).withColumn("status", F.lit("valid"))
+    quarantine = spark.read.parquet(quarantine_path)
+    return clean.unionByName(quarantine.select(*clean.columns))
 
 
 def cube_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:

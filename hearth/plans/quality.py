@@ -90,9 +90,10 @@ def quality_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.min(year).alias("first_year"), F.max(year).alias("last_year"))
         if "published_at" in columns:
             keys = [c for c in columns if c not in ("value", "unit", "published_at")]
-            times = distinct.groupBy(*keys, "published_at").agg(F.lit(1).alias("_t"))
-            revised = (times.groupBy(*keys).agg(F.count(F.lit(1)).alias("_times"))
-                       .agg(F.count(F.when(F.col("_times") > 1, 1)).alias("revised_cells")))
+            spans = distinct.groupBy(*keys).agg(F.min("published_at").alias("_first"),
+                                          F.max("published_at").alias("_last"))
+            revised = spans.agg(F.count(F.when(F.col("_first") != F.col("_last"), 1))
+                                .alias("revised_cells"))
             summary = summary.crossJoin(revised)
         else:
             summary = summary.withColumn("revised_cells", F.lit(None).cast("bigint"))
