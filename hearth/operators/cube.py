@@ -29,6 +29,24 @@ def slice_cube(df: DataFrame, members: Mapping[str, object] | None = None,
     return df.where(cond)
 
 
+def project_columns(df: DataFrame, keep: Sequence[str] | None = None,
+                    drop: Sequence[str] = ()) -> DataFrame:
+    """Keep the named columns (all when ``keep`` is None), then drop others."""
+    out = df.select(*keep) if keep is not None else df
+    return out.drop(*drop) if drop else out
+
+
+def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
+    """Rename columns; renaming a column that is absent does nothing."""
+    present = {old: new for old, new in mapping.items() if old in df.columns}
+    return df.withColumnsRenamed(present) if present else df
+
+
+def sort_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Total ascending order on ``keys`` (a range-partitioned global sort)."""
+    return df.orderBy(*keys)
+
+
 def scale_measures(df: DataFrame, factor: float, columns: Iterable[str]) -> DataFrame:
     """Multiply the named measure columns by ``factor`` (thousands -> persons)."""
     return df.withColumns({c: F.col(c) * F.lit(float(factor)) for c in columns})
@@ -55,6 +73,29 @@ def pair_measures(df: DataFrame, keys: Sequence[str], label: str,
     return paired.where(present).drop(*[f"_{out}_rows" for out in measures])
 
 
+def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Attach a lookup (a rate per age band, a population per year) by equal keys.
+
+    Unmatched rows on either side are dropped.  The lookup is broadcast only
+    after a size check (see :func:`broadcast_if_small`); otherwise both sides
+    are shuffled on ``keys``.
+    """
+    return facts.join(broadcast_if_small(lookup), list(keys), "inner")
+
+
+def proportions(df: DataFrame, denominator: str, exclude: Sequence[str] = ()) -> DataFrame:
+    """Add ``<column>_proportion = column / denominator`` for every other measure.
+
+    The denominator itself and ``exclude`` columns get no proportion; a zero
+    or NULL denominator gives NULL.
+    """
+    from hearth.functions.arithmetic import ratio
+
+    skip = set(exclude) | {denominator}
+    return df.withColumns({f"{c}_proportion": ratio(F.col(c), F.col(denominator))
+                           for c in df.columns if c not in skip})
+
+
 def single_value(value: str = "value", what: str = "cell") -> Column:
     """Aggregate giving a cell's one value; raises if it holds two different ones.
 
@@ -116,6 +157,16 @@ def distinct_members(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(*columns).distinct()
 
 
+def future_grid(df: DataFrame, entity: str, period: str, periods: Sequence[int]) -> DataFrame:
+    """Every distinct ``entity`` of ``df`` paired with each of ``periods``.
+
+    ``periods`` is a short list given by the caller, so the broadcast side
+    of the cross join is bounded by that parameter.
+    """
+    grid = df.sparkSession.createDataFrame([(int(p),) for p in periods], f"{period} bigint")
+    return distinct_members(df, [entity]).crossJoin(F.broadcast(grid))
+
+
 def attach_scalars(df: DataFrame, lookup: DataFrame, what: str = "lookup") -> DataFrame:
     """Attach the columns of a one-row ``lookup`` to every row of ``df``.
 

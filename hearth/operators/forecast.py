@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hearth.operators.cube import future_grid
+
 
 def split_bucket(entity: str, period: str, seed: int = 1234) -> Column:
     """Bucket 0-99 from the md5 of ``'<seed>|<entity>|<period>'``.
@@ -86,9 +88,8 @@ def predict_periods(coefficients: DataFrame, entity: str, periods: Sequence[int]
     The periods are a short fixed list, so that side of the cross join is
     bounded by the caller's parameter.
     """
-    spark = coefficients.sparkSession
-    grid = spark.createDataFrame([(int(p),) for p in periods], f"{period} bigint")
-    scored = coefficients.crossJoin(F.broadcast(grid))
+    grid = future_grid(coefficients, entity, period, periods)
+    scored = grid.join(coefficients, entity, "inner")
     prediction = F.col("my") + F.col("slope") * (F.col(period).cast("double") - F.col("mx"))
     return scored.select(period, entity, prediction.alias("prediction"))
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from hearth.functions.names import fold_label
 from hearth.operators import forecast as fc
+from hearth.operators.cube import sort_rows
 
 AREA = "county_and_city"
 SIZE = "average_persons_per_household"
@@ -58,7 +59,7 @@ def household_size_forecast(panel: DataFrame, entity: str = AREA,
     train = split.where(F.col("split") == "train")
     coeffs = fc.trend_coefficients(panel, train, entity, "census_year", SIZE)
     out = fc.predict_periods(coeffs, entity, years)
-    return out.orderBy("census_year", entity) if sort else out
+    return sort_rows(out, ["census_year", entity]) if sort else out
 
 
 def county_index(panel: DataFrame, entity: str = AREA) -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from hearth.functions.arithmetic import percent, ratio
 from hearth.operators.cells import latest_values
-from hearth.operators.cube import broadcast_if_small, pair_measures, slice_cube
+from hearth.operators.cube import (broadcast_if_small, pair_measures, rename_columns,
+                                  slice_cube, union_releases)
 from hearth.plans import labels as L
 
 AGE = "age_group_of_reference_person"
@@ -131,8 +132,11 @@ def legacy_household_size(legacy: DataFrame) -> DataFrame:
                        "value").distinct()
     paired = pair_measures(rows, ["province_county_or_city", "censusyear"], "statistic_label",
                            {"households": L.LEGACY_HOUSEHOLDS, "persons": L.LEGACY_PERSONS})
-    return paired.select(F.col("province_county_or_city").alias("county_and_city"),
-                         F.col("censusyear").alias("census_year"), "households", "persons")
+    return paired.select("province_county_or_city", "censusyear", "households", "persons")
+
+
+# Column names of the older releases -> the current release's names.
+LEGACY_COLUMNS = {"province_county_or_city": "county_and_city", "censusyear": "census_year"}
 
 
 def household_size(composition: DataFrame, legacy: DataFrame,
@@ -147,7 +151,7 @@ def household_size(composition: DataFrame, legacy: DataFrame,
     """
     current = current_household_size(composition).select(
         "county_and_city", "census_year", "households", "persons")
-    older = legacy_household_size(legacy)
+    older = rename_columns(legacy_household_size(legacy), LEGACY_COLUMNS)
     if label_map is not None:
         mapping = label_map.where(F.col("matched_county").isNotNull()).select(
             F.col("legacy_label").alias("county_and_city"), "matched_county")
@@ -155,10 +159,10 @@ def household_size(composition: DataFrame, legacy: DataFrame,
                  .withColumn("county_and_city",
                              F.coalesce("matched_county", "county_and_city"))
                  .drop("matched_county"))
-        stacked = current.unionByName(older).groupBy("county_and_city", "census_year").agg(
+        stacked = union_releases([current, older]).groupBy("county_and_city", "census_year").agg(
             F.sum("households").alias("households"), F.sum("persons").alias("persons"))
     else:
-        stacked = current.unionByName(older)
+        stacked = union_releases([current, older])
     return stacked.select("county_and_city", "census_year",
                           ratio("persons", "households").alias("average_persons_per_household"))
 

@@ -79,3 +79,9 @@ def register_table(spark: SparkSession, namespace: str, name: str, path: str,
     ensure_namespace(spark, namespace)
     if not table_exists(spark, namespace, name):
         spark.catalog.createTable(f"{namespace}.{name}", path=path, source=fmt)
+
+
+def scan_table(spark: SparkSession, name: str, columns=None) -> DataFrame:
+    """Chosen columns of a stored source or report table."""
+    table = spark.table(name)
+    return table.select(*columns) if columns else table
