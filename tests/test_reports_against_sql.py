@@ -38,6 +38,7 @@ CASES = {
     "projection_by_age_scenarios": national.PROJECTION_BY_AGE_SCENARIOS_SQL,
     "projection_growth_by_scenario": national.PROJECTION_GROWTH_BY_SCENARIO_SQL,
     "projection_totals_check": national.PROJECTION_TOTALS_CHECK_SQL,
+    "dwelling_mix": dwellings.DWELLING_MIX_SQL,
     "dwelling_mix_by_county": dwellings.DWELLING_MIX_BY_COUNTY_SQL,
     "demand_prediction": demand.DEMAND_PREDICTION_SQL,
     "demand_prediction_all_scenarios": demand.DEMAND_PREDICTION_ALL_SCENARIOS_SQL,
