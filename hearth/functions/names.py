@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-import unicodedata
 
 import pandas as pd
 
@@ -49,22 +48,27 @@ def normalize_names(df: DataFrame, renames: dict[str, str] | None = None) -> Dat
     return df.toDF(*names)
 
 
-def fold_label_text(label: str | None) -> str | None:
-    """Accent-, case- and spacing-insensitive form of one label.
+def _label_folder():
+    # Built in a factory so that Spark ships the function to Python workers by
+    # value: executors need not have this package installed.
+    import unicodedata
 
-    Canonical decomposition with combining marks dropped, case-folded,
-    trimmed, and inner white-space runs collapsed to one space.
-    """
-    if label is None:
-        return None
-    decomposed = unicodedata.normalize("NFD", label)
-    no_marks = "".join(ch for ch in decomposed if not unicodedata.combining(ch))
-    return " ".join(no_marks.casefold().split())
+    def fold_label_text(label: str | None) -> str | None:
+        """Accent-, case- and spacing-insensitive form of one label.
+
+        Canonical decomposition with combining marks dropped, case-folded,
+        trimmed, and inner white-space runs collapsed to one space.
+        """
+        if label is None:
+            return None
+        decomposed = unicodedata.normalize("NFD", label)
+        no_marks = "".join(ch for ch in decomposed if not unicodedata.combining(ch))
+        return " ".join(no_marks.casefold().split())
+
+    return fold_label_text
 
 
-@F.pandas_udf(T.StringType())
-def _fold_labels(labels: pd.Series) -> pd.Series:
-    return labels.map(fold_label_text)
+fold_label_text = _label_folder()
 
 
 def fold_label(label: Column | str) -> Column:
@@ -73,4 +77,10 @@ def fold_label(label: Column | str) -> Column:
     Spark has no function returning Unicode-normalised text, so this runs in
     Python; apply it to distinct labels, not to every row of a cube.
     """
-    return _fold_labels(F.col(label) if isinstance(label, str) else label)
+    fold = fold_label_text
+
+    @F.pandas_udf(T.StringType())
+    def fold_labels(labels: pd.Series) -> pd.Series:
+        return labels.map(fold)
+
+    return fold_labels(F.col(label) if isinstance(label, str) else label)
