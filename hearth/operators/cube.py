@@ -157,14 +157,18 @@ def distinct_members(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(*columns).distinct()
 
 
-def future_grid(df: DataFrame, entity: str, period: str, periods: Sequence[int]) -> DataFrame:
+def future_grid(df: DataFrame, entity: str, period: str, periods: Sequence[int],
+                distinct: bool = True) -> DataFrame:
     """Every distinct ``entity`` of ``df`` paired with each of ``periods``.
 
     ``periods`` is a short list given by the caller, so the broadcast side
-    of the cross join is bounded by that parameter.
+    of the cross join is bounded by that parameter.  With
+    ``distinct=False`` the rows of ``df`` (already one per entity) are
+    paired as they are, keeping their other columns.
     """
     grid = df.sparkSession.createDataFrame([(int(p),) for p in periods], f"{period} bigint")
-    return distinct_members(df, [entity]).crossJoin(F.broadcast(grid))
+    members = distinct_members(df, [entity]) if distinct else df
+    return members.crossJoin(F.broadcast(grid))
 
 
 def attach_scalars(df: DataFrame, lookup: DataFrame, what: str = "lookup") -> DataFrame:

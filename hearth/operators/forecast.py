@@ -88,8 +88,7 @@ def predict_periods(coefficients: DataFrame, entity: str, periods: Sequence[int]
     The periods are a short fixed list, so that side of the cross join is
     bounded by the caller's parameter.
     """
-    grid = future_grid(coefficients, entity, period, periods)
-    scored = grid.join(coefficients, entity, "inner")
+    scored = future_grid(coefficients, entity, period, periods, distinct=False)
     prediction = F.col("my") + F.col("slope") * (F.col(period).cast("double") - F.col("mx"))
     return scored.select(period, entity, prediction.alias("prediction"))
 

@@ -217,20 +217,19 @@ def area_register(cubes: Mapping[str, DataFrame]) -> DataFrame:
     stacked = parts[0]
     for part in parts[1:]:
         stacked = stacked.unionByName(part)
+    # String min/max would force a sort-based aggregation; the sets of an
+    # area's attribute values are tiny, so hash-based set aggregation is used.
     grouped = stacked.groupBy("area_id").agg(
-        F.min("area_code").alias("area_code"), F.max("area_code").alias("_code_hi"),
-        F.min("area_name").alias("area_name"), F.max("area_name").alias("_name_hi"),
-        F.min("county_and_city").alias("county_and_city"),
-        F.max("county_and_city").alias("_county_hi"),
+        F.collect_set("area_code").alias("_codes"), F.collect_set("area_name").alias("_names"),
+        F.collect_set("county_and_city").alias("_counties"),
         F.min("census_year").alias("first_year"), F.max("census_year").alias("last_year"),
         F.bit_or("_cube").alias("_cubes"))
-    conflicting = ((F.col("area_code") != F.col("_code_hi"))
-                   | (F.col("area_name") != F.col("_name_hi"))
-                   | (F.col("county_and_city") != F.col("_county_hi")))
+    conflicting = ((F.size("_codes") > 1) | (F.size("_names") > 1) | (F.size("_counties") > 1))
     return grouped.select(
-        "area_id", "area_code", "area_name", "county_and_city", "first_year", "last_year",
-        F.bit_count("_cubes").cast("bigint").alias("cubes"),
-        F.coalesce(conflicting, F.lit(False)).alias("conflicting"))
+        "area_id", F.array_min("_codes").alias("area_code"),
+        F.array_min("_names").alias("area_name"),
+        F.array_min("_counties").alias("county_and_city"), "first_year", "last_year",
+        F.bit_count("_cubes").cast("bigint").alias("cubes"), conflicting.alias("conflicting"))
 
 
 def late_area_deliveries(cubes: Mapping[str, DataFrame], grace_hours: int = 24) -> DataFrame:
