@@ -28,6 +28,8 @@ from hearth.sources import cellstore, manifest
 from hearth.sources.catalog import write_table
 from hearth.sources.tables import (DECLARED, NATIONAL_CUBES, SMALL_AREA_CUBES, read_source,
                                    source_path)
+from hearth.functions.arithmetic import ratio
+from hearth.streaming import incremental as inc
 from hearth.streaming import streams as sm
 
 # Catalog table each stored report is written to.
@@ -415,27 +417,37 @@ def stream_latest_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_headship_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Headship rates maintained over a stream of reference-person rows."""
+    """Headship rates maintained incrementally over a stream of reference-person rows."""
     run = new_work_dir(spark, "stream-headship")
+    statistics = [L.HOUSEHOLDS_BY_REFERENCE_PERSON, L.PERSONS_BY_REFERENCE_PERSON]
     rows = _stream_of(spark, data_dir, "hh_reference_person").where(
-        (F.col(hh.MARITAL) == L.ALL_MARITAL_STATES) & (F.col(hh.SEX) == L.ALL_REFERENCE_PERSONS))
-    query = sm.maintain_report(rows, f"{run}/cells", list(hh.REFERENCE_PERSON_CELL),
-                               hh.headship_rates, f"{run}/result", f"{run}/checkpoint")
+        (F.col(hh.MARITAL) == L.ALL_MARITAL_STATES) & (F.col(hh.SEX) == L.ALL_REFERENCE_PERSONS)
+        & F.col("statistic_label").isin(statistics))
+    query = inc.maintain_sums(rows, f"{run}/state", list(hh.REFERENCE_PERSON_CELL),
+                              ["census_year", hh.AGE, "statistic_label"], f"{run}/checkpoint")
     query.awaitTermination()
-    return sm.latest_snapshot(spark, f"{run}/result")
+    paired = inc.pair_sums(inc.current_sums(spark, f"{run}/state"), ["census_year", hh.AGE],
+                           "statistic_label", {"households": statistics[0],
+                                               "persons": statistics[1]})
+    return paired.select("census_year", hh.AGE,
+                         ratio("households", "persons").alias("headship_rate"))
 
 
 def stream_household_size_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Household size per county and census year maintained over a composition stream."""
+    """Household size per county and census year, maintained incrementally over a stream."""
     run = new_work_dir(spark, "stream-size")
+    statistics = [L.HOUSEHOLDS_BY_COMPOSITION, L.PERSONS_BY_COMPOSITION]
     rows = _stream_of(spark, data_dir, "hh_composition").where(
-        F.col(hh.COMPOSITION) == L.ALL_COMPOSITIONS)
-    query = sm.maintain_report(rows, f"{run}/cells", list(hh.COMPOSITION_CELL),
-                               hh.current_household_size, f"{run}/result", f"{run}/checkpoint")
+        (F.col(hh.COMPOSITION) == L.ALL_COMPOSITIONS) & F.col("statistic_label").isin(statistics))
+    query = inc.maintain_sums(rows, f"{run}/state", list(hh.COMPOSITION_CELL),
+                              ["county_and_city", "census_year", "statistic_label"],
+                              f"{run}/checkpoint")
     query.awaitTermination()
-    return sm.latest_snapshot(spark, f"{run}/result").select(
-        "county_and_city", "census_year", "households", "persons",
-        "average_persons_per_household")
+    paired = inc.pair_sums(inc.current_sums(spark, f"{run}/state"),
+                           ["county_and_city", "census_year"], "statistic_label",
+                           {"households": statistics[0], "persons": statistics[1]})
+    return paired.select("county_and_city", "census_year", "households", "persons",
+                         ratio("persons", "households").alias("average_persons_per_household"))
 
 
 def stream_late_revision_audit(spark: SparkSession, data_dir: str) -> DataFrame:

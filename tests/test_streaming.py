@@ -102,3 +102,40 @@ def test_maintained_headship_equals_batch_report(spark, data_root):
     want = hh.headship_rates(source).collect()
     ok, why = same_rows([tuple(r) for r in got], [tuple(r) for r in want])
     assert ok, why
+
+
+def test_incremental_sums_over_many_batches_and_a_replay(spark, data_root):
+    from hearth.streaming import incremental as inc
+
+    data_dir = f"{data_root}/sf0.001"
+    source = read_source(spark, data_dir, "hh_reference_person").where(
+        (F.col(hh.MARITAL) == "All marital status")
+        & (F.col(hh.SEX) == "All reference persons"))
+    work = tempfile.mkdtemp(prefix="stream-sums-")
+    # Newest publications land first, so later batches carry older rows.
+    ordered = source.withColumn("_k", F.ntile(4).over(
+        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy(
+            F.col("published_at").desc(), "area_id")))
+    for part in range(1, 5):
+        ordered.where(F.col("_k") == part).drop("_k").coalesce(1).write.parquet(
+            f"{work}/in/part{part}")
+    keys = list(hh.REFERENCE_PERSON_CELL)
+    groups = ["census_year", hh.AGE, "statistic_label"]
+
+    def run(checkpoint):
+        stream = sm.landed_files(spark, f"{work}/in", DECLARED["hh_reference_person"],
+                                 max_files_per_trigger=1, recursive=True)
+        inc.maintain_sums(stream, f"{work}/state", keys, groups, checkpoint).awaitTermination()
+        paired = inc.pair_sums(inc.current_sums(spark, f"{work}/state"),
+                               ["census_year", hh.AGE], "statistic_label",
+                               {"households": "Total private households",
+                                "persons": "All persons in private households"})
+        return paired.select("census_year", hh.AGE,
+                             F.try_divide("households", "persons").alias("r")).collect()
+
+    want = [tuple(r) for r in hh.headship_rates(source).collect()]
+    ok, why = same_rows([tuple(r) for r in run(f"{work}/cp1")], want)
+    assert ok, why
+    assert spark.read.parquet(f"{work}/state/sums").select("batch_id").distinct().count() == 4
+    ok, why = same_rows([tuple(r) for r in run(f"{work}/cp2")], want)
+    assert ok, why
