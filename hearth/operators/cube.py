@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -144,12 +145,18 @@ def pivot_wide(df: DataFrame, keys: Sequence[str], on: str, value: str = "value"
 def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """``df`` marked for broadcast when it provably has at most ``max_rows`` rows.
 
-    The size is checked by counting first (``df`` should be a small
-    aggregate, e.g. one row per census year); larger inputs are returned
-    unmarked and joined by shuffle.  Joining on a low-cardinality key
+    ``df`` should be a small aggregate (e.g. one row per census year).  It
+    is materialised once and counted; when small, the cached rows are what
+    gets broadcast, so the check costs no second computation.  Larger
+    inputs are released and joined by shuffle (where adaptive execution may
+    still switch strategy at run time).  Joining on a low-cardinality key
     without a broadcast would send each key's rows to one task.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if cached.count() <= max_rows:
+        return F.broadcast(cached)
+    cached.unpersist()
+    return df
 
 
 def distinct_members(df: DataFrame, columns: Sequence[str]) -> DataFrame:
