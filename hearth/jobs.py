@@ -77,6 +77,10 @@ def headship_rates_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
     return hh.headship_rates_by_sex(_src(spark, data_dir, "hh_reference_person"))
 
 
+def headship_rates_by_marital_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hh.headship_rates_by_marital_status(_src(spark, data_dir, "hh_reference_person"))
+
+
 def headship_change_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     return hh.headship_change_by_area(headship_rates_by_area(spark, data_dir))
 
@@ -169,6 +173,10 @@ def dwelling_mix(spark: SparkSession, data_dir: str, store: bool = True) -> Data
     return _store("dwelling_mix", df, store)
 
 
+def dwelling_mix_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dw.dwelling_mix_by_area(_src(spark, data_dir, "hh_accommodation"))
+
+
 def dwelling_mix_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
     return dw.dwelling_mix_by_county(_src(spark, data_dir, "hh_accommodation"))
 
@@ -217,6 +225,10 @@ def vacancy_rate_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.vacancy_rate_by_area(_src(spark, data_dir, "housing_stock_areas"))
 
 
+def vacancy_rate_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
+    return st.vacancy_rate_by_county(_src(spark, data_dir, "housing_stock_areas"))
+
+
 def dwellings_per_thousand_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.dwellings_per_thousand_by_county(_src(spark, data_dir, "housing_stock_areas"),
                                                _src(spark, data_dir, "hh_composition"))

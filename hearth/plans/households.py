@@ -81,6 +81,13 @@ def headship_rates_by_sex(cube: DataFrame) -> DataFrame:
         "census_year", AGE, SEX, "headship_rate")
 
 
+def headship_rates_by_marital_status(cube: DataFrame) -> DataFrame:
+    """National headship rate per census year, age band and marital state (all sexes)."""
+    cells = reference_person_cells(cube, marital=None)
+    return _headship(cells, ["census_year", AGE, MARITAL]).select(
+        "census_year", AGE, MARITAL, "headship_rate")
+
+
 def headship_rates_by_area(cube: DataFrame) -> DataFrame:
     """Headship rate per small area, census year and age band."""
     cells = reference_person_cells(cube, carry=["county_and_city"])
@@ -435,3 +442,12 @@ SELECT county_and_city, census_year, households, persons,
        CAST(persons AS DOUBLE) / NULLIF(households, 0) AS average_persons_per_household
 FROM ({_CURRENT_SIZE})
 """
+
+HEADSHIP_RATES_BY_MARITAL_STATUS_SQL = f"""
+WITH cells AS ({latest_cells_sql('hh_reference_person',
+                                 "sex_of_reference_person = 'All reference persons'")}),
+sums AS (SELECT census_year, age_group_of_reference_person, marital_status_of_reference_person,
+                {_HEADSHIP_SELECT} FROM cells GROUP BY ALL {_HEADSHIP_HAVING})
+SELECT census_year, age_group_of_reference_person, marital_status_of_reference_person,
+       CAST(households AS DOUBLE) / NULLIF(persons, 0) AS headship_rate FROM sums
+"""

@@ -20,6 +20,7 @@ CASES = {
     "headship_rates_by_county": households.HEADSHIP_RATES_BY_COUNTY_SQL,
     "headship_rates_by_sex": households.HEADSHIP_RATES_BY_SEX_SQL,
     "headship_change_by_area": households.HEADSHIP_CHANGE_BY_AREA_SQL,
+    "headship_rates_by_marital_status": households.HEADSHIP_RATES_BY_MARITAL_STATUS_SQL,
     "household_size": households.HOUSEHOLD_SIZE_SQL,
     "household_size_by_area": households.HOUSEHOLD_SIZE_BY_AREA_SQL,
     "household_size_by_composition": households.HOUSEHOLD_SIZE_BY_COMPOSITION_SQL,
@@ -40,6 +41,7 @@ CASES = {
     "projection_totals_check": national.PROJECTION_TOTALS_CHECK_SQL,
     "dwelling_mix": dwellings.DWELLING_MIX_SQL,
     "dwelling_mix_by_county": dwellings.DWELLING_MIX_BY_COUNTY_SQL,
+    "dwelling_mix_by_area": dwellings.DWELLING_MIX_BY_AREA_SQL,
     "demand_prediction": demand.DEMAND_PREDICTION_SQL,
     "demand_prediction_all_scenarios": demand.DEMAND_PREDICTION_ALL_SCENARIOS_SQL,
     "demand_all_age_bands": demand.DEMAND_ALL_AGE_BANDS_SQL,
@@ -48,6 +50,7 @@ CASES = {
     "stock_change_by_area": stock.STOCK_CHANGE_BY_AREA_SQL,
     "vacancy_rate_by_area": stock.VACANCY_RATE_BY_AREA_SQL,
     "dwellings_per_thousand_by_county": stock.DWELLINGS_PER_THOUSAND_BY_COUNTY_SQL,
+    "vacancy_rate_by_county": stock.VACANCY_RATE_BY_COUNTY_SQL,
     "forecast_split": forecast.FORECAST_SPLIT_SQL,
     "household_size_trend": forecast.HOUSEHOLD_SIZE_TREND_SQL,
     "forecast_holdout_accuracy": forecast.FORECAST_HOLDOUT_ACCURACY_SQL,
