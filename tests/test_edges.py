@@ -1,5 +1,8 @@
 """Edge cases: conflicting cells, unit scaling, name collisions, gaps,
-unmatched joins, scalar lookups, rounding ties, CSV quirks, create-if-absent."""
+unmatched joins, scalar lookups, rounding ties, CSV quirks, create-if-absent.
+
+The rows built here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Hand-computable cases for each formula, on small frames built here."""
+"""Hand-computable cases for each formula, on small frames built here.
+
+All counts, labels and areas below are made up for the tests.
+"""
 
 from __future__ import annotations
 
