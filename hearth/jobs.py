@@ -301,29 +301,17 @@ def _tables(spark: SparkSession, data_dir: str, names) -> dict[str, DataFrame]:
     return {n: _src(spark, data_dir, n) for n in names}
 
 
-def validate_cube_rows(spark: SparkSession, data_dir: str,
-                       clean_path: str | None = None,
-                       quarantine_path: str | None = None) -> DataFrame:
-    """Classify every reference-person row; store valid rows and the quarantine.
-
-    Without explicit paths the two outputs go to a fresh folder under the
-    shared root.  The classification is computed once (persisted while both
-    outputs are written) and the result is read back from what was stored.
+def validate_cube_rows(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Classify every reference-person row; store the clean rows and the quarantine.
+
+    One write stores both: ``<folder>/outcome=clean`` holds the valid rows and
+    ``<folder>/outcome=quarantine`` the rejected ones with their status, each
+    readable as a table of its own.  Without ``folder`` a fresh one under the
+    shared root is used.  The result is read back from what was stored.
     """
-    classified = ql.validate_rows(_src(spark, data_dir, "hh_reference_person"))
-    run = new_work_dir(spark, "validated")
-    clean_path = clean_path or f"{run}/clean"
-    quarantine_path = quarantine_path or f"{run}/quarantine"
-    kept = classified.persist()
-    try:
-        kept.where(F.col("status") == "valid").drop("status").write.parquet(clean_path)
-        kept.where(F.col("status") != "valid").write.parquet(quarantine_path)
-    finally:
-        kept.unpersist()
-    schema = DECLARED["hh_reference_person"]
-    clean = spark.read.schema(schema).parquet(clean_path).withColumn("status", F.lit("valid"))
-    quarantine = spark.read.parquet(quarantine_path)
-    return clean.unionByName(quarantine.select(*clean.columns))
+    folder = folder or new_work_dir(spark, "validated")
+    ql.store_validation(ql.validate_rows(_src(spark, data_dir, "hh_reference_person")), folder)
+    return spark.read.parquet(folder).drop("outcome")
 
 
 def cube_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:

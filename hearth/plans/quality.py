@@ -77,6 +77,17 @@ def validate_rows(cube: DataFrame, code_columns=CODE_COLUMNS,
     return chunks.select(*columns, F.explode(statuses).alias("status"))
 
 
+def store_validation(classified: DataFrame, folder: str) -> tuple[str, str]:
+    """Write classified rows once, split into clean and quarantine partitions.
+
+    Returns the clean and quarantine folders.
+    """
+    outcome = F.when(F.col("status") == "valid", "clean").otherwise("quarantine")
+    (classified.withColumn("outcome", outcome).write.mode("errorifexists")
+     .partitionBy("outcome").parquet(folder))
+    return f"{folder}/outcome=clean", f"{folder}/outcome=quarantine"
+
+
 def quality_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One line per table: rows, repeats, NULL values, revised cells, year span."""
     lines = []
