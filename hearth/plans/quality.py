@@ -249,8 +249,9 @@ def late_area_deliveries(cubes: Mapping[str, DataFrame], grace_hours: int = 24)
     for name, df in cubes.items():
         first = df.groupBy("area_id", "census_year").agg(
             F.min("published_at").alias("first_published_at"))
-        release = first.groupBy("census_year").agg(
-            F.min("first_published_at").alias("release_at"))
+        # The release of a year is its earliest publication; it comes from a
+        # two-column scan, so the size-checked broadcast side is cheap to build.
+        release = df.groupBy("census_year").agg(F.min("published_at").alias("release_at"))
         parts.append(first.join(broadcast_if_small(release), "census_year").select(
             F.lit(name).alias("table_name"), "area_id", "census_year", "release_at",
             "first_published_at"))

@@ -46,3 +46,15 @@ def test_reports_stay_in_the_jvm(spark, data_root):
             df = validate_rows(read_source(spark, data_dir, "hh_reference_person"))
         plan = _plan(df)
         assert "EvalPython" not in plan, name
+
+
+def test_area_windows_are_partitioned_by_area(spark, data_root):
+    plan = _plan(jobs.headship_change_by_area(spark, f"{data_root}/sf0.001"))
+    window = [line for line in plan.splitlines() if "windowspecdefinition(area_id" in line]
+    assert window, plan
+    assert "Exchange SinglePartition" not in plan
+
+
+def test_county_aggregates_combine_before_the_shuffle(spark, data_root):
+    plan = _plan(jobs.headship_rates_by_county(spark, f"{data_root}/sf0.001"))
+    assert "partial_sum" in plan and "partial_max_by" in plan
