@@ -221,3 +221,24 @@ def test_large_groups_of_copies_expand_in_chunks(spark):
     got = validate_rows(spark.createDataFrame(rows, RP_SCHEMA), chunk=5)
     counts = {r["status"]: r["count"] for r in got.groupBy("status").count().collect()}
     assert counts == {"valid": 1, "null_value": 1, "duplicate": 23}
+
+
+def test_csv_columns_match_by_name_and_missing_ones_fail(spark):
+    folder = tempfile.mkdtemp(prefix="csv-order-")
+    with open(os.path.join(folder, "part.csv"), "w", encoding="utf-8") as handle:
+        handle.write('"VALUE","Census Year"\n1.5,2011\n')
+    schema = T.StructType([T.StructField("census_year", T.LongType()),
+                           T.StructField("value", T.DoubleType())])
+    assert [tuple(r) for r in scan_csv(spark, folder, schema).collect()] == [(2011, 1.5)]
+    wider = T.StructType(schema.fields + [T.StructField("area_name", T.StringType())])
+    with pytest.raises(ValueError):
+        scan_csv(spark, folder, wider)
+
+
+def test_command_line_lists_and_runs_jobs(spark, data_root, capsys):
+    from hearth.__main__ import main
+    assert main(["--list"]) == 0
+    listed = capsys.readouterr().out.split()
+    assert "demand_prediction" in listed and "headship_rates" in listed
+    assert main(["population_balance_check", f"{data_root}/sf0.001", "--rows", "3"]) == 0
+    assert "discrepancy" in capsys.readouterr().out
