@@ -14,6 +14,9 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Remove reliable checkpoint files once their data is no longer referenced
+    # (incremental streams checkpoint each micro-batch's changes).
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
