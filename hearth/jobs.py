@@ -12,14 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearth.functions.arithmetic import ratio
 from hearth.plans import approx as ax
 from hearth.plans import demand as dm
 from hearth.plans import dwellings as dw
 from hearth.plans import forecast as fcp
 from hearth.plans import households as hh
+from hearth.plans import labels as L
 from hearth.plans import national as nat
 from hearth.plans import quality as ql
-from hearth.plans import labels as L
 from hearth.plans import refresh
 from hearth.plans import revisions as rv
 from hearth.plans import stock as st
@@ -28,7 +29,6 @@ from hearth.sources import cellstore, manifest
 from hearth.sources.catalog import write_table
 from hearth.sources.tables import (DECLARED, NATIONAL_CUBES, SMALL_AREA_CUBES, read_source,
                                    source_path)
-from hearth.functions.arithmetic import ratio
 from hearth.streaming import incremental as inc
 from hearth.streaming import streams as sm
 
@@ -47,6 +47,11 @@ REPORT_TABLES = {
 
 
 def _store(report: str, df: DataFrame, store: bool) -> DataFrame:
+    """Store ``df`` as its report table if absent, and return ``df`` itself.
+
+    Returning the plan (not the stored table) keeps the result's schema the
+    same whether or not the table was written by this call.
+    """
     if store:
         namespace, name = REPORT_TABLES[report]
         write_table(df, namespace, name)
