@@ -39,6 +39,15 @@ def apply_rate(base, rate, share, digits: int = 2) -> Column:
     return F.round((_c(base) * _c(rate)) * _c(share), digits)
 
 
+def apply_rates(df, base, rate, shares: dict, digits: int = 2):
+    """One column per category: ``round((base * rate) * share, digits)``.
+
+    ``shares`` maps each output column to the column holding its share.
+    """
+    return df.withColumns({out: apply_rate(base, rate, share, digits)
+                           for out, share in shares.items()})
+
+
 def rounded_total(columns, digits: int = 2) -> Column:
     """Sum of already rounded parts, rounded again; NULL if any part is NULL."""
     parts = [_c(c) for c in columns]

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from hearth.functions.arithmetic import percent
 from hearth.functions.names import normalize_name
 from hearth.operators.change import period_change
-from hearth.operators.cube import clean_labels, pivot_wide, single_value, slice_cube
+from hearth.operators.cube import (clean_labels, pivot_wide, scale_measures, single_value,
+                                  slice_cube)
 from hearth.plans import labels as L
 
 THOUSAND = 1000.0
@@ -42,8 +43,7 @@ def population_components(cube: DataFrame, scaled: Sequence[str] = L.SCALED_COMP
         L.POPULATION_CHANGE_COMPONENT)]
     wide = pivot_wide(cube, ["statistic_label", "year"], "component", members=members,
                       what="statistic_label, year and component")
-    scaled_cols = [normalize_name(m) for m in scaled if m in members]
-    wide = wide.withColumns({c: F.col(c) * F.lit(THOUSAND) for c in scaled_cols})
+    wide = scale_measures(wide, THOUSAND, [normalize_name(m) for m in scaled if m in members])
     changed = period_change(wide, "population", "year", by=["statistic_label"])
     return changed.drop("statistic_label")
 
@@ -75,8 +75,7 @@ def migration_by_age(cube: DataFrame, flow: str = L.IMMIGRANTS, sex: str | None
                         else _members(sliced, "age_group"), L.ALL_AGES)
     keys = ["year"] if sex is not None else ["year", "sex"]
     wide = pivot_wide(sliced, keys, "age_group", members=ages, what="year and age group")
-    return wide.withColumns({normalize_name(a): F.col(normalize_name(a)) * F.lit(THOUSAND)
-                             for a in ages})
+    return scale_measures(wide, THOUSAND, [normalize_name(a) for a in ages])
 
 
 def net_migration_by_age(cube: DataFrame, sex: str = L.BOTH_SEXES) -> DataFrame:
@@ -104,8 +103,7 @@ def projection_by_scenario(cube: DataFrame, age_group: str = L.ALL_AGES,
     scenarios = _members(sliced, "criteria_for_projection")
     wide = pivot_wide(sliced, ["year"], "criteria_for_projection", members=scenarios,
                       what="year and scenario")
-    return wide.withColumns({normalize_name(s): F.col(normalize_name(s)) * F.lit(THOUSAND)
-                             for s in scenarios})
+    return scale_measures(wide, THOUSAND, [normalize_name(s) for s in scenarios])
 
 
 def projection_by_age(cube: DataFrame, scenario: str | None = L.DEFAULT_SCENARIO,
@@ -120,7 +118,7 @@ def projection_by_age(cube: DataFrame, scenario: str | None = L.DEFAULT_SCENARIO
     keys = ["age_group"] if scenario is not None else ["criteria_for_projection", "age_group"]
     wide = pivot_wide(sliced, keys, "year", members=years, names={y: str(y) for y in years},
                       what="age group and year")
-    return wide.withColumns({str(y): F.col(str(y)) * F.lit(THOUSAND) for y in years})
+    return scale_measures(wide, THOUSAND, [str(y) for y in years])
 
 
 def projection_growth_by_scenario(cube: DataFrame) -> DataFrame:
