@@ -242,3 +242,14 @@ def test_command_line_lists_and_runs_jobs(spark, data_root, capsys):
     assert "demand_prediction" in listed and "headship_rates" in listed
     assert main(["population_balance_check", f"{data_root}/sf0.001", "--rows", "3"]) == 0
     assert "discrepancy" in capsys.readouterr().out
+
+
+def test_exact_ties_pick_the_larger_value_and_null_lowest(spark):
+    from hearth.operators.cells import latest_values
+    # Made-up rows that break the one-value-per-publication promise on purpose.
+    df = spark.createDataFrame(
+        [("a", 1.0, T0), ("a", 3.0, T1), ("a", 2.0, T1), ("a", None, T1),
+         ("b", None, T1), ("b", 5.0, T0)],
+        "cell string, value double, published_at timestamp")
+    got = {r["cell"]: r["value"] for r in latest_values(df, ["cell"], exact_ties=True).collect()}
+    assert got == {"a": 3.0, "b": None}
