@@ -146,3 +146,24 @@ def test_late_revision_audit_against_brute_force(spark, data_root):
     late = int((revisions["published_at"] > closes).sum())
     assert int((got["action"] == "held_back").sum()) == late
     assert int((got["action"] == "applied").sum()) == len(revisions) - late
+
+
+def test_manifest_ingests_headed_csv_with_declared_types(spark, scratch):
+    folder = tempfile.mkdtemp(prefix="landed-csv-")
+    # A made-up population-change file landed as CSV with display headers.
+    os.makedirs(f"{folder}/population_change.csv")
+    with open(f"{folder}/population_change.csv/part-0.csv", "w", encoding="utf-8-sig") as out:
+        out.write('"Statistic Label","Year","Component","VALUE"\n'
+                  '"Annual change",2022,"Population",5000.0\n'
+                  '"Annual change",2023,"Births",\n')
+    manifest = spark.createDataFrame(
+        [("population_change", "X1", "population_change.csv", "csv", "landing_csv", "d", None)],
+        DECLARED["source_manifest"])
+    checks = {r[1]: r[4] for r in mf.source_schema_check(spark, manifest, folder).collect()}
+    assert set(checks.values()) == {"ok"}
+    status = mf.ingest_manifest(spark, manifest, folder, table_root=f"{scratch}/csv-tables")
+    assert [(r["status"], r["rows"]) for r in status.collect()] == [("created", 2)]
+    stored = spark.table("landing_csv.population_change")
+    assert stored.schema == DECLARED["population_change"]
+    assert sorted(tuple(r) for r in stored.collect()) == [
+        ("Annual change", 2022, "Population", 5000.0), ("Annual change", 2023, "Births", None)]
