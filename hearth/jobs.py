@@ -203,6 +203,14 @@ def demand_prediction_all_scenarios(spark: SparkSession, data_dir: str) -> DataF
     return _demand(spark, data_dir, scenario=None)
 
 
+def demand_prediction_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Demand per county: national projections apportioned by each county's share of persons."""
+    return dm.demand_prediction_by_county(_src(spark, data_dir, "population_projection"),
+                                          _src(spark, data_dir, "hh_reference_person"),
+                                          _src(spark, data_dir, "hh_accommodation"),
+                                          _src(spark, data_dir, "hh_composition"))
+
+
 def demand_all_age_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return _demand(spark, data_dir, age_groups=None)
 

@@ -45,6 +45,7 @@ CASES = {
     "demand_prediction": demand.DEMAND_PREDICTION_SQL,
     "demand_prediction_all_scenarios": demand.DEMAND_PREDICTION_ALL_SCENARIOS_SQL,
     "demand_all_age_bands": demand.DEMAND_ALL_AGE_BANDS_SQL,
+    "demand_prediction_by_county": demand.DEMAND_PREDICTION_BY_COUNTY_SQL,
     "parse_stock_workbook": stock.PARSE_STOCK_WORKBOOK_SQL,
     "housing_stock_series": stock.HOUSING_STOCK_SERIES_SQL,
     "stock_change_by_area": stock.STOCK_CHANGE_BY_AREA_SQL,
@@ -116,3 +117,16 @@ def test_forecast_is_sorted(spark, data_root):
     rows = jobs.household_size_forecast(spark, f"{data_root}/sf0.001").collect()
     keys = [(r["census_year"], r["county_and_city"]) for r in rows]
     assert keys == sorted(keys)
+
+
+def test_county_demand_apportions_the_national_projection(spark, data_root):
+    from pyspark.sql import functions as F
+
+    data_dir = f"{data_root}/sf0.001"
+    county = jobs.demand_prediction_by_county(spark, data_dir).groupBy("age_group", "year").agg(
+        F.sum("value").alias("value"))
+    national = jobs.demand_prediction(spark, data_dir, store=False).select(
+        "age_group", "year", "value")
+    got = {(r[0], r[1]): r[2] for r in county.collect()}
+    for r in national.collect():
+        assert abs(got[(r[0], r[1])] - r[2]) <= 1e-6 * r[2]
