@@ -20,7 +20,7 @@ from hearth.operators.cube import append_rows, attach_scalars, pivot_wide
 from hearth.plans import demand, forecast, households, national
 from hearth.sources.catalog import write_table
 from hearth.sources.csv import scan_csv
-from tests.test_golden import T0, T1, _headship_cube, rp, RP_SCHEMA
+from tests.test_golden import RELEASED, REVISED, _headship_cube, rp, RP_SCHEMA
 
 MIGRATION = ("statistic_label string, year bigint, age_group string, sex string, "
              "inward_or_outward_flow string, value double")
@@ -119,11 +119,11 @@ def test_zero_denominator_gives_null(spark):
 
 
 def test_latest_published_value_wins_and_repeats_count_once(spark):
-    rows = [rp("Total private households", 2022, 1, "All ages", 10.0, at=T0),
-            rp("Total private households", 2022, 1, "All ages", 10.0, at=T0),
-            rp("Total private households", 2022, 1, "All ages", 12.0, at=T1),
-            rp("All persons in private households", 2022, 1, "All ages", 30.0, at=T0),
-            rp("All persons in private households", 2022, 1, "All ages", None, at=T1)]
+    rows = [rp("Total private households", 2022, 1, "All ages", 10.0, at=RELEASED),
+            rp("Total private households", 2022, 1, "All ages", 10.0, at=RELEASED),
+            rp("Total private households", 2022, 1, "All ages", 12.0, at=REVISED),
+            rp("All persons in private households", 2022, 1, "All ages", 30.0, at=RELEASED),
+            rp("All persons in private households", 2022, 1, "All ages", None, at=REVISED)]
     got = households.headship_rates_by_county(spark.createDataFrame(rows, RP_SCHEMA)).collect()
     assert (got[0]["households"], got[0]["persons"], got[0]["headship_rate"]) == (12.0, None, None)
 
@@ -171,9 +171,9 @@ def test_label_folding():
 def test_respelled_area_labels_stay_apart_until_mapped(spark):
     composition = spark.createDataFrame(
         [("HHC02C01", "Total households", 2011, 1, "A1", "N", "Lúthmore",
-          "Total private households", "Number", 10.0, T0),
+          "Total private households", "Number", 10.0, RELEASED),
          ("HHC02C02", "Total persons", 2011, 1, "A1", "N", "Lúthmore",
-          "Total private households", "Number", 25.0, T0)],
+          "Total private households", "Number", 25.0, RELEASED)],
         "statistic string, statistic_label string, census_year bigint, area_id bigint, "
         "area_code string, area_name string, county_and_city string, "
         "composition_of_private_household string, unit string, value double, "
@@ -248,8 +248,8 @@ def test_exact_ties_pick_the_larger_value_and_null_lowest(spark):
     from hearth.operators.cells import latest_values
     # Made-up rows that break the one-value-per-publication promise on purpose.
     df = spark.createDataFrame(
-        [("a", 1.0, T0), ("a", 3.0, T1), ("a", 2.0, T1), ("a", None, T1),
-         ("b", None, T1), ("b", 5.0, T0)],
+        [("a", 1.0, RELEASED), ("a", 3.0, REVISED), ("a", 2.0, REVISED), ("a", None, REVISED),
+         ("b", None, REVISED), ("b", 5.0, RELEASED)],
         "cell string, value double, published_at timestamp")
     got = {r["cell"]: r["value"] for r in latest_values(df, ["cell"], exact_ties=True).collect()}
     assert got == {"a": 3.0, "b": None}

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from hearth.operators import forecast as fc
 from hearth.plans import demand, dwellings, households, national, stock
 
-T0 = datetime(2023, 6, 29, 11, 0, tzinfo=timezone.utc)
-T1 = datetime(2024, 3, 1, 9, 0, tzinfo=timezone.utc)
+RELEASED = datetime(2023, 6, 29, 11, 0, tzinfo=timezone.utc)
+REVISED = datetime(2024, 3, 1, 9, 0, tzinfo=timezone.utc)
 
 RP_SCHEMA = ("statistic string, statistic_label string, census_year bigint, area_id bigint, "
              "area_code string, county_and_city string, age_group_of_reference_person string, "
@@ -26,13 +26,13 @@ ACC_SCHEMA = ("statistic string, statistic_label string, census_year bigint, are
               "value double, published_at timestamp")
 
 
-def rp(label, year, area, age, value, at=T0, marital="All marital status",
+def rp(label, year, area, age, value, at=RELEASED, marital="All marital status",
        sex="All reference persons", county="C1"):
     code = "HRP01C01" if label == "Total private households" else "HRP01C02"
     return (code, label, year, area, f"A{area}", county, age, marital, sex, "Number", value, at)
 
 
-def acc(year, area, kind, value, at=T0):
+def acc(year, area, kind, value, at=RELEASED):
     return ("ACC03C01", "Private households", year, area, f"A{area}", "C1", kind,
             "All family units", "All types of occupancy", "Number", value, at)
 
@@ -113,9 +113,9 @@ def test_stock_change_is_a_share_of_the_current_value(spark):
         stock.HISTORY_SCHEMA)
     cube = spark.createDataFrame(
         [("HST04C01", "Housing stock", 2022, 1, "ED 1", "C1", "Total housing stock", "Number",
-          1_200_000.0, T0),
+          1_200_000.0, RELEASED),
          ("HST04C01", "Housing stock", 2022, 2, "ED 2", "C1", "Total housing stock", "Number",
-          800_000.0, T0)],
+          800_000.0, RELEASED)],
         "statistic string, statistic_label string, census_year bigint, area_id bigint, "
         "electoral_divisions string, county_and_city string, housing_stock string, unit string, "
         "value double, published_at timestamp")
