@@ -86,6 +86,10 @@ def headship_rates_by_marital_status(spark: SparkSession, data_dir: str) -> Data
     return hh.headship_rates_by_marital_status(_src(spark, data_dir, "hh_reference_person"))
 
 
+def headship_revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hh.headship_revision_impact(_src(spark, data_dir, "hh_reference_person"))
+
+
 def headship_change_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     return hh.headship_change_by_area(headship_rates_by_area(spark, data_dir))
 

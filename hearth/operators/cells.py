@@ -31,6 +31,19 @@ def cell_keys(df: DataFrame, exclude: Sequence[str] = NON_KEY_COLUMNS) -> list[s
     return [c for c in df.columns if c not in exclude]
 
 
+def first_values(df: DataFrame, keys: Sequence[str] | None = None, *, value: str = "value",
+                 published: str = "published_at") -> DataFrame:
+    """One row per cell with the value of its earliest publication (as first released).
+
+    Rows sharing the earliest time count once with their largest value
+    (NULL lowest); like :func:`latest_values` the aggregation combines map-side.
+    """
+    keys = list(keys) if keys is not None else cell_keys(df)
+    per_time = df.groupBy(*keys, published).agg(F.max(value).alias(value))
+    return per_time.groupBy(*keys).agg(F.min_by(value, published).alias(value),
+                                       F.min(published).alias(published))
+
+
 def latest_values(df: DataFrame, keys: Sequence[str] | None = None, *,
                   exact_ties: bool = False, value: str = "value",
                   published: str = "published_at") -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearth.functions.arithmetic import percent, ratio
-from hearth.operators.cells import latest_values
+from hearth.operators.cells import first_values, latest_values
 from hearth.operators.cube import (broadcast_if_small, pair_measures, rename_columns,
                                   slice_cube, union_releases)
 from hearth.plans import labels as L
@@ -67,6 +67,27 @@ def headship_rates(cube: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return rates.select(*by, "census_year", AGE, "headship_rate")
 
 
+def headship_revision_impact(cube: DataFrame) -> DataFrame:
+    """Headship rates as first released and as now published, per census year and band.
+
+    The first-released rate uses each cell's earliest-published value, the
+    current rate its latest; ``change`` is current minus first released.
+    Both follow the national report's rules (all sexes and marital states,
+    sums over small areas, bands lacking a statistic dropped).
+    """
+    members = {"statistic_label": [L.HOUSEHOLDS_BY_REFERENCE_PERSON,
+                                   L.PERSONS_BY_REFERENCE_PERSON],
+               MARITAL: L.ALL_MARITAL_STATES, SEX: L.ALL_REFERENCE_PERSONS}
+    sliced = slice_cube(cube, members)
+    keys = ["census_year", AGE]
+    first = _headship(first_values(sliced, list(REFERENCE_PERSON_CELL)), keys).select(
+        *keys, F.col("headship_rate").alias("first_released_rate"))
+    current = _headship(latest_values(sliced, list(REFERENCE_PERSON_CELL)), keys).select(
+        *keys, F.col("headship_rate").alias("current_rate"))
+    return first.join(current, keys, "full").withColumn(
+        "change", F.col("current_rate") - F.col("first_released_rate"))
+
+
 def headship_rates_by_county(cube: DataFrame) -> DataFrame:
     """Headship rate per county, census year and age band, with its sums."""
     cells = reference_person_cells(cube, carry=["county_and_city"])
@@ -451,3 +472,21 @@ sums AS (SELECT census_year, age_group_of_reference_person, marital_status_of_re
 SELECT census_year, age_group_of_reference_person, marital_status_of_reference_person,
        CAST(households AS DOUBLE) / NULLIF(persons, 0) AS headship_rate FROM sums
 """
+
+HEADSHIP_REVISION_IMPACT_SQL = f"""
+WITH base AS (SELECT * FROM hh_reference_person WHERE {_RP_ALL}),
+t AS (SELECT statistic_label, census_year, area_id, age_group_of_reference_person,
+             published_at, max(value) AS value FROM base GROUP BY ALL),
+f AS (SELECT census_year, age_group_of_reference_person, {_HEADSHIP_SELECT}
+      FROM (SELECT * FROM t QUALIFY row_number() OVER (PARTITION BY statistic_label,
+              census_year, area_id, age_group_of_reference_person ORDER BY published_at) = 1)
+      GROUP BY ALL {_HEADSHIP_HAVING}),
+c AS (SELECT census_year, age_group_of_reference_person, {_HEADSHIP_SELECT}
+      FROM ({latest_cells_sql('hh_reference_person', _RP_ALL)}) GROUP BY ALL {_HEADSHIP_HAVING})
+SELECT census_year, age_group_of_reference_person,
+       CAST(f.households AS DOUBLE) / NULLIF(f.persons, 0) AS first_released_rate,
+       CAST(c.households AS DOUBLE) / NULLIF(c.persons, 0) AS current_rate,
+       CAST(c.households AS DOUBLE) / NULLIF(c.persons, 0)
+         - CAST(f.households AS DOUBLE) / NULLIF(f.persons, 0) AS change
+FROM f FULL JOIN c USING (census_year, age_group_of_reference_person)
+"""

@@ -166,3 +166,12 @@ def test_forecast_matches_mllib_on_the_same_features(spark):
     mllib = {r["county_and_city"]: r["prediction"] for r in fc.score_rows(model, future).collect()}
     for area in "ABC":
         assert ours[area] == pytest.approx(mllib[area], abs=1e-6)
+
+
+def test_dwelling_shares_of_households_option(spark, population):
+    components = national.population_components(population)
+    mix = dwellings.dwelling_mix(_dwelling_cube(spark), components,
+                                 denominator="all_households").collect()[0]
+    assert mix["detached_house_proportion"] == pytest.approx(800_000 / 1_500_000)
+    assert mix["semi_detached_house_proportion"] == pytest.approx(500_000 / 1_500_000)
+    assert "all_households_proportion" not in mix.asDict()

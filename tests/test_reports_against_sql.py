@@ -21,6 +21,7 @@ CASES = {
     "headship_rates_by_sex": households.HEADSHIP_RATES_BY_SEX_SQL,
     "headship_change_by_area": households.HEADSHIP_CHANGE_BY_AREA_SQL,
     "headship_rates_by_marital_status": households.HEADSHIP_RATES_BY_MARITAL_STATUS_SQL,
+    "headship_revision_impact": households.HEADSHIP_REVISION_IMPACT_SQL,
     "household_size": households.HOUSEHOLD_SIZE_SQL,
     "household_size_by_area": households.HOUSEHOLD_SIZE_BY_AREA_SQL,
     "household_size_by_composition": households.HOUSEHOLD_SIZE_BY_COMPOSITION_SQL,
