@@ -167,3 +167,23 @@ def test_manifest_ingests_headed_csv_with_declared_types(spark, scratch):
     assert stored.schema == DECLARED["population_change"]
     assert sorted(tuple(r) for r in stored.collect()) == [
         ("Annual change", 2022, "Population", 5000.0), ("Annual change", 2023, "Births", None)]
+
+
+def test_manifest_ingests_workbook_landings(spark, scratch):
+    from tests.test_workbooks import SHEET, _book
+
+    folder = tempfile.mkdtemp(prefix="landed-xlsx-")
+    os.makedirs(f"{folder}/books")
+    with open(f"{folder}/books/history.xlsx", "wb") as out:
+        out.write(_book({"Table 1": SHEET}, ["Title", "Census year", "Dwellings per 1,000 pop"]))
+    manifest = spark.createDataFrame(
+        [("stock_workbook", "W1", "books", "xlsx", "landing_xlsx", "d", None),
+         ("gone_workbook", "W2", "missing_books", "xlsx", "landing_xlsx", "d", None)],
+        DECLARED["source_manifest"])
+    checks = {(r[0], r[4]) for r in mf.source_schema_check(spark, manifest, folder).collect()}
+    assert checks == {("stock_workbook", "ok"), ("gone_workbook", "missing_file")}
+    status = {r["table_name"]: (r["status"], r["rows"]) for r in mf.ingest_manifest(
+        spark, manifest, folder, table_root=f"{scratch}/xlsx-tables").collect()}
+    assert status == {"stock_workbook": ("created", 4), "gone_workbook": ("missing", None)}
+    stored = spark.table("landing_xlsx.stock_workbook")
+    assert stored.schema == DECLARED["stock_workbook"]
