@@ -111,17 +111,20 @@ def single_value(value: str = "value", what: str = "cell") -> Column:
 
 def pivot_wide(df: DataFrame, keys: Sequence[str], on: str, value: str = "value",
                members: Sequence | None = None, names: Mapping | None = None,
-               what: str | None = None) -> DataFrame:
+               what: str | None = None, order_by: str | None = None) -> DataFrame:
     """Long to wide: one row per key, one column per member of ``on``.
 
     Exact repeated rows count once; a key and member with two different
-    values raises an error instead of picking one arbitrarily.  A member
-    without a row gives NULL.  ``members`` fixes the columns and their
-    order (otherwise the sorted distinct members); ``names`` maps a member
-    to its column name (default: the normalised label).
+    values raises an error instead of picking one arbitrarily -- unless
+    ``order_by`` names a column, in which case the value of the row with the
+    smallest ``order_by`` is taken.  A member without a row gives NULL.
+    ``members`` fixes the columns and their order (otherwise the sorted
+    distinct members); ``names`` maps a member to its column name (default:
+    the normalised label).
     """
-    cells = df.groupBy(*keys, on).agg(single_value(value, what or f"{', '.join(keys)}, {on}")
-                                      .alias(value))
+    pick = (F.min_by(F.col(value), F.col(order_by)).cast("double") if order_by
+            else single_value(value, what or f"{', '.join(keys)}, {on}"))
+    cells = df.groupBy(*keys, on).agg(pick.alias(value))
     if members is None:
         members = [r[0] for r in cells.select(on).distinct().where(F.col(on).isNotNull())
                    .orderBy(on).collect()]

@@ -253,3 +253,12 @@ def test_exact_ties_pick_the_larger_value_and_null_lowest(spark):
         "cell string, value double, published_at timestamp")
     got = {r["cell"]: r["value"] for r in latest_values(df, ["cell"], exact_ties=True).collect()}
     assert got == {"a": 3.0, "b": None}
+
+
+def test_pivot_takes_an_ordered_value_when_asked(spark):
+    df = spark.createDataFrame([(2020, "Male", "All ages", 2.0), (2020, "Female", "All ages", 1.0)],
+                               "year bigint, sex string, age_group string, value double")
+    with pytest.raises(PySparkException):
+        pivot_wide(df, ["year"], "age_group").collect()
+    got = pivot_wide(df, ["year"], "age_group", order_by="sex").collect()
+    assert [tuple(r) for r in got] == [(2020, 1.0)]
