@@ -474,4 +474,4 @@ def stream_late_revision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
                                     f"{run}/cells", f"{run}/audit",
                                     list(hh.REFERENCE_PERSON_CELL), f"{run}/checkpoint")
     query.awaitTermination()
-    return spark.read.parquet(f"{run}/audit").drop("batch_id")
+    return sm.one_attempt(spark.read.parquet(f"{run}/audit")).drop("batch_id")

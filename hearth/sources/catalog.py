@@ -1,7 +1,7 @@
 """Create-if-absent catalog tables at explicit locations.
 
 A table is written only when neither the catalog entry nor data at its path
-exists.  Data already at the path (for instance left by an earlier session
+exists, and nothing stored is ever overwritten.  Data already at the path (for instance left by an earlier session
 whose catalog was in memory) is registered, never overwritten -- a plain
 ``mode('ignore').saveAsTable`` would replace it.
 """
@@ -46,18 +46,20 @@ def write_table(df: DataFrame, namespace: str, name: str, path: str | None = Non
                 fmt: str = "parquet", if_exists: str = "skip") -> str:
     """Store ``df`` as ``namespace.name`` at ``path``; return what happened.
 
-    ``if_exists='skip'`` (default) creates the table only when absent and
-    returns ``'created'`` or ``'skipped'``; ``'replace'`` always rewrites it.
+    Stored data is never overwritten or removed.  ``if_exists='skip'``
+    (default) creates the table only when absent and returns ``'created'``
+    or ``'skipped'``; ``'error'`` raises instead of skipping.  To refresh a
+    report, store it under a new name or path.
     """
     spark = df.sparkSession
     ensure_namespace(spark, namespace)
     path = path or default_table_path(spark, namespace, name)
     qualified = _quote(namespace, name)
-    if if_exists == "replace":
-        df.write.format(fmt).mode("overwrite").option("path", path).saveAsTable(qualified)
-        return "created"
-    if if_exists != "skip":
-        raise ValueError(f"if_exists must be 'skip' or 'replace', not {if_exists!r}")
+    if if_exists not in ("skip", "error"):
+        raise ValueError(f"if_exists must be 'skip' or 'error', not {if_exists!r}")
+    if table_exists(spark, namespace, name) or path_has_data(spark, path, fmt):
+        if if_exists == "error":
+            raise FileExistsError(f"{namespace}.{name} or data at {path} already exists")
     if table_exists(spark, namespace, name):
         return "skipped"
     if path_has_data(spark, path, fmt):

@@ -1,12 +1,11 @@
 """A stored cube kept current by cell: merge-on-read upserts without a table format.
 
 The store is a folder holding a ``base`` snapshot and ``deltas`` partitioned
-by ``batch_id``.  Merging a batch writes only that batch (reduced to its
-latest row per cell) into its own partition with dynamic partition
-overwrite, so the cost of a merge grows with the batch, not the table, and
-re-running a batch replaces its partition instead of duplicating it.
-Reading takes the latest row per cell over base and deltas (ties: larger
-value, NULL lowest), which also makes a repeated batch harmless.
+by ``batch_id``.  Merging a batch appends only that batch (reduced to its
+latest row per cell), so the cost of a merge grows with the batch, not the
+table, and nothing already stored is ever rewritten or removed.  Reading
+takes the latest row per cell over base and deltas (ties: larger value,
+NULL lowest), so a batch merged twice adds identical rows that collapse.
 
 :func:`compact` folds the deltas into a new base version when reads get
 slow; older versions are left in place for concurrent readers.
@@ -42,14 +41,18 @@ def initialize(df: DataFrame, path: str, keys: Sequence[str]) -> bool:
 
 
 def merge(batch: DataFrame, path: str, keys: Sequence[str], batch_id: int | str) -> None:
-    """Merge one batch of rows into the store under ``batch_id`` (idempotent)."""
+    """Append one batch of rows to the store under ``batch_id`` (idempotent on read)."""
     reduced = latest_rows(batch, keys).withColumn("batch_id", F.lit(str(batch_id)))
-    (reduced.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(f"{path}/deltas"))
+    reduced.write.mode("append").partitionBy("batch_id").parquet(f"{path}/deltas")
 
 
-def read(spark: SparkSession, path: str, keys: Sequence[str], schema=None) -> DataFrame:
-    """Current state: one row per cell, its latest-published row."""
+def read(spark: SparkSession, path: str, keys: Sequence[str],
+         excluding_batch: int | str | None = None) -> DataFrame:
+    """Current state: one row per cell, its latest-published row.
+
+    ``excluding_batch`` leaves one batch's deltas out, giving the state as it
+    was before that batch when the batch is being replayed.
+    """
     bases = _bases(spark, path)
     has_deltas = path_has_data(spark, f"{path}/deltas")
     if not bases and not has_deltas:
@@ -57,6 +60,8 @@ def read(spark: SparkSession, path: str, keys: Sequence[str], schema=None) -> Da
     parts = spark.read.parquet(bases[-1]) if bases else None
     if has_deltas:
         deltas = spark.read.parquet(f"{path}/deltas")
+        if excluding_batch is not None:
+            deltas = deltas.where(F.col("batch_id").cast("string") != str(excluding_batch))
         if len(bases) > 1:
             covered = spark.read.parquet(f"{bases[-1]}_batches")
             deltas = deltas.join(covered, "batch_id", "left_anti")

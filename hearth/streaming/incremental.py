@@ -1,18 +1,22 @@
 """Incremental maintenance of additive reports over a stream of revised cells.
 
-State lives in two places under one folder:
-
-* ``cells/`` -- one current row per cell, partitioned by a period column and
-  a hash bucket of the area id.  A micro-batch reads and rewrites only the
-  partitions its rows fall in, so its cost follows the batch, not the table.
-* ``sums/batch_id=N/`` -- per report group and statistic: the sum of current
-  values (``total``, NULLs skipped), how many of them are non-NULL
-  (``value_count``), and how many cells exist (``cell_count``).  Version N is version N-1 plus the changes made by batch N.
-
-Batch N first writes its sums version (skipped when it already exists), then
-its cell partitions.  A replay after a failure therefore either recomputes
-the sums from the unchanged cells or finds them written and only re-merges
-the cells, which is idempotent: the sums never count a change twice.
+State lives in two places under one folder, and is only ever appended to:
+
+* ``cells/`` -- versions of each cell that changed its current value,
+  partitioned by a period column and a hash bucket of the area id.  A
+  micro-batch reads only the partitions its rows fall in (the current value
+  of a cell is its latest version), so its cost follows the batch and the
+  churn of those partitions, not the whole table.
+* ``sums/`` -- per batch id, per report group and statistic: the sum of
+  current values (``total``, NULLs skipped), how many of them are non-NULL
+  (``value_count``) and how many cells exist (``cell_count``).  Version N is
+  version N-1 plus the changes made by batch N.
+
+Batch N first writes its sums (skipped when an attempt of batch N already
+wrote them), then appends its changed cells.  A replay after a failure
+therefore either recomputes the sums from cells that do not yet hold the
+batch, or finds them written and appends the cells again -- identical
+versions that collapse on read.  The sums never count a change twice.
 """
 
 from __future__ import annotations
@@ -24,9 +28,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hearth.operators.cells import latest_rows
-from hearth.operators.cube import broadcast_if_small
 from hearth.session import ensure_checkpoint_dir
 from hearth.sources.catalog import path_has_data
+from hearth.streaming.streams import one_attempt, write_attempt
 
 BUCKETS = 256
 
@@ -45,11 +49,11 @@ def _newer(new_pub, new_val, old_pub, old_val) -> F.Column:
 def _latest_sums(spark: SparkSession, path: str, before: int):
     if not path_has_data(spark, f"{path}/sums"):
         return None, None
-    versions = (spark.read.parquet(f"{path}/sums").where(F.col("batch_id") < before)
-                .select("batch_id").distinct().agg(F.max("batch_id")).first()[0])
-    if versions is None:
+    sums = spark.read.parquet(f"{path}/sums")
+    version = sums.where(F.col("batch_id") < before).agg(F.max("batch_id")).first()[0]
+    if version is None:
         return None, None
-    return spark.read.parquet(f"{path}/sums").where(F.col("batch_id") == versions), versions
+    return one_attempt(sums.where(F.col("batch_id") == version)), version
 
 
 def maintain_sums(stream: DataFrame, path: str, cell_keys: Sequence[str],
@@ -81,8 +85,9 @@ def maintain_sums(stream: DataFrame, path: str, cell_keys: Sequence[str],
             for p_value, b_value in touched:
                 wanted = wanted | ((F.col(period) == F.lit(p_value))
                                    & (F.col("_bucket") == F.lit(b_value)))
-            current = (spark.read.schema(arriving.schema).parquet(cells_path).where(wanted)
-                       .select(*columns))
+            versions = (spark.read.schema(arriving.schema).parquet(cells_path).where(wanted)
+                        .select(*columns))
+            current = latest_rows(versions, cell_keys)
         else:
             current = spark.createDataFrame([], arriving.schema)
         old = current.select(*cell_keys, F.col("value").alias("_old_value"),
@@ -117,15 +122,10 @@ def maintain_sums(stream: DataFrame, path: str, cell_keys: Sequence[str],
                     .alias("value_count"),
                     (F.coalesce("cell_count", F.lit(0)) + F.coalesce("_d_cells", F.lit(0)))
                     .alias("cell_count"))
-            (totals.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write
-             .mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_id").parquet(sums_path))
+            write_attempt(totals, sums_path, batch_id)
 
-        replaced = changed.select(*cell_keys).withColumn("_replaced", F.lit(True))
-        kept = current.join(broadcast_if_small(replaced), cell_keys, "left_anti")
-        merged = kept.unionByName(changed.select(*columns)).checkpoint()
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(period, "_bucket").parquet(cells_path))
+        (changed.select(*columns).write.mode("append").partitionBy(period, "_bucket")
+         .parquet(cells_path))
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     if available_now:
@@ -143,7 +143,7 @@ def current_sums(spark: SparkSession, path: str) -> DataFrame:
     """
     sums = spark.read.parquet(f"{path}/sums")
     newest = sums.agg(F.max("batch_id").alias("batch_id"))
-    current = sums.join(F.broadcast(newest), "batch_id").drop("batch_id")
+    current = one_attempt(sums.join(F.broadcast(newest), "batch_id")).drop("batch_id")
     return current.where(F.col("cell_count") > 0).withColumn(
         "total", F.when(F.col("value_count") > 0, F.col("total")))
 

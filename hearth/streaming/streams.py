@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -31,6 +32,24 @@ def landed_files(spark: SparkSession, folder: str, schema: T.StructType,
     return reader.load(folder)
 
 
+def write_attempt(df: DataFrame, path: str, batch_id: int) -> None:
+    """Append ``df`` as one attempt of micro-batch ``batch_id`` under ``path``.
+
+    Each attempt gets its own partition, so a replayed batch never rewrites
+    or removes what an earlier attempt stored; :func:`one_attempt` reads
+    exactly one attempt per batch.
+    """
+    (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+     .withColumn("attempt", F.lit(uuid.uuid4().hex))
+     .write.mode("append").partitionBy("batch_id", "attempt").parquet(path))
+
+
+def one_attempt(df: DataFrame) -> DataFrame:
+    """Rows of a single attempt per batch (the attempts of a batch hold the same rows)."""
+    chosen = df.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    return df.join(broadcast_if_small(chosen), ["batch_id", "attempt"]).drop("attempt")
+
+
 def _trigger(writer, available_now: bool, interval: str | None):
     if available_now:
         return writer.trigger(availableNow=True)
@@ -76,10 +95,7 @@ def maintain_report(stream: DataFrame, store_path: str, keys: Sequence[str],
     that batch id; :func:`latest_snapshot` reads the newest one.
     """
     def rebuild(spark: SparkSession, batch_id: int) -> None:
-        current = cellstore.read(spark, store_path, keys)
-        (report(current).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(result_path))
+        write_attempt(report(cellstore.read(spark, store_path, keys)), result_path, batch_id)
 
     return upsert_cells(stream, store_path, keys, checkpoint, rebuild, available_now,
                         interval)
@@ -89,7 +105,8 @@ def latest_snapshot(spark: SparkSession, result_path: str) -> DataFrame:
     """The newest snapshot written by :func:`maintain_report`."""
     snapshots = spark.read.parquet(result_path)
     newest = snapshots.agg(F.max("batch_id").alias("batch_id"))
-    return snapshots.join(F.broadcast(newest), "batch_id").drop("batch_id")
+    latest = snapshots.join(F.broadcast(newest), "batch_id")
+    return one_attempt(latest).drop("batch_id")
 
 
 def audit_late_revisions(stream: DataFrame, store_path: str, audit_path: str,
@@ -104,7 +121,7 @@ def audit_late_revisions(stream: DataFrame, store_path: str, audit_path: str,
     ``window_days`` later.  Late revisions are held back from the maintained
     cells when ``hold_late`` (action 'held_back'), else merged and marked
     'applied_late'; revisions inside the window are 'applied'.  The log is
-    written per batch id, so a replayed batch replaces its own entries.
+    written as one attempt per batch (see :func:`one_attempt`).
     """
     keys = list(keys)
 
@@ -116,14 +133,15 @@ def audit_late_revisions(stream: DataFrame, store_path: str, audit_path: str,
         release = batch_release
         if path_has_data(spark, releases_path):
             release = (spark.read.parquet(releases_path).where(F.col("batch_id") != batch_id)
-                       .drop("batch_id").unionByName(batch_release)
+                       .select("census_year", "release_at").unionByName(batch_release)
                        .groupBy("census_year").agg(F.min("release_at").alias("release_at")))
         # Exact repeats are collapsed first (a map-side combine), so a hot
         # group of copies never lands in one window partition.
         arriving = batch.dropDuplicates().withColumn("_stored", F.lit(False))
         history = arriving
         if cellstore.exists(spark, store_path):
-            stored = cellstore.read(spark, store_path, keys).select(*batch.columns)
+            stored = cellstore.read(spark, store_path, keys,
+                                    excluding_batch=batch_id).select(*batch.columns)
             history = stored.withColumn("_stored", F.lit(True)).unionByName(arriving)
         order = Window.partitionBy(*keys).orderBy(F.col("published_at"),
                                                   F.col("value").asc_nulls_first())
@@ -141,17 +159,12 @@ def audit_late_revisions(stream: DataFrame, store_path: str, audit_path: str,
                   .when(late, F.lit("applied_late")).otherwise(F.lit("applied")))
         logged = rows.withColumns({"window_closes_at": closes, "action": action}).persist()
         try:
-            (logged.where(F.col("action") != "first").select(
+            write_attempt(logged.where(F.col("action") != "first").select(
                 *keys, "published_at", "value", "previous_published_at", "previous_value",
-                "release_at", "window_closes_at", "action",
-                F.lit(batch_id).cast("bigint").alias("batch_id"))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_id").parquet(audit_path))
+                "release_at", "window_closes_at", "action"), audit_path, batch_id)
             accepted = logged.where(F.col("action") != "held_back").select(*batch.columns)
             cellstore.merge(accepted, store_path, keys, batch_id)
-            (release.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write
-             .mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_id").parquet(releases_path))
+            write_attempt(release, releases_path, batch_id)
         finally:
             logged.unpersist()
 

@@ -157,6 +157,8 @@ def test_create_if_absent_never_replaces(spark, scratch):
     assert write_table(three, "edge_ns", "t", path) == "created"
     assert write_table(seven, "edge_ns", "t", path) == "skipped"
     assert spark.table("edge_ns.t").count() == 3
+    with pytest.raises(FileExistsError):
+        write_table(seven, "edge_ns", "t", path, if_exists="error")
     spark.sql("DROP TABLE edge_ns.t")
     assert os.path.isdir(path)
     assert write_table(seven, "edge_ns", "t", path) == "skipped"
