@@ -71,26 +71,32 @@ def headship_rates(spark: SparkSession, data_dir: str, store: bool = True) -> Da
 
 
 def headship_rates_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headship rate per small area, census year and age band of the reference person."""
     return hh.headship_rates_by_area(_src(spark, data_dir, "hh_reference_person"))
 
 
 def headship_rates_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headship rate per county, census year and age band, with the summed households and persons."""
     return hh.headship_rates_by_county(_src(spark, data_dir, "hh_reference_person"))
 
 
 def headship_rates_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
+    """National headship rate per census year, age band and sex of the reference person."""
     return hh.headship_rates_by_sex(_src(spark, data_dir, "hh_reference_person"))
 
 
 def headship_rates_by_marital_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """National headship rate per census year, age band and marital state of the reference person."""
     return hh.headship_rates_by_marital_status(_src(spark, data_dir, "hh_reference_person"))
 
 
 def headship_revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headship rates as first released and as now published: what revisions changed."""
     return hh.headship_revision_impact(_src(spark, data_dir, "hh_reference_person"))
 
 
 def headship_change_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change of each small area's headship rate since its previous census, by age band."""
     return hh.headship_change_by_area(headship_rates_by_area(spark, data_dir))
 
 
@@ -104,22 +110,27 @@ def household_size(spark: SparkSession, data_dir: str, store: bool = True) -> Da
 
 
 def household_size_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Persons per private household for every small area and census year."""
     return hh.household_size_by_area(_src(spark, data_dir, "hh_composition"))
 
 
 def household_size_by_composition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Persons per household per county, census year and household composition."""
     return hh.household_size_by_composition(_src(spark, data_dir, "hh_composition"))
 
 
 def household_size_change_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change in household size between consecutive censuses for each area label."""
     return hh.household_size_change(household_size(spark, data_dir, store=False))
 
 
 def composition_mix_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Households per composition and county, with each composition's share of the total."""
     return hh.composition_mix_by_county(_src(spark, data_dir, "hh_composition"))
 
 
 def household_growth_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change in private households per small area from census 2016 to census 2022."""
     return hh.household_growth_by_area(_src(spark, data_dir, "hh_composition"))
 
 
@@ -132,6 +143,7 @@ def population_components(spark: SparkSession, data_dir: str, store: bool = True
 
 
 def population_balance_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's population against the previous one plus natural increase and net migration."""
     return nat.population_balance_check(population_components(spark, data_dir, store=False))
 
 
@@ -142,10 +154,12 @@ def migration_by_age(spark: SparkSession, data_dir: str, store: bool = True) ->
 
 
 def migration_by_age_sex(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Immigrants per year and sex, one column per age band, in persons."""
     return nat.migration_by_age(_src(spark, data_dir, "migration_flows"), sex=None)
 
 
 def net_migration_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Immigrants, emigrants and their difference per year and age band, in persons."""
     return nat.net_migration_by_age(_src(spark, data_dir, "migration_flows"))
 
 
@@ -162,14 +176,17 @@ def projection_by_age(spark: SparkSession, data_dir: str, store: bool = True) ->
 
 
 def projection_by_age_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Projected population per scenario and age band, one column per year, in persons."""
     return nat.projection_by_age(_src(spark, data_dir, "population_projection"), scenario=None)
 
 
 def projection_growth_by_scenario(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-on-year change of the projected total population under each scenario."""
     return nat.projection_growth_by_scenario(_src(spark, data_dir, "population_projection"))
 
 
 def projection_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether projected age bands add up to the all-ages total per scenario, year and sex."""
     return nat.projection_totals_check(_src(spark, data_dir, "population_projection"))
 
 
@@ -183,10 +200,12 @@ def dwelling_mix(spark: SparkSession, data_dir: str, store: bool = True) -> Data
 
 
 def dwelling_mix_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Households per accommodation type per small area, with each type's share of the area."""
     return dw.dwelling_mix_by_area(_src(spark, data_dir, "hh_accommodation"))
 
 
 def dwelling_mix_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Households per accommodation type per county, with each type's share of the county."""
     return dw.dwelling_mix_by_county(_src(spark, data_dir, "hh_accommodation"))
 
 
@@ -204,6 +223,7 @@ def demand_prediction(spark: SparkSession, data_dir: str, store: bool = True) ->
 
 
 def demand_prediction_all_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Housing demand for ages 25-34 under every projection scenario in one job."""
     return _demand(spark, data_dir, scenario=None)
 
 
@@ -216,12 +236,14 @@ def demand_prediction_by_county(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def demand_all_age_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Housing demand for every projected age band that has a 2022 headship rate."""
     return _demand(spark, data_dir, age_groups=None)
 
 
 # ------------------------------------------------------------ housing stock
 
 def parse_stock_workbook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed housing-stock history per workbook from landed spreadsheet rows."""
     return st.parse_stock_workbook(_src(spark, data_dir, "stock_workbook"))
 
 
@@ -235,18 +257,22 @@ def housing_stock_series(spark: SparkSession, data_dir: str, store: bool = True)
 
 
 def stock_change_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Housing stock per small area in 2016 and 2022 with the change."""
     return st.stock_change_by_area(_src(spark, data_dir, "housing_stock_areas"))
 
 
 def vacancy_rate_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each small area's stock that is other vacant dwellings, per census year."""
     return st.vacancy_rate_by_area(_src(spark, data_dir, "housing_stock_areas"))
 
 
 def vacancy_rate_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each county's housing stock that is other vacant dwellings, per census year."""
     return st.vacancy_rate_by_county(_src(spark, data_dir, "housing_stock_areas"))
 
 
 def dwellings_per_thousand_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dwellings per 1,000 persons in private households, per county and census year."""
     return st.dwellings_per_thousand_by_county(_src(spark, data_dir, "housing_stock_areas"),
                                                _src(spark, data_dir, "hh_composition"))
 
@@ -254,14 +280,17 @@ def dwellings_per_thousand_by_county(spark: SparkSession, data_dir: str) -> Data
 # ----------------------------------------------------------------- forecast
 
 def forecast_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded, partitioning-independent training/test assignment of the household-size panel."""
     return fcp.forecast_split(household_size(spark, data_dir, store=False))
 
 
 def household_size_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shared slope over years and per-area intercepts fitted on the training split."""
     return fcp.household_size_trend(household_size(spark, data_dir, store=False))
 
 
 def forecast_holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RMSE and MAE of the household-size trend on the held-out rows."""
     return fcp.forecast_holdout_accuracy(household_size(spark, data_dir, store=False))
 
 
@@ -271,21 +300,25 @@ def household_size_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def household_size_forecast_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Household size per small area for 2023-2026 from the shared-slope trend."""
     panel = household_size_by_area(spark, data_dir).select(
         "area_id", "census_year", "average_persons_per_household")
     return fcp.household_size_forecast(panel, entity="area_id", sort=False)
 
 
 def county_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category index and one-hot indicator per area label, as used as model features."""
     return fcp.county_index(household_size(spark, data_dir, store=False))
 
 
 def legacy_label_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Older-release area labels matched to current county labels ignoring case, accents, spacing."""
     return fcp.legacy_label_map(_src(spark, data_dir, "legacy_households"),
                                 _src(spark, data_dir, "hh_composition"))
 
 
 def household_size_harmonised(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Household size per county and census year with older labels mapped to counties."""
     return hh.household_size(_src(spark, data_dir, "hh_composition"),
                              _src(spark, data_dir, "legacy_households"),
                              label_map=legacy_label_map(spark, data_dir))
@@ -294,14 +327,17 @@ def household_size_harmonised(spark: SparkSession, data_dir: str) -> DataFrame:
 # -------------------------------------------------------------- revisions
 
 def cube_latest_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current state of the reference-person cube: each cell's latest-published row."""
     return rv.cube_latest_cells(_src(spark, data_dir, "hh_reference_person"))
 
 
 def cube_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accommodation cube as it stood on 30 June 2024 (UTC)."""
     return rv.cube_as_of(_src(spark, data_dir, "hh_accommodation"))
 
 
 def revision_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Composition-cube cells published more than once, with first and latest values."""
     return rv.composition_revision_log(_src(spark, data_dir, "hh_composition"))
 
 
@@ -332,46 +368,56 @@ def validate_cube_rows(spark: SparkSession, data_dir: str, folder: str | None =
 
 
 def cube_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, exact repeats, missing values, revised cells and year span per source cube."""
     return ql.quality_summary(_tables(spark, data_dir, SMALL_AREA_CUBES + NATIONAL_CUBES))
 
 
 def dimension_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct member of every text column of the cubes, with its row count."""
     return ql.dimension_members(_tables(spark, data_dir, SMALL_AREA_CUBES + NATIONAL_CUBES))
 
 
 def label_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The column name each member label would become in a wide report, and collisions."""
     return ql.label_column_names(dimension_members(spark, data_dir))
 
 
 def household_totals_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Small-area census years where the three household cubes disagree on households."""
     return ql.household_totals_consistency(_src(spark, data_dir, "hh_composition"),
                                            _src(spark, data_dir, "hh_reference_person"),
                                            _src(spark, data_dir, "hh_accommodation"))
 
 
 def age_subtotal_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reference-person cells whose all-ages total differs from the sum of the age bands."""
     return ql.age_subtotal_check(_src(spark, data_dir, "hh_reference_person"))
 
 
 def rollup_reference_person_to_county(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reference-person cube summed from small areas to counties, every member kept."""
     return ql.rollup_to_county(_src(spark, data_dir, "hh_reference_person"))
 
 
 def area_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The small-area dimension: code, name, county, years present, cubes and label conflicts."""
     return ql.area_register(_tables(spark, data_dir, SMALL_AREA_CUBES))
 
 
 def late_area_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Small-area census years first delivered more than a day after their cube's release."""
     return ql.late_area_deliveries(_tables(spark, data_dir, SMALL_AREA_CUBES))
 
 
 # ----------------------------------------------------------------- approx
 
 def approx_areas_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of distinct small areas per county (within a few percent)."""
     return ax.approx_areas_by_county(_src(spark, data_dir, "hh_reference_person"))
 
 
 def approx_household_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 10th, 50th and 90th percentiles of small-area household size."""
     return ax.approx_quantiles(household_size_by_area(spark, data_dir),
                                ["county_and_city", "census_year"],
                                "average_persons_per_household",
@@ -379,6 +425,7 @@ def approx_household_size_quantiles(spark: SparkSession, data_dir: str) -> DataF
 
 
 def approx_headship_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of small-area headship rates."""
     return ax.approx_quantiles(headship_rates_by_area(spark, data_dir),
                                ["census_year", "age_group_of_reference_person"],
                                "headship_rate", {"p50": 0.5, "p90": 0.9})
