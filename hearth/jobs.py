@@ -76,7 +76,7 @@ def headship_rates_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def headship_rates_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Headship rate per county, census year and age band, with the summed households and persons."""
+    """Headship rate per county, census year and age band, with summed households and persons."""
     return hh.headship_rates_by_county(_src(spark, data_dir, "hh_reference_person"))
 
 
@@ -86,7 +86,7 @@ def headship_rates_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def headship_rates_by_marital_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """National headship rate per census year, age band and marital state of the reference person."""
+    """National headship rate per census year, age band and reference person's marital state."""
     return hh.headship_rates_by_marital_status(_src(spark, data_dir, "hh_reference_person"))
 
 
@@ -170,7 +170,7 @@ def projection_by_scenario(spark: SparkSession, data_dir: str, store: bool = Tru
 
 
 def projection_by_age(spark: SparkSession, data_dir: str, store: bool = True) -> DataFrame:
-    """Projected population by age band and year, one scenario; report.population_projection_by_age."""
+    """Projected population by age band and year for one scenario; stored as a report table."""
     df = nat.projection_by_age(_src(spark, data_dir, "population_projection"))
     return _store("projection_by_age", df, store)
 
@@ -312,7 +312,7 @@ def county_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def legacy_label_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Older-release area labels matched to current county labels ignoring case, accents, spacing."""
+    """Older-release area labels matched to current counties ignoring case, accents, spacing."""
     return fcp.legacy_label_map(_src(spark, data_dir, "legacy_households"),
                                 _src(spark, data_dir, "hh_composition"))
 
