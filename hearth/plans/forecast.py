@@ -157,7 +157,9 @@ WITH c AS (SELECT {AREA}, count(*) AS rows FROM ({_panel_sql()}) GROUP BY ALL),
 i AS (SELECT *, row_number() OVER (ORDER BY rows DESC, {AREA}) - 1 AS category_index,
              count(*) OVER () AS n FROM c)
 SELECT {AREA}, rows, category_index,
-       list_transform(range(n - 1), lambda j: CASE WHEN j = category_index THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END)
+       list_transform(range(n - 1),
+                      lambda j: CASE WHEN j = category_index THEN 1.0::DOUBLE
+                                     ELSE 0.0::DOUBLE END)
          AS one_hot
 FROM i
 """

@@ -81,7 +81,8 @@ WITH t AS (SELECT statistic_label, census_year, area_id, composition_of_private_
                   published_at, max(value) AS v FROM hh_composition GROUP BY ALL),
 c AS (SELECT statistic_label, census_year, area_id, composition_of_private_household,
              min(published_at) AS first_published_at, arg_min_null(v, published_at) AS first_value,
-             max(published_at) AS latest_published_at, arg_max_null(v, published_at) AS latest_value,
+             max(published_at) AS latest_published_at,
+             arg_max_null(v, published_at) AS latest_value,
              count(*) AS versions FROM t GROUP BY ALL)
 SELECT *, latest_value - first_value AS change FROM c WHERE versions >= 2
 """

@@ -1,9 +1,10 @@
 """Create-if-absent catalog tables at explicit locations.
 
 A table is written only when neither the catalog entry nor data at its path
-exists, and nothing stored is ever overwritten.  Data already at the path (for instance left by an earlier session
-whose catalog was in memory) is registered, never overwritten -- a plain
-``mode('ignore').saveAsTable`` would replace it.
+exists, and nothing stored is ever overwritten.  Data already at the path
+(for instance left by an earlier session whose catalog was in memory) is
+registered, never rewritten -- a plain ``mode('ignore').saveAsTable`` would
+replace it.
 """
 
 from __future__ import annotations
