@@ -46,6 +46,29 @@ def _newer(new_pub, new_val, old_pub, old_val) -> F.Column:
     return old_pub.isNull() | (new_pub > old_pub) | same_time_larger
 
 
+def cells_folder(spark: SparkSession, path: str) -> str:
+    """The newest generation of the cell table (``cells``, then ``cells_g1``, ...)."""
+    folder, generation = f"{path}/cells", 1
+    while path_has_data(spark, f"{path}/cells_g{generation}"):
+        folder, generation = f"{path}/cells_g{generation}", generation + 1
+    return folder
+
+
+def compact_cells(spark: SparkSession, path: str, cell_keys: Sequence[str],
+                  period: str = "census_year") -> str:
+    """Write a new generation holding only each cell's current version.
+
+    Run it while the stream is stopped; later micro-batches read and append
+    to the new generation.  Older generations are left in place.
+    """
+    source = cells_folder(spark, path)
+    generation = 1 if source.endswith("/cells") else int(source.rsplit("_g", 1)[1]) + 1
+    target = f"{path}/cells_g{generation}"
+    current = latest_rows(spark.read.parquet(source), list(cell_keys))
+    current.write.mode("errorifexists").partitionBy(period, "_bucket").parquet(target)
+    return target
+
+
 def _latest_sums(spark: SparkSession, path: str, before: int):
     if not path_has_data(spark, f"{path}/sums"):
         return None, None
@@ -78,7 +101,7 @@ def maintain_sums(stream: DataFrame, path: str, cell_keys: Sequence[str],
                    arriving.select(period, "_bucket").distinct().collect()]
         if not touched:
             return
-        cells_path = f"{path}/cells"
+        cells_path = cells_folder(spark, path)
         columns = arriving.columns
         if path_has_data(spark, cells_path):
             wanted = F.lit(False)

@@ -139,3 +139,9 @@ def test_incremental_sums_over_many_batches_and_a_replay(spark, data_root):
     assert spark.read.parquet(f"{work}/state/sums").select("batch_id").distinct().count() == 4
     ok, why = same_rows([tuple(r) for r in run(f"{work}/cp2")], want)
     assert ok, why
+    # Compacting the cell table keeps one version per cell and changes nothing.
+    target = inc.compact_cells(spark, f"{work}/state", keys)
+    assert target.endswith("cells_g1")
+    assert spark.read.parquet(target).count() == source.select(*keys).distinct().count()
+    ok, why = same_rows([tuple(r) for r in run(f"{work}/cp3")], want)
+    assert ok, why
