@@ -63,3 +63,47 @@ def test_report_by_county_equals_report_on_each_county_alone(spark, data_root):
         ok, why = same_rows([tuple(r) for r in grouped.collect()],
                             [tuple(r) for r in alone.collect()])
         assert ok, why
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 2), st.sampled_from(["a", "b"]),
+                          st.one_of(st.none(), st.integers(0, 2).map(float))),
+                min_size=1, max_size=12))
+def test_pivot_raises_exactly_when_a_cell_holds_two_values(spark, rows):
+    from pyspark.errors import PySparkException
+
+    from hearth.operators.cube import pivot_wide
+
+    df = spark.createDataFrame(rows, "k int, m string, value double")
+    cells: dict = {}
+    for k, m, v in rows:
+        cells.setdefault((k, m), set()).add(v)
+    conflict = any(len(values) > 1 for values in cells.values())
+    if conflict:
+        try:
+            pivot_wide(df, ["k"], "m", members=["a", "b"]).collect()
+        except PySparkException:
+            return
+        raise AssertionError("conflicting cell did not raise")
+    got = {r["k"]: (r["a"], r["b"]) for r in
+           pivot_wide(df, ["k"], "m", members=["a", "b"]).collect()}
+    for (k, m), values in cells.items():
+        assert got[k][0 if m == "a" else 1] == next(iter(values))
+
+
+def test_a_cell_with_thousands_of_copies_counts_once(spark):
+    from hearth.plans import households as hh
+    from hearth.plans.quality import validate_rows
+    from tests.test_golden import RELEASED, RP_SCHEMA, rp
+
+    # Made-up rows: one cell repeated 5,000 times, as a hot group of copies.
+    hot = [rp("Total private households", 2022, 1, "All ages", 40.0, county="Corrabeg")] * 5000
+    rows = hot + [rp("All persons in private households", 2022, 1, "All ages", 100.0,
+                     at=RELEASED, county="Corrabeg")]
+    cube = spark.createDataFrame(rows, RP_SCHEMA).repartition(8)
+    rate = hh.headship_rates(cube).collect()
+    assert [(r["age_group_of_reference_person"], r["headship_rate"]) for r in rate] == [
+        ("All ages", 0.4)]
+    statuses = {r["status"]: r["count"] for r in
+                validate_rows(cube, chunk=1000).groupBy("status").count().collect()}
+    assert statuses == {"valid": 2, "duplicate": 4999}
