@@ -20,8 +20,11 @@ def test_normalising_twice_changes_nothing(label):
     assert normalize_name(once) == once
 
 
-@settings(max_examples=1, deadline=None)
-@given(st.lists(st.text(alphabet=st.characters(blacklist_categories=("Cs",)), max_size=25),
+# Latin ranges only: the JVM and Python ship different Unicode versions, and
+# characters assigned in between would be letters to one and not the other.
+@settings(max_examples=3, deadline=None)
+@given(st.lists(st.text(alphabet=st.characters(max_codepoint=0x24F,
+                                               blacklist_categories=("Cs",)), max_size=25),
                 min_size=50, max_size=50))
 def test_spark_and_python_normalise_alike(spark, labels):
     df = spark.createDataFrame([(s,) for s in labels], "label string")
