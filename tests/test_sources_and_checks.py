@@ -121,6 +121,9 @@ def test_refresh_stores_every_report_and_resumes(spark, data_root):
     }
     first = {r[0]: r[1] for r in jobs.refresh_reports(spark, data_dir).collect()}
     assert first == {name: df.count() for name, df in expected.items()}
+    from hearth.plans.refresh import REFRESH_REPORTS_SQL
+    from tests.conftest import duck
+    assert first == dict(duck(data_dir).execute(REFRESH_REPORTS_SQL).fetchall())
     location = spark.sql("DESCRIBE TABLE EXTENDED report.headship").where(
         "col_name = 'Location'").first()[1]
     before = sorted(os.path.getmtime(os.path.join(dp, f))
