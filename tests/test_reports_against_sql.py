@@ -12,6 +12,7 @@ import pytest
 from hearth import jobs
 from hearth.plans import demand, dwellings, forecast, households, national, quality
 from hearth.plans import revisions, stock
+from hearth.sources import manifest
 from tests.conftest import duck, same_rows
 
 CASES = {
@@ -72,6 +73,7 @@ CASES = {
     "rollup_reference_person_to_county": quality.ROLLUP_REFERENCE_PERSON_TO_COUNTY_SQL,
     "area_register": quality.AREA_REGISTER_SQL,
     "late_area_deliveries": quality.LATE_AREA_DELIVERIES_SQL,
+    "source_schema_check": manifest.SOURCE_SCHEMA_CHECK_SQL,
     "stream_ingest_cubes": "SELECT * FROM hh_reference_person",
     "stream_latest_cells": revisions.UPSERT_CUBE_REVISIONS_SQL,
     "stream_headship_rates": households.HEADSHIP_RATES_SQL,
