@@ -264,3 +264,10 @@ def test_pivot_takes_an_ordered_value_when_asked(spark):
         pivot_wide(df, ["year"], "age_group").collect()
     got = pivot_wide(df, ["year"], "age_group", order_by="sex").collect()
     assert [tuple(r) for r in got] == [(2020, 1.0)]
+
+
+def test_command_line_writes_a_result(spark, data_root):
+    from hearth.__main__ import main
+    out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "balance")
+    assert main(["population_balance_check", f"{data_root}/sf0.001", "--output", out]) == 0
+    assert spark.read.parquet(out).count() > 0

@@ -145,3 +145,20 @@ def test_incremental_sums_over_many_batches_and_a_replay(spark, data_root):
     assert spark.read.parquet(target).count() == source.select(*keys).distinct().count()
     ok, why = same_rows([tuple(r) for r in run(f"{work}/cp3")], want)
     assert ok, why
+
+
+def test_cell_store_state_before_a_batch(spark, data_root):
+    source = read_source(spark, f"{data_root}/sf0.001", "hh_composition")
+    keys = list(COMPOSITION_CELL)
+    early = source.where(F.col("published_at") < F.lit("2024-01-01").cast("timestamp"))
+    work = tempfile.mkdtemp(prefix="cells-before-")
+    cellstore.merge(early, f"{work}/cells", keys, 1)
+    cellstore.merge(source, f"{work}/cells", keys, 2)
+    before = cellstore.read(spark, f"{work}/cells", keys, excluding_batch=2).collect()
+    want = cellstore.read(spark, f"{work}/cells", keys, excluding_batch=99)
+    assert want.count() == source.select(*keys).distinct().count()
+    from hearth.operators.cells import latest_rows
+
+    expected = latest_rows(early, keys).collect()
+    ok, why = same_rows([tuple(r) for r in before], [tuple(r) for r in expected])
+    assert ok, why
