@@ -170,3 +170,25 @@ def audit_late_revisions(stream: DataFrame, store_path: str, audit_path: str,
 
     writer = stream.writeStream.foreachBatch(audit).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
+
+
+# The audit of a table processed in one micro-batch, with the default window
+# of 365 days and late revisions held back.
+LATE_REVISION_AUDIT_SQL = """
+WITH r AS (SELECT DISTINCT * FROM hh_reference_person),
+rel AS (SELECT census_year, min(published_at) AS release_at FROM r GROUP BY census_year),
+h AS (SELECT statistic_label, census_year, area_id, age_group_of_reference_person,
+             marital_status_of_reference_person, sex_of_reference_person, published_at, value,
+             lag(published_at) OVER w AS previous_published_at,
+             lag(value) OVER w AS previous_value
+      FROM r WINDOW w AS (PARTITION BY statistic_label, census_year, area_id,
+                                       age_group_of_reference_person,
+                                       marital_status_of_reference_person,
+                                       sex_of_reference_person
+                          ORDER BY published_at, value NULLS FIRST))
+SELECT h.*, rel.release_at, rel.release_at + INTERVAL 365 DAY AS window_closes_at,
+       CASE WHEN h.published_at > rel.release_at + INTERVAL 365 DAY THEN 'held_back'
+            ELSE 'applied' END AS action
+FROM h JOIN rel USING (census_year)
+WHERE h.previous_published_at IS NOT NULL AND h.published_at > h.previous_published_at
+"""

@@ -13,6 +13,7 @@ from hearth import jobs
 from hearth.plans import demand, dwellings, forecast, households, national, quality
 from hearth.plans import revisions, stock
 from hearth.sources import manifest
+from hearth.streaming import streams
 from tests.conftest import duck, same_rows
 
 CASES = {
@@ -78,6 +79,7 @@ CASES = {
     "stream_latest_cells": revisions.UPSERT_CUBE_REVISIONS_SQL,
     "stream_headship_rates": households.HEADSHIP_RATES_SQL,
     "stream_household_size_by_county": households.STREAM_HOUSEHOLD_SIZE_BY_COUNTY_SQL,
+    "stream_late_revision_audit": streams.LATE_REVISION_AUDIT_SQL,
 }
 
 STORED = {"headship_rates", "household_size", "population_components", "migration_by_age",
