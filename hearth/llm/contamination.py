@@ -17,6 +17,8 @@ for hits but aren't listed.  Repeated documents each get their own row.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,32 +39,41 @@ def words(text: str = "text") -> Column:
     return F.filter(F.split(lowered, SEPARATORS), lambda word: word != "")
 
 
-def _places(array: Column, run: int) -> Column:
-    """Where a run of ``run`` elements of a long enough ``array`` can start, from 0."""
-    return F.sequence(F.lit(0), F.size(array) - run)
+def _short(window: int) -> int:
+    """Words of the short sequences whose hashes are compared in a window."""
+    return max(1, window // 2)
+
+
+def _runs(array: Column, length: int, join: Callable[[Column, Column], Column]) -> Column:
+    """One value for every run of ``length`` elements.
+
+    Runs are joined from two shorter ones, so each element takes part in a
+    logarithmic number of steps.  An array shorter than a run gives an empty one.
+    """
+    if length == 1:
+        return array
+    half = 1 << ((length - 1).bit_length() - 1)
+    step = length - half
+    left = lambda x: F.greatest(F.size(x) - step, F.lit(0))
+    # The lambda binds the shorter runs, which are then computed once and not per use.
+    return F.get(F.transform(F.array(_runs(array, half, join)), lambda x: F.zip_with(
+        F.slice(x, F.lit(1), left(x)), F.slice(x, F.lit(1 + step), left(x)), join)), F.lit(0))
 
 
-def _hashed(texts: DataFrame, window: int) -> DataFrame:
-    """Add ``hashes``: one of every half a window's words.  Shorter texts are left out."""
-    length = (window + 1) // 2
-    single = F.col("word_hashes")
-    return (texts.where(F.size("words") >= window)
-            .withColumn("word_hashes", F.transform("words", lambda word: F.xxhash64(word)))
-            .withColumn("hashes", F.transform(_places(single, length), lambda i: F.xxhash64(
-                *[F.get(single, i + k) for k in range(length)]))))
+def _hashes(window: int) -> Column:
+    """A hash of every short sequence of the column ``words``."""
+    return _runs(F.transform("words", lambda word: F.xxhash64(word)), _short(window),
+                 lambda a, b: F.xxhash64(a, b))
 
 
 def fingerprints(texts: DataFrame, window: int, *keep: str) -> DataFrame:
     """Winnowed fingerprints of ``texts`` (``words``): the distinct values of ``hash``.
 
-    Fingerprints are hashes of half a window's words; of each window's hashes the
-    smallest is kept.  Texts shorter than a window have none.
+    Of the hashes of short word sequences in each window the smallest is kept.
+    Texts shorter than a window have none.
     """
-    per_window = window - (window + 1) // 2 + 1
-    hashes = F.col("hashes")
-    return _hashed(texts, window).select(*keep, F.explode(F.array_distinct(F.transform(
-        _places(hashes, per_window),
-        lambda i: F.array_min(F.slice(hashes, i + 1, per_window))))).alias("hash"))
+    smallest = _runs(_hashes(window), window - _short(window) + 1, lambda a, b: F.least(a, b))
+    return texts.select(*keep, F.explode(F.array_distinct(smallest)).alias("hash"))
 
 
 def _window(first: Column, length: Column | int) -> Column:
@@ -99,14 +110,14 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
         hits = fingerprints(texts, length, "key").join(marks, "hash")
         hits = stored(hits.groupBy("key").agg(F.collect_set("hash").alias("marks")), "marks")
         # Every window with the fingerprint's words in it may be shared.
-        slack = length - (length + 1) // 2
-        hashes = F.col("hashes")
-        marked = F.filter(_places(hashes, 1),
-                          lambda i: F.array_contains("marks", F.get(hashes, i)))
+        slack = length - _short(length)
+        marked = F.filter(F.transform("hashes", lambda x, i: F.when(
+            F.array_contains("marks", x), i)), lambda i: i.isNotNull())
         starts = F.filter(F.array_distinct(F.flatten(F.transform(marked, lambda i: F.sequence(
             F.greatest(i - slack, F.lit(0)), i)))), lambda i: i + length <= F.size("words"))
-        near = (_hashed(docs.select(row_key().alias("key"), "text").join(hits, "key")
-                        .select("key", words().alias("words"), "marks"), length)
+        near = (docs.select(row_key().alias("key"), "text").join(hits, "key")
+                .select("key", words().alias("words"), "marks")
+                .withColumn("hashes", _hashes(length))
                 .select("key", F.explode(F.transform(starts, lambda i: F.struct(
                     i.alias("place"), _window(i, length).alias("window")))).alias("near"))
                 .select("key", "near.*"))
