@@ -14,6 +14,9 @@ DataFrames, and the job that applies it to the landed tables of a folder:
   quality         additive model of text quality
   contamination   benchmark passages found in documents
 
+Tables given to the operators may have any other columns; names that begin with an
+underscore are reserved.
+
 Functions of this package that run in Python workers are sent to them with the
 job, so executors need none of it installed.
 """

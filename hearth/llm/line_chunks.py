@@ -1,8 +1,9 @@
 """Remove runs of lines that documents share.
 
-A document's lines are cut into chunks where the hash of two lines in a row says
-so.  The cuts depend on nothing else, so a passage is cut alike wherever it stands
-in a document.  A chunk of several lines that occurs more than once in the corpus
+A document's lines are cut into chunks at the low points of a rolling hash over
+two lines in a row.  A cut depends on the few lines around it alone, so a passage
+is cut alike wherever it stands in a document, and chunks between cuts have two
+lines at least.  A chunk of several lines that occurs more than once in the corpus
 stays where it comes first, by document id, text and place, and is removed
 elsewhere, once its text has been compared with the first one's.
 
@@ -18,19 +19,18 @@ from pyspark.sql import functions as F
 
 from hearth.llm.common import documents, row_key, stored
 
-#: One in so many pairs of lines ends a chunk.
-CUT = 2
 LEAST_LINES, LEAST_WORDS = 2, 8
 
 
 def line_chunks(text: str = "text") -> Column:
     """The chunks of a text, in order: joined by line ends they are the text."""
-    cut = lambda before, line: F.pmod(F.xxhash64(before, line), F.lit(CUT)) == 0
-
     def chunks(lines: Column) -> Column:
-        ends = F.filter(F.transform(lines, lambda line, i: F.when(
-            (i == F.size(lines) - 1) | ((i > 0) & cut(F.get(lines, i - 1), line)), i + 1)),
-            lambda end: end.isNotNull())
+        rolling = F.transform(lines, lambda line, i: F.xxhash64(F.get(lines, i - 1), line))
+        ends = F.flatten(F.transform(F.array(rolling), lambda hashes: F.filter(F.transform(
+            hashes, lambda x, i: F.when(
+                (i == F.size(hashes) - 1)
+                | ((x < F.get(hashes, i - 1)) & (x < F.get(hashes, i + 1))), i + 1)),
+            lambda end: end.isNotNull())))
         return F.transform(F.array(ends), lambda ends: F.transform(ends, lambda end, i: (
             F.array_join(F.slice(lines, F.coalesce(F.get(ends, i - 1), F.lit(0)) + 1,
                                  end - F.coalesce(F.get(ends, i - 1), F.lit(0))), "\n"))))

@@ -113,48 +113,60 @@ def source_targets(sources: DataFrame, weights: tuple[int, ...] = WEIGHTS,
         most.cast("double"), F.col("level") * F.col("weight")).alias("target"))
 
 
-def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS,
-                most_repeats: int = MOST_REPEATS) -> DataFrame:
-    """Add ``size``, ``source_size``, ``target`` and ``times`` to ``docs``.
+def _source_plans(docs: DataFrame, weights: tuple[int, ...], most_repeats: int) -> DataFrame:
+    """One row per source: ``source``, ``source_size``, ``target`` and ``last``.
 
-    ``times`` is how often the mix takes the document, from 0 to ``most_repeats``.
-    The columns ``doc_id``, ``text`` and ``source`` are read; columns of ``docs``
-    that have an added column's name are replaced.
+    ``last`` is the round and place of the source's last entry that is taken.
     """
-    added = ("size", "source_size", "target", "times")
-    docs = docs.drop(*added)
-    place = row_key()
-    queued = stored(docs.select("source", text_size().alias("size"), place.alias("place")),
+    queued = stored(docs.select("source", text_size().alias("size"), row_key().alias("place")),
                     "queued")
-    sources = source_targets(queued.groupBy("source").agg(F.sum("size").alias("source_size")),
-                             weights, most_repeats)
-    sources = stored(sources, "targets")
+    sources = stored(source_targets(queued.groupBy("source").agg(
+        F.sum("size").alias("source_size")), weights, most_repeats), "targets")
     budget = sources.agg(F.sum("source_size")).first()[0] or 0
-
-    known = sources.select(F.col("source").alias("_source"), "source_size", "target")
+    known = sources.withColumnRenamed("source", "_source")
+    same = F.col("source").eqNullSafe(F.col("_source"))
     positions = stored(_queue_positions(queued.where("size > 0")), "positions")
     finish = (F.col("round") * F.col("source_size") + F.col("running")) / F.col("target")
-    entries = (positions.join(known, F.col("source").eqNullSafe(F.col("_source")))
+    entries = (positions.join(known, same)
                .withColumn("round", F.explode(F.sequence(F.lit(0), F.lit(most_repeats - 1))))
                .select("source", "place", "size", "round", finish.alias("finish")))
-    taken = _taken_entries(entries, budget)
-    last = taken.groupBy("source").agg(F.max(F.struct("round", "place")).alias("last")).select(
-        F.col("source").alias("_taken_source"), "last")
-    cuts = stored(known.join(last, F.col("_source").eqNullSafe(F.col("_taken_source")), "left")
-                  .drop("_taken_source"), "cuts")
+    last = _taken_entries(entries, budget).groupBy("source").agg(
+        F.max(F.struct("round", "place")).alias("last"))
+    return known.join(last, same, "left").select(
+        F.col("_source").alias("source"), "source_size", "target", "last")
+
+
+def _with_plans(docs: DataFrame, weights: tuple[int, ...], most_repeats: int) -> DataFrame:
+    """Add ``_plan`` of each row's source, and ``_times``: how often the row is taken."""
+    plans = stored(_source_plans(docs, weights, most_repeats).select(
+        F.struct("*").alias("_plan")), "plans")
+    last = F.col("_plan.last")
+    times = F.when(text_size() == 0, 0).otherwise(F.coalesce(
+        last["round"] + (row_key() <= last["place"]).cast("int"), F.lit(0)))
+    return docs.join(plans, F.col("source").eqNullSafe(F.col("_plan.source")), "left").withColumn(
+        "_times", times.cast("int"))
 
-    times = F.when(text_size() == 0, 0).otherwise(
-        F.coalesce(F.col("last.round") + (place <= F.col("last.place")).cast("int"), F.lit(0)))
-    return (docs.join(cuts, docs["source"].eqNullSafe(F.col("_source")), "left")
-            .select(*[docs[c] for c in docs.columns], text_size().alias("size"), "source_size",
-                    "target", times.cast("int").alias("times")))
+
+def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS,
+                most_repeats: int = MOST_REPEATS) -> DataFrame:
+    """Add ``size``, ``source_size``, ``target`` and ``times`` to ``docs``.
+
+    ``times`` is how often the mix takes the document, from 0 to ``most_repeats``.
+    The columns ``doc_id``, ``text`` and ``source`` are read; columns of ``docs``
+    that have an added column's name are replaced.
+    """
+    docs = docs.drop("size", "source_size", "target", "times")
+    return _with_plans(docs, weights, most_repeats).select(
+        *docs.columns, text_size().alias("size"), "_plan.source_size", "_plan.target",
+        F.col("_times").alias("times"))
 
 
-def mixed_documents(docs: DataFrame, **options) -> DataFrame:
+def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS,
+                    most_repeats: int = MOST_REPEATS) -> DataFrame:
     """The mix itself: rows of ``docs``, each as often as it is taken."""
-    return (mix_sources(docs, **options).where("times > 0")
-            .withColumn("times", F.explode(F.sequence(F.lit(1), F.col("times"))))
-            .select(*[F.col(c) for c in docs.columns]))
+    return (_with_plans(docs, weights, most_repeats).where("_times > 0")
+            .withColumn("_times", F.explode(F.sequence(F.lit(1), F.col("_times"))))
+            .select(*docs.columns))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ FOLDS = 3
 #: Features that a model starts with: those most closely tied to its category.
 MOST_FEATURES = 4_000
 BEGINNINGS = (4, 5)
-PENALTY = 2e-4
+PENALTY = 5e-5
 THRESHOLD = 0.5
 REMEMBERED_WORDS = 400_000
 #: Categories in the order in which they are predicted.
@@ -216,16 +216,31 @@ def score_categories(docs: DataFrame, models: list, categories: tuple[str, ...])
     return docs.mapInArrow(score, StructType([*docs.schema.fields, *added]))
 
 
-def trained_scores(docs: DataFrame, spark: SparkSession, data_dir: str) -> DataFrame:
-    """``docs`` scored by a chain that is trained on the labelled documents of ``data_dir``."""
+def drop_toxic(docs: DataFrame, models: list, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs`` that the chain's last category doesn't apply to."""
+    if not models:
+        return docs
+    shared = docs.sparkSession.sparkContext.broadcast({"models": models})
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chain = Chain(shared.value)
+        for batch in batches:
+            keep = [chain.score(text.as_py())[-1] < threshold for text in batch.column("text")]
+            yield batch.filter(pa.array(keep, pa.bool_()))
+
+    return docs.mapInArrow(clean, docs.schema)
+
+
+def trained_chain(spark: SparkSession, data_dir: str) -> list:
+    """A chain for ``CATEGORIES``, trained on the labelled documents of ``data_dir``."""
     labels = read_source(spark, data_dir, "labels").select(
         "doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
-    models = train_chain(documents(spark, data_dir), labels, CATEGORIES)
-    return score_categories(docs, models, CATEGORIES)
+    return train_chain(documents(spark, data_dir), labels, CATEGORIES)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that each document is of low quality and toxic, and the verdict."""
-    scored = trained_scores(documents(spark, data_dir).select("doc_id", "text"), spark, data_dir)
+    scored = score_categories(documents(spark, data_dir).select("doc_id", "text"),
+                              trained_chain(spark, data_dir), CATEGORIES)
     return scored.select("doc_id", "low_quality", F.col("toxic").alias("toxic_score"),
                          (F.col("toxic") >= THRESHOLD).alias("toxic"))
