@@ -21,6 +21,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ MIN_SHARE = 1e-5
 #: Character n-gram lengths, longest first.  ``^`` and ``$`` mark a word's ends.
 GRAM_LENGTHS = (5, 4, 3, 2, 1)
 #: Words whose scores a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
 UNDETERMINED = "und"
 
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -111,7 +112,7 @@ def _log_frequencies(totals: dict[str, int], counts, min_share: float) -> dict:
     for lang, size, item, n in counts:
         logs = tables[size].setdefault(item, [floor] * len(place))
         logs[place[lang]] = max(floor, math.log(n / totals[lang]))
-    return {"languages": languages, "words": tables.pop(0), "grams": tables, "remembered": {}}
+    return {"languages": languages, "words": tables.pop(0), "grams": tables}
 
 
 class LanguageModel:
@@ -122,11 +123,14 @@ class LanguageModel:
     """
 
     def __init__(self, tables: dict):
-        self.tables = tables
         self.languages: list[str] = tables["languages"]
         self.words: dict[str, list[float]] = tables["words"]
         self.grams: dict[int, dict[str, list[float]]] = tables["grams"]
-        self.remembered: dict[str, list[float] | None] = tables["remembered"]
+        self.tables = tables
+        # Each word met has a row of scores; the first is for words that tell nothing.
+        self.rows: dict[str, int] = tables.setdefault("rows", {})
+        if "scores" not in tables:
+            tables["scores"] = np.zeros((1024, len(self.languages)))
 
     def score_word(self, word: str) -> list[float] | None:
         """Log frequency of ``word`` per language; None if nothing of it is known."""
@@ -139,29 +143,34 @@ class LanguageModel:
                 return [sum(column) / len(known) for column in zip(*known, strict=True)]
         return None
 
+    def _remember(self, words: set[str]) -> None:
+        scores = self.tables["scores"]
+        if len(self.rows) + len(words) >= len(scores):
+            self.tables["scores"] = scores = np.concatenate(
+                [scores, np.zeros((len(scores) + len(words), scores.shape[1]))])
+        for word in words:
+            found = self.score_word(word)
+            self.rows[word] = row = len(self.rows) + 1
+            scores[row] = 0 if found is None else found
+
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language of a whole text and its probability among those learned."""
-        counts = Counter(LETTERS.findall(text.lower())) if text else {}
-        if not self.languages or not any(map(str.isalpha, "".join(counts))):
+        words = LETTERS.findall(text.lower()) if text else []
+        if not self.languages or not any(c.isalpha() for word in words for c in word):
             return UNDETERMINED, 0.0
-        if len(self.remembered) > REMEMBERED_WORDS:
-            self.remembered.clear()
-        remembered = self.remembered
-        sums = [0.0] * len(self.languages)
-        for word, n in counts.items():
-            if word not in remembered:
-                remembered[word] = self.score_word(word)
-            logs = remembered[word]
-            if logs:
-                sums = [s + n * x for s, x in zip(sums, logs, strict=True)]
-        best = max(sums)
-        return (self.languages[sums.index(best)],
-                1.0 / sum(math.exp(max(x - best, -700.0)) for x in sums))
+        if len(self.rows) > REMEMBERED_WORDS:
+            self.rows.clear()
+        self._remember(set(words).difference(self.rows))
+        rows = np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words))
+        sums = self.tables["scores"][rows].sum(axis=0)
+        best = int(sums.argmax())
+        return self.languages[best], float(1 / np.exp(np.maximum(sums - sums[best], -700)).sum())
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` (``doc_id``, ``text``) as ``doc_id``, ``lang_pred`` and ``score``."""
-    shared = docs.sparkSession.sparkContext.broadcast(model.tables)
+    shared = docs.sparkSession.sparkContext.broadcast(
+        {name: model.tables[name] for name in ("languages", "words", "grams")})
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages = LanguageModel(shared.value)
