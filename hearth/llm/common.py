@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,3 +42,14 @@ def row_key(doc_id: str = "doc_id", text: str = "text") -> Column:
 def remainder(doc_id: str, divisor: int) -> Column:
     """CRC-32 of the id written as text, modulo ``divisor``; -1 without an id."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % divisor, F.lit(-1))
+
+
+def text_slices(batch: pa.RecordBatch, most_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Parts of ``batch`` with up to ``most_bytes`` of ``text`` each, or a single row."""
+    sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+    ends, begin = np.cumsum(sizes), 0
+    while begin < len(batch):
+        before = ends[begin - 1] if begin else 0
+        end = max(begin + 1, int(np.searchsorted(ends, before + most_bytes, "right")))
+        yield batch.slice(begin, end - begin)
+        begin = end

@@ -33,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.llm.common import documents, stored
+from hearth.llm.common import documents, stored, text_slices
 from hearth.llm.components import connected_components
 
 SHINGLE = 5
@@ -45,6 +45,8 @@ PIVOTS = 16
 
 WORD = re.compile(r"\w+")
 REMEMBERED_WORDS = 400_000
+#: Text that is turned into signatures at a time.
+SLICE_BYTES = 400_000
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -132,8 +134,7 @@ def band_keys(signature: np.ndarray) -> np.ndarray:
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hashes = WordHashes()
     for batch in batches:
-        for begin in range(0, len(batch), 128):
-            some = batch.slice(begin, 128)
+        for some in text_slices(batch, SLICE_BYTES):
             shingles = weighted_shingles(some.column("text").to_pylist(), hashes)
             keys = band_keys(signatures(*shingles, len(some)))
             worded = np.bincount(shingles[2], minlength=len(some)) > 0
