@@ -27,14 +27,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.llm.binary_files import read_binary, write_binary
-from hearth.llm.common import documents
+from hearth.llm.common import documents, text_slices
 from hearth.llm.rans import Frequencies, decode, encode
 from hearth.session import new_work_dir
 
 TOKENIZER = "byte_bpe_50k.json"
 BLOCK_IDS = 1 << 20
 #: Text pieces whose ids a worker remembers before it starts afresh.
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 1_200_000
+MARKS = ".,;:!?"
 SEPARATOR = "\n"
 #: Place of the first id, number of documents, bytes of coded ids.
 HEAD = "<QII"
@@ -50,8 +51,9 @@ class Encoder:
     keeps from task to task along with what is remembered in it.
 
     Byte-level tokenizers never join what stands before and after a single space
-    between other characters.  For them, each distinct piece between spaces is
-    encoded once and then remembered.
+    between other characters, nor a letter or digit and the marks after it.  For
+    them, each distinct piece between spaces is encoded once, without its closing
+    marks, and then remembered.
     """
 
     def __init__(self, shared: dict):
@@ -77,6 +79,17 @@ class Encoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
+    def _learn(self, new: set[str]) -> None:
+        """Remember the ids of pieces, each with the space before it."""
+        bare = {piece: stem for piece in new if (stem := piece.rstrip(MARKS)) != piece
+                and stem and stem[-1].isalnum()}
+        stems = [*new.difference(bare), *set(bare.values()).difference(self.pieces, new)]
+        self.pieces.update(zip(stems, self._encode([" " + stem for stem in stems]), strict=True))
+        marks = list({piece[len(stem):] for piece, stem in bare.items()})
+        ends = dict(zip(marks, self._encode(marks), strict=True))
+        for piece, stem in bare.items():
+            self.pieces[piece] = self.pieces[stem] + ends[piece[len(stem):]]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
         whole = [not self.by_piece or "  " in text or any(x in text for x in self.special)
@@ -85,8 +98,7 @@ class Encoder:
         pieces = self.pieces
         if len(pieces) > REMEMBERED_PIECES:
             pieces.clear()
-        new = list({piece for parts in split if parts for piece in parts[1:]}.difference(pieces))
-        pieces.update(zip(new, self._encode([" " + piece for piece in new]), strict=True))
+        self._learn({piece for parts in split if parts for piece in parts[1:]}.difference(pieces))
         starts = iter(self._encode([text if parts is None else parts[0]
                                     for text, parts in zip(texts, split, strict=True)]))
         return [next(starts) + b"".join(map(pieces.__getitem__, parts[1:] if parts else ()))
@@ -117,8 +129,7 @@ def tokenized_blocks(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
         encoder, part, number = Encoder(shared.value), TaskContext.get().partitionId(), 0
         parts, held, room = [], [], BLOCK_IDS
         for batch in batches:
-            for begin in range(0, len(batch), 256):
-                some = batch.slice(begin, 256)
+            for some in text_slices(batch, BLOCK_IDS):
                 texts = [text or "" for text in some.column("text").to_pylist()]
                 for doc_id, ids in zip(some.column("doc_id").to_pylist(), encoder.encode(texts),
                                        strict=True):
