@@ -97,6 +97,8 @@ def decode(block: bytes, table: Frequencies, first: int = 0, last: int | None =
 
     Raises ValueError if the block is damaged; the checksum covers all its ids.
     """
+    if len(block) < struct.calcsize(HEADER):
+        raise ValueError("not a whole block")
     magic, n, marks, size, check = struct.unpack_from(HEADER, block)
     if magic != MAGIC or len(block) != struct.calcsize(HEADER) + size:
         raise ValueError("not a whole block")

@@ -34,7 +34,7 @@ from hearth.session import new_work_dir
 TOKENIZER = "byte_bpe_50k.json"
 BLOCK_IDS = 1 << 20
 #: Text pieces whose ids a worker remembers before it starts afresh.
-REMEMBERED_PIECES = 1_200_000
+REMEMBERED_PIECES = 600_000
 MARKS = ".,;:!?"
 SEPARATOR = "\n"
 #: Place of the first id, number of documents, bytes of coded ids.
