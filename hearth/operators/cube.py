@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -77,11 +76,10 @@ def pair_measures(df: DataFrame, keys: Sequence[str], label: str,
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Attach a lookup (a rate per age band, a population per year) by equal keys.
 
-    Unmatched rows on either side are dropped.  The lookup is broadcast only
-    after a size check (see :func:`broadcast_if_small`); otherwise both sides
-    are shuffled on ``keys``.
+    Unmatched rows on either side are dropped.  A small lookup is sent to all
+    tasks by its measured size; otherwise both sides are shuffled on ``keys``.
     """
-    return facts.join(broadcast_if_small(lookup), list(keys), "inner")
+    return facts.join(lookup, list(keys), "inner")
 
 
 def proportions(df: DataFrame, denominator: str, exclude: Sequence[str] = ()) -> DataFrame:
@@ -145,23 +143,6 @@ def pivot_wide(df: DataFrame, keys: Sequence[str], on: str, value: str = "value"
     return wide.select(*out)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """``df`` marked for broadcast when it provably has at most ``max_rows`` rows.
-
-    ``df`` should be a small aggregate (e.g. one row per census year).  It
-    is materialised once and counted; when small, the cached rows are what
-    gets broadcast, so the check costs no second computation.  Larger
-    inputs are released and joined by shuffle (where adaptive execution may
-    still switch strategy at run time).  Joining on a low-cardinality key
-    without a broadcast would send each key's rows to one task.
-    """
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if cached.count() <= max_rows:
-        return F.broadcast(cached)
-    cached.unpersist()
-    return df
-
-
 def distinct_members(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The distinct combinations of ``columns``."""
     return df.select(*columns).distinct()

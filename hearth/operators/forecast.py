@@ -118,11 +118,11 @@ def one_hot(df: DataFrame, column: str, output: str | None = None):
 
 def assemble_features(df: DataFrame, columns: Sequence[str],
                       output: str = "features") -> DataFrame:
-    """``VectorAssembler`` of e.g. ``[year, area indicator vector]``."""
+    """``VectorAssembler`` of e.g. ``[year, area indicator vector]``; a NULL is an error."""
     from pyspark.ml.feature import VectorAssembler
 
     return VectorAssembler(inputCols=list(columns), outputCol=output,
-                           handleInvalid="skip").transform(df)
+                           handleInvalid="error").transform(df)
 
 
 def trend_pipeline(entity: str, x: str, y: str):

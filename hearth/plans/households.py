@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hearth.functions.arithmetic import percent, ratio
 from hearth.operators.cells import first_values, latest_values
-from hearth.operators.cube import (broadcast_if_small, pair_measures, rename_columns,
+from hearth.operators.cube import (pair_measures, rename_columns,
                                   slice_cube, union_releases)
 from hearth.plans import labels as L
 
@@ -183,7 +183,7 @@ def household_size(composition: DataFrame, legacy: DataFrame,
     if label_map is not None:
         mapping = label_map.where(F.col("matched_county").isNotNull()).select(
             F.col("legacy_label").alias("county_and_city"), "matched_county")
-        older = (older.join(broadcast_if_small(mapping), "county_and_city", "left")
+        older = (older.join(mapping, "county_and_city", "left")
                  .withColumn("county_and_city",
                              F.coalesce("matched_county", "county_and_city"))
                  .drop("matched_county"))

@@ -43,21 +43,20 @@ def composition_revision_log(cube: DataFrame, keys=COMPOSITION_CELL) -> DataFram
 
 def upsert_revisions(cube: DataFrame, store_path: str, keys=COMPOSITION_CELL,
                      cutoff: datetime = UPSERT_CUTOFF) -> DataFrame:
-    """Load rows published before ``cutoff``, then merge later rows month by month.
+    """Load rows published before ``cutoff``, then merge later rows by month.
 
-    Each month's rows form one batch with a stable id (``YYYYMM``), so
-    re-running a month replaces that batch.  Returns the store's current
-    state, which equals the latest row per cell of the whole input.
+    All months are merged in one job, each as a batch of its own (``YYYYMM``);
+    merging a month again changes nothing.  When the store exists already, early
+    rows are merged too.  Returns the store's current state, which equals the
+    latest row per cell of all input so far.
     """
     keys = list(keys)
     published = F.col("published_at")
-    cellstore.initialize(cube.where(published < F.lit(cutoff)), store_path, keys)
-    later = cube.where(published >= F.lit(cutoff)).withColumn(
-        "_month", F.date_format(published, "yyyyMM"))
-    months = [r[0] for r in later.select("_month").distinct().orderBy("_month").collect()]
-    for month in months:
-        batch = later.where(F.col("_month") == month).drop("_month")
-        cellstore.merge(batch, store_path, keys, month)
+    early = cube.where(published < F.lit(cutoff))
+    if not cellstore.initialize(early, store_path, keys):
+        cellstore.merge(early, store_path, keys, "early")
+    cellstore.merge_batches(cube.where(published >= F.lit(cutoff)).withColumn(
+        "batch_id", F.date_format(published, "yyyyMM")), store_path, keys)
     return cellstore.read(cube.sparkSession, store_path, keys).select(*cube.columns)
 
 

@@ -9,6 +9,8 @@ replace it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,10 +34,35 @@ def path_has_data(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
         return False
 
 
-def ensure_namespace(spark: SparkSession, namespace: str, comment: str | None = None) -> None:
+def is_unfinished(spark: SparkSession, path: str) -> bool:
+    """True when a write to ``path`` was killed or is still going on.
+
+    Spark removes ``_temporary`` only after all of a write's files are in place.
+    """
+    left = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_temporary")
+    return left.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(left)
+
+
+def settled_folder(spark: SparkSession, path: str, fmt: str = "parquet") -> tuple[str, bool]:
+    """The folder that holds the data of ``path``, or is free for it; and whether it has data.
+
+    Folders with an unfinished write are left alone; the data then goes to the
+    next one beside them.
+    """
+    folder, number = path, 1
+    while is_unfinished(spark, folder):
+        number += 1
+        folder = f"{path}_{number}"
+    return folder, path_has_data(spark, folder, fmt)
+
+
+def ensure_namespace(spark: SparkSession, namespace: str, comment: str | None = None,
+                     location: str | None = None) -> None:
+    """Create the database unless it exists, with a comment and a folder for its tables."""
     sql = f"CREATE DATABASE IF NOT EXISTS {_quote(namespace)}"
-    if comment:
-        sql += " COMMENT '" + comment.replace("'", "\\'") + "'"
+    for clause, text in (("COMMENT", comment), ("LOCATION", location)):
+        if text:
+            sql += f" {clause} '" + text.replace("'", "\\'") + "'"
     spark.sql(sql)
 
 
@@ -43,34 +70,52 @@ def table_exists(spark: SparkSession, namespace: str, name: str) -> bool:
     return spark.catalog.tableExists(f"{namespace}.{name}")
 
 
+def find_table(spark: SparkSession, namespace: str, name: str, path: str | None = None,
+               fmt: str = "parquet") -> bool:
+    """Whether ``namespace.name`` is stored; finished data at ``path`` is registered first."""
+    if table_exists(spark, namespace, name):
+        return True
+    folder, stored = settled_folder(spark, path or default_table_path(spark, namespace, name), fmt)
+    if stored:
+        register_table(spark, namespace, name, folder, fmt)
+    return stored
+
+
 def write_table(df: DataFrame, namespace: str, name: str, path: str | None = None,
                 fmt: str = "parquet", if_exists: str = "skip") -> str:
     """Store ``df`` as ``namespace.name`` at ``path``; return what happened.
 
-    Stored data is never overwritten or removed.  ``if_exists='skip'``
-    (default) creates the table only when absent and returns ``'created'``
-    or ``'skipped'``; ``'error'`` raises instead of skipping.  To refresh a
-    report, store it under a new name or path.
+    Stored data is never overwritten or removed.  ``if_exists='skip'`` (default)
+    creates the table only when absent and returns ``'created'`` or
+    ``'skipped'``; ``'error'`` raises instead of skipping.  ``'replace'`` writes to
+    a new folder, points the table at it and returns ``'replaced'``; the old files
+    stay, and the columns have to be the same.
     """
     spark = df.sparkSession
     ensure_namespace(spark, namespace)
     path = path or default_table_path(spark, namespace, name)
-    qualified = _quote(namespace, name)
-    if if_exists not in ("skip", "error"):
-        raise ValueError(f"if_exists must be 'skip' or 'error', not {if_exists!r}")
-    if table_exists(spark, namespace, name) or path_has_data(spark, path, fmt):
+    if if_exists not in ("skip", "error", "replace"):
+        raise ValueError(f"if_exists must be 'skip', 'error' or 'replace', not {if_exists!r}")
+    if find_table(spark, namespace, name, path, fmt):
         if if_exists == "error":
             raise FileExistsError(f"{namespace}.{name} or data at {path} already exists")
-    if table_exists(spark, namespace, name):
-        return "skipped"
-    if path_has_data(spark, path, fmt):
-        register_table(spark, namespace, name, path, fmt)
-        return "skipped"
+        if if_exists == "skip":
+            return "skipped"
+        table = spark.table(_quote(namespace, name))
+        if df.dtypes != table.dtypes:
+            raise ValueError(f"{namespace}.{name} has other columns: {table.dtypes}")
+        folder = f"{path}_{uuid.uuid4().hex[:12]}"
+        df.write.format(fmt).save(folder)
+        spark.sql(f"ALTER TABLE {_quote(namespace, name)} SET LOCATION '{folder}'")
+        spark.catalog.refreshTable(_quote(namespace, name))
+        return "replaced"
+    folder, _ = settled_folder(spark, path, fmt)
     try:
-        df.write.format(fmt).mode("errorifexists").option("path", path).saveAsTable(qualified)
+        df.write.format(fmt).mode("errorifexists").option("path", folder).saveAsTable(
+            _quote(namespace, name))
     except AnalysisException:
         # Another writer got there first; its table stands.
-        if table_exists(spark, namespace, name) or path_has_data(spark, path, fmt):
+        if find_table(spark, namespace, name, path, fmt):
             return "skipped"
         raise
     return "created"

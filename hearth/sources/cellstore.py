@@ -1,34 +1,36 @@
 """A stored cube kept current by cell: merge-on-read upserts without a table format.
 
 The store is a folder holding a ``base`` snapshot and ``deltas`` partitioned
-by ``batch_id``.  Merging a batch appends only that batch (reduced to its
+by ``batch_id`` and ``merge_id``, which is new for each merge.  Merging a batch appends only that batch (reduced to its
 latest row per cell), so the cost of a merge grows with the batch, not the
 table, and nothing already stored is ever rewritten or removed.  Reading
 takes the latest row per cell over base and deltas (ties: larger value,
 NULL lowest), so a batch merged twice adds identical rows that collapse.
 
 :func:`compact` folds the deltas into a new base version when reads get
-slow; older versions are left in place for concurrent readers.
+slow, and notes which merges it holds; older versions are left in place for concurrent readers.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.operators.cells import latest_rows
-from hearth.sources.catalog import path_has_data
+from hearth.sources.catalog import path_has_data, settled_folder
 
 
 def _bases(spark: SparkSession, path: str) -> list[str]:
     versions = []
-    version = 0
-    while path_has_data(spark, f"{path}/base_v{version}"):
-        versions.append(f"{path}/base_v{version}")
-        version += 1
-    return versions
+    while True:
+        folder, stored = settled_folder(spark, f"{path}/base_v{len(versions)}")
+        if not stored:
+            return versions
+        versions.append(folder)
 
 
 def initialize(df: DataFrame, path: str, keys: Sequence[str]) -> bool:
@@ -36,14 +38,30 @@ def initialize(df: DataFrame, path: str, keys: Sequence[str]) -> bool:
     spark = df.sparkSession
     if _bases(spark, path):
         return False
-    latest_rows(df, keys).write.mode("errorifexists").parquet(f"{path}/base_v0")
+    folder, _ = settled_folder(spark, f"{path}/base_v0")
+    latest_rows(df, keys).write.mode("errorifexists").parquet(folder)
     return True
 
 
 def merge(batch: DataFrame, path: str, keys: Sequence[str], batch_id: int | str) -> None:
     """Append one batch of rows to the store under ``batch_id`` (idempotent on read)."""
-    reduced = latest_rows(batch, keys).withColumn("batch_id", F.lit(str(batch_id)))
-    reduced.write.mode("append").partitionBy("batch_id").parquet(f"{path}/deltas")
+    merge_batches(batch.withColumn("batch_id", F.lit(str(batch_id))), path, keys)
+
+
+def merge_batches(batches: DataFrame, path: str, keys: Sequence[str]) -> None:
+    """Append the rows of several batches, told apart by the column ``batch_id``, in one job."""
+    (latest_rows(batches, [*keys, "batch_id"]).withColumn("merge_id", F.lit(uuid.uuid4().hex))
+     .write.mode("append").partitionBy("batch_id", "merge_id").parquet(f"{path}/deltas"))
+
+
+def _deltas(spark: SparkSession, path: str) -> DataFrame:
+    """Merged rows that the newest base doesn't hold."""
+    deltas = spark.read.parquet(f"{path}/deltas").withColumns(
+        {c: F.col(c).cast("string") for c in ("batch_id", "merge_id")})
+    covered = f"{path}/base_v{len(_bases(spark, path)) - 1}_merges"
+    if path_has_data(spark, covered):
+        deltas = deltas.join(spark.read.parquet(covered), "merge_id", "left_anti")
+    return deltas
 
 
 def read(spark: SparkSession, path: str, keys: Sequence[str],
@@ -59,13 +77,10 @@ def read(spark: SparkSession, path: str, keys: Sequence[str],
         raise FileNotFoundError(f"no cell store at {path}")
     parts = spark.read.parquet(bases[-1]) if bases else None
     if has_deltas:
-        deltas = spark.read.parquet(f"{path}/deltas")
+        deltas = _deltas(spark, path)
         if excluding_batch is not None:
-            deltas = deltas.where(F.col("batch_id").cast("string") != str(excluding_batch))
-        if len(bases) > 1:
-            covered = spark.read.parquet(f"{bases[-1]}_batches")
-            deltas = deltas.join(covered, "batch_id", "left_anti")
-        deltas = deltas.drop("batch_id")
+            deltas = deltas.where(F.col("batch_id") != str(excluding_batch))
+        deltas = deltas.drop("batch_id", "merge_id")
         parts = deltas if parts is None else parts.unionByName(deltas.select(*parts.columns))
     return latest_rows(parts, keys)
 
@@ -75,12 +90,26 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def compact(spark: SparkSession, path: str, keys: Sequence[str]) -> str:
-    """Fold all deltas into a new base version; returns its folder."""
-    current = read(spark, path, keys)
-    version = len(_bases(spark, path))
-    target = f"{path}/base_v{version}"
-    current.write.mode("errorifexists").parquet(target)
+    """Fold all deltas into a new base version; returns its folder.
+
+    The merges it holds are listed before the base can be seen, and merges that
+    land meanwhile aren't among them.
+    """
+    bases = _bases(spark, path)
+    merges = []
     if path_has_data(spark, f"{path}/deltas"):
-        (spark.read.parquet(f"{path}/deltas").select("batch_id").distinct()
-         .write.mode("errorifexists").parquet(f"{target}_batches"))
+        merges = [row["merge_id"] for row in spark.read.parquet(f"{path}/deltas")
+                  .select(F.col("merge_id").cast("string")).distinct().collect()]
+    parts = [spark.read.parquet(bases[-1])] if bases else []
+    if merges:
+        deltas = _deltas(spark, path).where(F.col("merge_id").isin(merges))
+        parts.append(deltas.drop("batch_id", "merge_id"))
+    if not parts:
+        raise FileNotFoundError(f"no cell store at {path}")
+    current = latest_rows(reduce(DataFrame.unionByName, parts), keys)
+    target, _ = settled_folder(spark, f"{path}/base_v{len(bases)}")
+    # A list that a killed compaction left holds fewer of the same merges.
+    (spark.createDataFrame([(m,) for m in merges], "merge_id string")
+     .coalesce(1).write.mode("append").parquet(f"{path}/base_v{len(bases)}_merges"))
+    current.write.mode("errorifexists").parquet(target)
     return target

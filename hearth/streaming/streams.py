@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from hearth.operators.cube import broadcast_if_small
 from hearth.sources import cellstore
 from hearth.sources.catalog import path_has_data
 
@@ -47,7 +46,7 @@ def write_attempt(df: DataFrame, path: str, batch_id: int) -> None:
 def one_attempt(df: DataFrame) -> DataFrame:
     """Rows of a single attempt per batch (the attempts of a batch hold the same rows)."""
     chosen = df.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
-    return df.join(broadcast_if_small(chosen), ["batch_id", "attempt"]).drop("attempt")
+    return df.join(chosen, ["batch_id", "attempt"]).drop("attempt")
 
 
 def _trigger(writer, available_now: bool, interval: str | None):
@@ -148,7 +147,7 @@ def audit_late_revisions(stream: DataFrame, store_path: str, audit_path: str,
         history = history.withColumns({
             "previous_published_at": F.lag("published_at").over(order),
             "previous_value": F.lag("value").over(order)})
-        rows = history.where(~F.col("_stored")).join(broadcast_if_small(release), "census_year",
+        rows = history.where(~F.col("_stored")).join(release, "census_year",
                                                      "left")
         closes = F.col("release_at") + F.expr(f"INTERVAL {int(window_days)} DAYS")
         is_revision = F.col("previous_published_at").isNotNull() & (

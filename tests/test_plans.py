@@ -58,20 +58,3 @@ def test_area_windows_are_partitioned_by_area(spark, data_root):
 def test_county_aggregates_combine_before_the_shuffle(spark, data_root):
     plan = _plan(jobs.headship_rates_by_county(spark, f"{data_root}/sf0.001"))
     assert "partial_sum" in plan and "partial_max_by" in plan
-
-
-def test_size_checked_broadcast_falls_back_beyond_its_bound(spark):
-    from hearth.operators.cube import broadcast_if_small
-
-    facts = spark.range(1000).withColumnRenamed("id", "k")
-    small = spark.range(10).withColumnRenamed("id", "k")
-    hinted = _plan(facts.join(broadcast_if_small(small, max_rows=100), "k"))
-    assert "BroadcastHashJoin" in hinted
-    out = io.StringIO()
-    with contextlib.redirect_stdout(out):
-        broadcast_if_small(small, max_rows=5).explain("extended")
-    assert "broadcast" not in out.getvalue().lower()
-    out = io.StringIO()
-    with contextlib.redirect_stdout(out):
-        broadcast_if_small(small, max_rows=100).explain("extended")
-    assert "broadcast" in out.getvalue().lower()
