@@ -106,8 +106,9 @@ def top_inner_products(vectors: DataFrame, is_query, top: int = TOP) -> DataFram
                            values.alias("vector")), "vectors")
     n, asked = known.agg(F.count("*"), F.count_if("is_query")).first()
     blocks, query_blocks = -(-n // CANDIDATES) or 1, -(-asked // QUERIES) or 1
-    spread = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block")
-    query_spread = F.pmod(F.xxhash64("vec_id"), F.lit(query_blocks)).alias("query_block")
+    # Both sides' keys have to be of one type to meet.
+    dealt = lambda count: F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")
+    spread, query_spread = dealt(blocks).alias("block"), dealt(query_blocks).alias("query_block")
     every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
     key = ["size", "block", "query_block"]
     candidates = known.select("size", spread, every(query_blocks).alias("query_block"),

@@ -92,7 +92,11 @@ def test_shared_lines_stay_once(spark):
     assert all("\n".join(r["chunks"]) == r["text"] for r in chunks.collect())
 
 
-def test_nearest_rows_are_exact(spark):
+@pytest.mark.parametrize("block", [40, 8192])
+def test_nearest_rows_are_exact(spark, monkeypatch, block):
+    monkeypatch.setattr(vector_search, "CANDIDATES", block)
+    monkeypatch.setattr(vector_search, "QUERIES", max(2, block // 20))
+    monkeypatch.setattr(vector_search, "SLICE", 16)
     rng = np.random.default_rng(0)
     vectors = (rng.normal(size=(300, 8)) * rng.exponential(size=(300, 1))).tolist()
     vectors[7], vectors[8], vectors[20] = None, [None] * 8, vectors[21]
