@@ -35,11 +35,19 @@ QUERY_STEP = 50
 CANDIDATES, QUERIES = 8_192, 2_048
 #: Candidates that are processed at a time.
 SLICE = 512
+#: Pairs whose scores are computed at a time.
+PAIRS = 16_384
 
 
-def _scores(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
-    """Row-wise inner products of whole numbers, exact as long as they fit 64 bits."""
-    return np.einsum("ij,ij->i", queries.astype(np.int64), candidates.astype(np.int64))
+def _scores(queries: np.ndarray, row: np.ndarray, candidates: np.ndarray,
+            column: np.ndarray) -> np.ndarray:
+    """Inner products of pairs of whole vectors, exact as long as they fit 64 bits."""
+    found = np.empty(len(row), np.int64)
+    for begin in range(0, len(row), PAIRS):
+        part = slice(begin, begin + PAIRS)
+        np.einsum("ij,ij->i", queries[row[part]].astype(np.int64),
+                  candidates[column[part]].astype(np.int64), out=found[part])
+    return found
 
 
 def best_in_block(queries: np.ndarray, query_ids: np.ndarray, candidates: np.ndarray,
@@ -69,7 +77,7 @@ def best_in_block(queries: np.ndarray, query_ids: np.ndarray, candidates: np.nda
         row, column = open_[row], column + begin
         other = query_ids[row] != ids[column]
         row, column = row[other], column[other]
-        score = _scores(queries[row], candidates[column])
+        score = _scores(queries, row, candidates, column)
         reach = score >= least[row]
         row, column, score = row[reach], column[reach], score[reach]
         held.append((row, ids[column], score))
