@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 from hearth.functions.arithmetic import ratio
 from hearth.plans import approx as ax
+from hearth.plans import areas
 from hearth.plans import demand as dm
 from hearth.plans import dwellings as dw
 from hearth.plans import forecast as fcp
 from hearth.plans import households as hh
 from hearth.plans import labels as L
 from hearth.plans import national as nat
+from hearth.plans import outlook
 from hearth.plans import quality as ql
 from hearth.plans import refresh
 from hearth.plans import revisions as rv
@@ -522,3 +524,36 @@ def stream_late_revision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
                                     list(hh.REFERENCE_PERSON_CELL), f"{run}/checkpoint")
     query.awaitTermination()
     return sm.one_attempt(spark.read.parquet(f"{run}/audit")).drop("batch_id")
+
+
+# ------------------------------------------------- several cubes held together
+
+def area_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key housing indicators per small area and census year, from all four cubes."""
+    return areas.area_profile(*[_src(spark, data_dir, cube) for cube in (
+        "hh_composition", "hh_reference_person", "hh_accommodation", "housing_stock_areas")])
+
+
+def yearly_population_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every small area's population in each year between its censuses."""
+    return areas.yearly_population_by_area(_src(spark, data_dir, "hh_composition"),
+                                           population_components(spark, data_dir, store=False))
+
+
+def households_by_age_and_dwelling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated households per census year, age band and dwelling type."""
+    return areas.households_by_age_and_dwelling(_src(spark, data_dir, "hh_reference_person"),
+                                                _src(spark, data_dir, "hh_accommodation"))
+
+
+def housing_shortfall_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Homes each county needs under every population scenario, less the homes it has."""
+    return outlook.housing_shortfall_by_county(_src(spark, data_dir, "population_projection"),
+                                               _src(spark, data_dir, "hh_reference_person"),
+                                               _src(spark, data_dir, "housing_stock_areas"))
+
+
+def projection_accuracy_by_scenario(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely each projection scenario has tracked the population estimated since."""
+    return outlook.projection_accuracy_by_scenario(_src(spark, data_dir, "population_projection"),
+                                                   population_components(spark, data_dir, store=False))

@@ -10,8 +10,8 @@ from __future__ import annotations
 import pytest
 
 from hearth import jobs
-from hearth.plans import demand, dwellings, forecast, households, national, quality
-from hearth.plans import revisions, stock
+from hearth.plans import areas, demand, dwellings, forecast, households, national, outlook
+from hearth.plans import quality, revisions, stock
 from hearth.sources import manifest
 from hearth.streaming import streams
 from tests.conftest import duck, same_rows
@@ -74,6 +74,11 @@ CASES = {
     "rollup_reference_person_to_county": quality.ROLLUP_REFERENCE_PERSON_TO_COUNTY_SQL,
     "area_register": quality.AREA_REGISTER_SQL,
     "late_area_deliveries": quality.LATE_AREA_DELIVERIES_SQL,
+    "area_profile": areas.AREA_PROFILE_SQL,
+    "yearly_population_by_area": areas.YEARLY_POPULATION_BY_AREA_SQL,
+    "households_by_age_and_dwelling": areas.HOUSEHOLDS_BY_AGE_AND_DWELLING_SQL,
+    "housing_shortfall_by_county": outlook.HOUSING_SHORTFALL_BY_COUNTY_SQL,
+    "projection_accuracy_by_scenario": outlook.PROJECTION_ACCURACY_BY_SCENARIO_SQL,
     "source_schema_check": manifest.SOURCE_SCHEMA_CHECK_SQL,
     "stream_ingest_cubes": "SELECT * FROM hh_reference_person",
     "stream_latest_cells": revisions.UPSERT_CUBE_REVISIONS_SQL,
