@@ -27,7 +27,7 @@ from hearth.plans import refresh
 from hearth.plans import revisions as rv
 from hearth.plans import stock as st
 from hearth.session import new_work_dir
-from hearth.sources import cellstore, manifest
+from hearth.sources import catalog, cellstore, manifest
 from hearth.sources.catalog import write_table
 from hearth.sources.tables import (DECLARED, NATIONAL_CUBES, SMALL_AREA_CUBES, read_source,
                                    source_path)
@@ -557,3 +557,17 @@ def projection_accuracy_by_scenario(spark: SparkSession, data_dir: str) -> DataF
     """How closely each projection scenario has tracked the population estimated since."""
     return outlook.projection_accuracy_by_scenario(_src(spark, data_dir, "population_projection"),
                                                    population_components(spark, data_dir, store=False))
+
+
+# ------------------------------------------------------------------ catalog
+
+def create_databases(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Create the databases for sources and reports, by default in the warehouse folder."""
+    root = root or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/databases"
+    return catalog.create_databases(spark, _src(spark, data_dir, "source_manifest"), root)
+
+
+def rebuild_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring every stored report up to date with the sources in ``data_dir``."""
+    return refresh.rebuild_reports(
+        spark, lambda name: _src(spark, data_dir, name.removeprefix("source.")))

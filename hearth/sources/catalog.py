@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _quote(*parts: str) -> str:
@@ -66,6 +67,30 @@ def ensure_namespace(spark: SparkSession, namespace: str, comment: str | None =
     spark.sql(sql)
 
 
+REPORTS_COMMENT = "This holds all the final dataset for the Reports"
+SOURCES_COMMENT = "This holds all the dataset from "
+
+
+def create_databases(spark: SparkSession, manifest: DataFrame, root: str,
+                     reports: str = "report") -> DataFrame:
+    """Create the databases of the manifest's sources and of the reports where absent.
+
+    A new database gets a comment and a folder of its own under ``root``; one that
+    exists keeps its own.  Returns each database as the catalog shows it, and whether
+    this call created it.
+    """
+    named = manifest.select(F.lower("namespace")).where("namespace IS NOT NULL").distinct().collect()
+    rows = []
+    for namespace in sorted({reports, *(row[0] for row in named)}):
+        absent = not spark.catalog.databaseExists(namespace)
+        comment = REPORTS_COMMENT if namespace == reports else SOURCES_COMMENT + namespace
+        ensure_namespace(spark, namespace, comment, f"{root.rstrip('/')}/{namespace}")
+        found = spark.catalog.getDatabase(namespace)
+        rows.append((namespace, found.description, found.locationUri, absent))
+    return spark.createDataFrame(
+        rows, "namespace string, comment string, location string, created boolean")
+
+
 def table_exists(spark: SparkSession, namespace: str, name: str) -> bool:
     return spark.catalog.tableExists(f"{namespace}.{name}")
 
