@@ -18,6 +18,7 @@ import json
 import os
 import struct
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,8 @@ BLOCK_IDS = 1 << 20
 #: Text pieces whose ids a worker remembers before it starts afresh.
 REMEMBERED_PIECES = 600_000
 MARKS = ".,;:!?"
+#: How the models of byte-level tokenizers write a space.
+SPACE = "\u0120"
 SEPARATOR = "\n"
 #: Place of the first id, number of documents, bytes of coded ids.
 HEAD = "<QII"
@@ -79,12 +82,27 @@ class Encoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
+    def _words(self, words: list[str]) -> Iterator[bytes]:
+        """The ids of words of ASCII letters, each with the space before it.
+
+        Such a word is one unit for the tokenizer's model, which can so be asked directly.
+        """
+        tokenize, ids, ends = self.tokenizer.model.tokenize, [], [0]
+        for word in words:
+            ids += [token.id for token in tokenize(SPACE + word)]
+            ends.append(4 * len(ids))
+        raw = np.array(ids, "<u4").tobytes()
+        return (raw[begin:end] for begin, end in pairwise(ends))
+
     def _learn(self, new: set[str]) -> None:
         """Remember the ids of pieces, each with the space before it."""
         bare = {piece: stem for piece in new if (stem := piece.rstrip(MARKS)) != piece
                 and stem and stem[-1].isalnum()}
         stems = [*new.difference(bare), *set(bare.values()).difference(self.pieces, new)]
-        self.pieces.update(zip(stems, self._encode([" " + stem for stem in stems]), strict=True))
+        words = [stem for stem in stems if stem.isascii() and stem.isalpha()]
+        self.pieces.update(zip(words, self._words(words), strict=True))
+        others = [stem for stem in stems if not (stem.isascii() and stem.isalpha())]
+        self.pieces.update(zip(others, self._encode([" " + stem for stem in others]), strict=True))
         marks = list({piece[len(stem):] for piece, stem in bare.items()})
         ends = dict(zip(marks, self._encode(marks), strict=True))
         for piece, stem in bare.items():
