@@ -45,40 +45,30 @@ def split_train_test(df: DataFrame, entity: str, period: str, fraction: float =
         "split", F.when(F.col("bucket") < F.lit(fraction * 100), "train").otherwise("test"))
 
 
-def fit_trend(train: DataFrame, entity: str, x: str, y: str) -> tuple[DataFrame, DataFrame]:
-    """Fit the shared-slope trend on training rows (NULL ``y`` rows are ignored).
+def fit_trend(panel: DataFrame, entity: str, x: str, y: str) -> DataFrame:
+    """Per distinct entity of ``panel``: training rows, shared slope, own intercept.
 
-    Returns ``(per_entity, slope)``: per-entity ``training_rows``, ``mx``,
-    ``my``; and a one-row frame with ``slope`` (NULL when every entity's
-    years are constant).
+    Rows with NULL ``y`` aren't trained on, but their entities are listed: one
+    without training rows gets ``training_rows`` 0 and a NULL intercept (no
+    fallback to another entity's level).  The slope is NULL when every entity's
+    years are constant.  ``mx`` and ``my`` are the entity's means.
     """
-    rows = train.where(F.col(y).isNotNull()).select(
-        entity, F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y"))
-    w = Window.partitionBy(entity)
-    centered = rows.withColumns({"_mx": F.avg("_x").over(w), "_my": F.avg("_y").over(w)})
-    per_entity = centered.groupBy(entity).agg(
-        F.count(F.lit(1)).alias("training_rows"), F.first("_mx").alias("mx"),
-        F.first("_my").alias("my"))
-    slope = centered.agg(
-        F.try_divide(F.sum((F.col("_x") - F.col("_mx")) * (F.col("_y") - F.col("_my"))),
-                     F.sum((F.col("_x") - F.col("_mx")) ** 2)).alias("slope"))
-    return per_entity, slope
+    xs, ys = F.col(x).cast("double"), F.col(y).cast("double")
+    per_entity = panel.groupBy(entity).agg(
+        F.count(ys).alias("training_rows"), F.regr_avgx(ys, xs).alias("mx"),
+        F.regr_avgy(ys, xs).alias("my"), F.regr_sxy(ys, xs).alias("_sxy"),
+        F.regr_sxx(ys, xs).alias("_sxx"))
+    slope = per_entity.agg(F.try_divide(F.sum("_sxy"), F.sum("_sxx")).alias("slope"))
+    return per_entity.crossJoin(F.broadcast(slope)).select(
+        entity, "training_rows", "slope",
+        (F.col("my") - F.col("slope") * F.col("mx")).alias("intercept"), "mx", "my")
 
 
 def trend_coefficients(panel: DataFrame, train: DataFrame, entity: str, x: str,
                        y: str) -> DataFrame:
-    """Per distinct entity of ``panel``: training rows, shared slope, own intercept.
-
-    An entity without training rows gets ``training_rows`` 0 and a NULL
-    intercept (no fallback to another entity's level).
-    """
-    per_entity, slope = fit_trend(train, entity, x, y)
-    entities = panel.select(entity).distinct()
-    joined = entities.join(per_entity, entity, "left").crossJoin(F.broadcast(slope))
-    return joined.select(
-        entity, F.coalesce("training_rows", F.lit(0)).cast("bigint").alias("training_rows"),
-        "slope", (F.col("my") - F.col("slope") * F.col("mx")).alias("intercept"),
-        "mx", "my")
+    """:func:`fit_trend` on the rows of ``train``, for every entity of ``panel``."""
+    untrained = panel.select(entity, x, F.lit(None).cast(train.schema[y].dataType).alias(y))
+    return fit_trend(train.select(entity, x, y).unionByName(untrained), entity, x, y)
 
 
 def predict_periods(coefficients: DataFrame, entity: str, periods: Sequence[int],

@@ -23,13 +23,17 @@ def forecast_split(panel: DataFrame, entity: str = AREA, fraction: float = 0.8,
     return fc.split_train_test(panel, entity, "census_year", fraction, seed)
 
 
+def _fitted(panel: DataFrame, entity: str, fraction: float, seed: int) -> DataFrame:
+    """The trend's coefficients; sizes outside the training split are hidden from it."""
+    split = forecast_split(panel, entity, fraction, seed)
+    training = split.withColumn(SIZE, F.when(F.col("split") == "train", F.col(SIZE)))
+    return fc.fit_trend(training, entity, "census_year", SIZE)
+
+
 def household_size_trend(panel: DataFrame, entity: str = AREA, fraction: float = 0.8,
                          seed: int = 1234) -> DataFrame:
     """Shared slope over years and each entity's intercept, fitted on the training split."""
-    split = forecast_split(panel, entity, fraction, seed)
-    train = split.where(F.col("split") == "train")
-    coeffs = fc.trend_coefficients(panel, train, entity, "census_year", SIZE)
-    return coeffs.select(entity, "training_rows", "slope", "intercept")
+    return _fitted(panel, entity, fraction, seed).select(entity, "training_rows", "slope", "intercept")
 
 
 def forecast_holdout_accuracy(panel: DataFrame, entity: str = AREA, fraction: float = 0.8,
@@ -55,10 +59,7 @@ def household_size_forecast(panel: DataFrame, entity: str = AREA,
     Fitted on the training split only; NULL for an entity without training
     rows or when the slope is undefined.  Sorted by year, then entity.
     """
-    split = forecast_split(panel, entity, fraction, seed)
-    train = split.where(F.col("split") == "train")
-    coeffs = fc.trend_coefficients(panel, train, entity, "census_year", SIZE)
-    out = fc.predict_periods(coeffs, entity, years)
+    out = fc.predict_periods(_fitted(panel, entity, fraction, seed), entity, years)
     return sort_rows(out, ["census_year", entity]) if sort else out
 
 

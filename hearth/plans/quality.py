@@ -94,19 +94,20 @@ def quality_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
     for name, df in tables.items():
         columns = df.columns
         year = YEAR_COLUMN[name]
+        # Copies, then cells, then the whole table: each step works on the one before.
         distinct = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
-        summary = distinct.agg(
-            F.sum("_n").alias("rows"), (F.sum("_n") - F.count(F.lit(1))).alias("repeated_rows"),
-            F.sum(F.when(F.col("value").isNull(), F.col("_n")).otherwise(0)).alias("null_values"),
+        keys = [c for c in columns if c not in ("value", "unit", "published_at")]
+        revised = (F.min("published_at") != F.max("published_at") if "published_at" in columns
+                   else F.lit(None).cast("boolean"))
+        cells = distinct.groupBy(*keys).agg(
+            F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_distinct"),
+            F.sum(F.when(F.col("value").isNull(), F.col("_n")).otherwise(0)).alias("_nulls"),
+            F.coalesce(revised, F.lit(False)).alias("_revised"))
+        summary = cells.agg(
+            F.sum("_rows").alias("rows"), (F.sum("_rows") - F.sum("_distinct")).alias("repeated_rows"),
+            F.sum("_nulls").alias("null_values"), F.count_if("_revised").alias("revised_cells"),
             F.min(year).alias("first_year"), F.max(year).alias("last_year"))
-        if "published_at" in columns:
-            keys = [c for c in columns if c not in ("value", "unit", "published_at")]
-            spans = distinct.groupBy(*keys).agg(F.min("published_at").alias("_first"),
-                                          F.max("published_at").alias("_last"))
-            revised = spans.agg(F.count(F.when(F.col("_first") != F.col("_last"), 1))
-                                .alias("revised_cells"))
-            summary = summary.crossJoin(revised)
-        else:
+        if "published_at" not in columns:
             summary = summary.withColumn("revised_cells", F.lit(None).cast("bigint"))
         lines.append(summary.select(
             F.lit(name).alias("table_name"), F.col("rows").cast("bigint"),
