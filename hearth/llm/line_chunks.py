@@ -1,15 +1,18 @@
 """Remove runs of lines that documents share.
 
-A document's lines are cut into chunks at the low points of a rolling hash over
-two lines in a row.  A cut depends on the few lines around it alone, so a passage
-is cut alike wherever it stands in a document, and chunks between cuts have two
-lines at least.  A chunk of several lines that occurs more than once in the corpus
-stays where it comes first, by document id, text and place, and is removed
-elsewhere, once its text has been compared with the first one's.
-
-Chunks with fewer than ``LEAST_WORDS`` words stay: short runs of lines repeat by
-chance.  Null texts stay null, and documents may become empty.  Rows that repeat
-an id and a text are treated alike.
+A run of ``LEAST_LINES`` lines and ``LEAST_WORDS`` words or more that occurs more
+than once in the corpus stays where it comes first, by document id, text and place,
+and is removed elsewhere.  Shorter runs stay, as they repeat by chance, and so does
+a single line of any length.
+
+Runs of any length are found by the shortest ones of that size: those that begin
+and those that end at each line.  Every line of a longer shared run lies in one of
+them that is shared too, so the run goes whole, whatever stands around it; only blank
+lines at its ends may stay.  Runs are the same if the SHA-256 digests of their texts
+are.  Each line stays where it comes first in the corpus.
+
+Null texts stay null, and documents may become empty.  Rows that repeat an id and a
+text are treated alike.
 """
 
 from __future__ import annotations
@@ -23,63 +26,66 @@ LEAST_LINES, LEAST_WORDS = 2, 8
 
 
 def line_chunks(text: str = "text") -> Column:
-    """The chunks of a text, in order: joined by line ends they are the text."""
-    def chunks(lines: Column) -> Column:
-        rolling = F.transform(lines, lambda line, i: F.xxhash64(F.get(lines, i - 1), line))
-        ends = F.flatten(F.transform(F.array(rolling), lambda hashes: F.filter(F.transform(
-            hashes, lambda x, i: F.when(
-                (i == F.size(hashes) - 1)
-                | ((x < F.get(hashes, i - 1)) & (x < F.get(hashes, i + 1))), i + 1)),
-            lambda end: end.isNotNull())))
-        return F.transform(F.array(ends), lambda ends: F.transform(ends, lambda end, i: (
-            F.array_join(F.slice(lines, F.coalesce(F.get(ends, i - 1), F.lit(0)) + 1,
-                                 end - F.coalesce(F.get(ends, i - 1), F.lit(0))), "\n"))))
-
-    # The lambda binds the lines, which are then split once and not per use.
-    return F.flatten(F.flatten(F.transform(F.array(F.split(F.col(text), "\n")), chunks)))
-
-
-def _large(chunk: Column) -> Column:
-    return ((F.size(F.split(chunk, "\n")) >= LEAST_LINES)
-            & (F.size(F.split(chunk, r"\s+")) >= LEAST_WORDS))
+    """The lines of a text, in order: joined by line ends they are the text."""
+    return F.split(F.col(text), "\n")
+
+
+def _shortest_runs(lines: Column) -> Column:
+    """``start`` and ``end`` of the shortest large runs that begin or end at a line with words."""
+    # The line of each word; of a long line, as many words as a run needs.
+    owners = F.flatten(F.transform(lines, lambda line, i: F.array_repeat(i, F.least(
+        F.lit(LEAST_WORDS), F.size(F.filter(F.split(line, r"\s+", LEAST_WORDS + 2),
+                                            lambda word: word != ""))))))
+
+    def runs(owners: Column) -> Column:
+        after = F.transform(owners, lambda line, k: F.when(
+            (k == 0) | (F.get(owners, k - 1) != line), F.struct(
+                line.alias("start"), F.when(F.get(owners, k + LEAST_WORDS - 1).isNotNull(), F.greatest(
+                    line + LEAST_LINES - 1, F.get(owners, k + LEAST_WORDS - 1))).alias("end"))))
+        before = F.transform(owners, lambda line, k: F.when(
+            (k == F.size(owners) - 1) | (F.get(owners, k + 1) != line), F.struct(
+                F.when(F.get(owners, k - LEAST_WORDS + 1).isNotNull(), F.least(
+                    line - LEAST_LINES + 1, F.get(owners, k - LEAST_WORDS + 1))).alias("start"),
+                line.alias("end"))))
+        return F.array_distinct(F.concat(after, before))
+
+    # The lambda binds the owners, which are then computed once and not per use.
+    return F.filter(F.flatten(F.transform(F.array(owners), runs)),
+                    lambda run: (run["start"] >= 0) & (run["end"] < F.size(lines)))
 
 
 def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """``docs`` with shared chunks removed from ``text``, and ``removed_chunks``.
+    """``docs`` with shared runs removed from ``text``; ``removed_chunks`` counts their lines.
 
     The columns ``doc_id`` and ``text`` are read.
     """
     docs = docs.drop("removed_chunks")
-    chunked = docs.where(F.col("text").isNotNull()).select(
-        "doc_id", row_key().alias("key"), line_chunks().alias("chunks"))
-    places = stored(chunked.select("doc_id", "key", F.explode(F.filter(F.transform(
-        "chunks", lambda chunk, i: F.when(_large(chunk), F.struct(
-            i.alias("place"), F.xxhash64(chunk).alias("hash")))), lambda x: x.isNotNull()))
-        .alias("found")).select("doc_id", "key", "found.*").distinct(), "places")
-    where = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "key", "place")
-    repeated = (places.groupBy("hash").agg(F.min(where).alias("first"), F.count("*").alias("n"))
-                .where("n > 1").select("hash", "first"))
-    shared = stored(places.join(repeated, "hash").select(
-        "key", "place", "hash", (F.col("first") == where).alias("is_first")), "shared")
-
-    # Texts of shared chunks only; each is compared with the first one's bytes.
-    wanted = shared.groupBy("key").agg(F.collect_list(F.struct("place", "hash", "is_first"))
-                                       .alias("wanted")).withColumnRenamed("key", "_key")
-    texts = stored(chunked.join(wanted, F.col("key") == F.col("_key"))
-                   .select("key", "chunks", F.explode("wanted").alias("found"))
-                   .select("key", "found.*", F.get("chunks", F.col("found.place")).alias("chunk")),
-                   "chunks")
-    first = texts.where("is_first").select("hash", F.col("chunk").alias("first_chunk")).distinct()
-    removed = (texts.where("not is_first").join(first, "hash").where("chunk = first_chunk")
-               .groupBy("key").agg(F.collect_set("place").alias("_removed"))
-               .withColumnRenamed("key", "_key"))
-    removed = stored(removed, "removed")
-    left = F.array_join(F.filter(line_chunks(), lambda chunk, i: ~F.array_contains("_removed", i)),
-                        "\n")
+
+    def digested(lines: Column) -> Column:
+        return F.transform(_shortest_runs(lines), lambda run: F.struct(
+            run["start"].alias("start"), run["end"].alias("end"), F.unhex(F.sha2(F.array_join(F.slice(
+                lines, run["start"] + 1, run["end"] - run["start"] + 1), "\n"), 256)).alias("digest")))
+
+    # The lambda binds the lines, which are then split once and not per use.
+    places = stored(docs.where(F.col("text").isNotNull()).select(
+        "doc_id", row_key().alias("key"), F.explode(F.flatten(F.transform(
+            F.array(line_chunks()), digested))).alias("run")).select("doc_id", "key", "run.*"), "places")
+    where = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "key", "start")
+    repeated = (places.groupBy("digest").agg(F.min(where).alias("first"), F.max(where).alias("last"))
+                .where("first != last").select("digest", "first"))
+    # A run that overlaps the first one loses only the lines behind it.
+    behind = F.when(F.col("first.key") == F.col("key"),
+                    F.col("first.start") + F.col("end") - F.col("start") + 1)
+    removed = stored(places.join(repeated, "digest").where(F.col("first") != where)
+                     .groupBy(F.col("key").alias("_key")).agg(F.array_distinct(F.flatten(F.collect_set(
+                         F.sequence(F.greatest("start", behind), "end")))).alias("_removed")), "removed")
+    left = F.flatten(F.transform(F.array(line_chunks()), lambda lines: F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_removed"),
+        lambda i: F.get(lines, i))))
     marked = docs.join(removed, row_key() == F.col("_key"), "left")
     return marked.select(
-        *[F.when(F.col("_removed").isNull(), F.col("text")).otherwise(left).alias("text")
-          if c == "text" else F.col(c) for c in docs.columns],
+        *[F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
+          .alias("text") if c == "text" else F.col(c) for c in docs.columns],
         F.coalesce(F.size("_removed"), F.lit(0)).alias("removed_chunks"))
 
 

@@ -92,6 +92,33 @@ def test_shared_lines_stay_once(spark):
     assert all("\n".join(r["chunks"]) == r["text"] for r in chunks.collect())
 
 
+def _without_shared_runs(texts):
+    """Brute force: every run of two lines and eight words that occurred before goes."""
+    seen, left = {}, []
+    for number, text in enumerate(texts):
+        lines, gone = text.split("\n"), set()
+        for i in range(len(lines)):
+            for j in range(i + 2, len(lines) + 1):
+                if len(" ".join(lines[i:j]).split()) >= 8:
+                    doc, start = seen.setdefault(tuple(lines[i:j]), (number, i))
+                    if (doc, start) != (number, i):
+                        gone |= set(range(max(i, start + j - i) if doc == number else i, j))
+        left.append("\n".join(x for i, x in enumerate(lines) if i not in gone))
+    return left
+
+
+def test_shared_runs_go_whole(spark):
+    # Made-up lines: few different ones, short and long, so that runs of all sizes repeat.
+    rng = np.random.default_rng(3)
+    pool = ["a", "b c", "d e f", "g h i j k", LINE, f"{LINE} more"] + [f"x{i} y z" for i in range(9)]
+    texts = ["\n".join(rng.choice(pool, rng.integers(1, 12))) for _ in range(150)]
+    texts += [f"own {i}\nfirst {LINE}\nsecond {LINE}\nrest {i}" for i in range(3)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["text"] for r in line_chunks.drop_repeated_chunks(docs).collect()}
+    assert [found[i] for i in range(len(texts))] == _without_shared_runs(texts)
+    assert found[151] == "own 1\nrest 1"
+
+
 @pytest.mark.parametrize("block", [40, 8192])
 def test_nearest_rows_are_exact(spark, monkeypatch, block):
     monkeypatch.setattr(vector_search, "CANDIDATES", block)
