@@ -164,8 +164,12 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
 
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """The rows of ``docs`` in which no benchmark window occurs."""
-    found = stored(find_passages(docs, benchmark, window)
+    """The rows of ``docs`` in which no full benchmark window occurs.
+
+    Items shorter than a window drop nothing: a word or two of them are in many
+    clean documents.  :func:`mark_contamination` lists where they occur.
+    """
+    found = stored(find_passages(docs, benchmark.where(F.size(words()) >= window), window)
                    .select(F.col("key").alias("_hit_key")).distinct(), "contaminated")
     return docs.join(found, row_key() == F.col("_hit_key"), "left_anti")
 

@@ -270,7 +270,10 @@ def test_benchmark_passages_against_all_windows(spark, odd_rows):
     for row in found.collect():
         assert (row["n_words"], row["n_hit"], row["items"]) == _passages(row["text"], windows)
     clean = contamination.clean_documents(odd_rows, benchmark)
-    assert clean.count() == found.where("not contaminated").count()
+    full = {window: owners for window, owners in windows.items() if len(window) == 10}
+    expected = [row for row in odd_rows.collect() if not _passages(row["text"], full)[1]]
+    assert sorted(clean.collect(), key=repr) == sorted(expected, key=repr)
+    assert "kurz" in [row["text"] for row in expected]  # a short item, reported but kept
     assert contamination.clean_documents(odd_rows, benchmark.limit(0)).count() == len(ROWS)
 
 
