@@ -13,6 +13,9 @@ DataFrames, and the job that applies it to the landed tables of a folder:
   near_duplicates classes of texts that are nearly the same
   quality         additive model of text quality
   contamination   benchmark passages found in documents
+  conversations   conversations repaired with the fewest edits
+  quality_rules   learned decision lists that keep or drop texts
+  lexical_search  documents ranked by the words of search texts
 
 Tables given to the operators may have any other columns; names that begin with an
 underscore are reserved.
