@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hearth.functions.arithmetic import ratio
 from hearth.plans import approx as ax
-from hearth.plans import areas
+from hearth.plans import area_types, areas, cohorts, missing, regional, scoring
 from hearth.plans import demand as dm
 from hearth.plans import dwellings as dw
 from hearth.plans import forecast as fcp
@@ -49,14 +49,15 @@ REPORT_TABLES = {
 
 
 def _store(report: str, df: DataFrame, store: bool) -> DataFrame:
-    """Store ``df`` as its report table if absent, and return ``df`` itself.
+    """Store ``df`` as its report table if absent.
 
-    Returning the plan (not the stored table) keeps the result's schema the
-    same whether or not the table was written by this call.
+    Returns the rows just written, so that the report isn't computed twice; where a
+    table was there already, ``df`` itself, which follows the sources as they are now.
     """
     if store:
         namespace, name = REPORT_TABLES[report]
-        write_table(df, namespace, name)
+        if write_table(df, namespace, name) == "created":
+            return df.sparkSession.table(f"`{namespace}`.`{name}`").select(*df.columns)
     return df
 
 
@@ -559,6 +560,52 @@ def projection_accuracy_by_scenario(spark: SparkSession, data_dir: str) -> DataF
                                                    population_components(spark, data_dir, store=False))
 
 
+def regional_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The small-area based reports for every county, each as if run for it alone."""
+    return regional.regional_reports(*[_src(spark, data_dir, cube) for cube in (
+        "hh_reference_person", "hh_composition", "hh_accommodation", "housing_stock_areas")])
+
+
+def score_new_census(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """The 2022 census scored with a stored model of household size.
+
+    ``model`` is the folder of a model stored earlier.  Without it, one is fitted on the
+    censuses before 2022 and stored in a new folder first.
+    """
+    panel = household_size_by_area(spark, data_dir)
+    if model is None:
+        model = new_work_dir(spark, "size-model")
+        scoring.train_size_model(panel.where("census_year < 2022"), model)
+    return scoring.score_census(panel.where("census_year = 2022"), model).select(
+        "area_id", "county_and_city", "average_persons_per_household", "prediction", "departure")
+
+
+def reconciled_household_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Households of every small area, county and the state for 2023-2026, adding up."""
+    return cohorts.reconciled_household_forecast(_src(spark, data_dir, "hh_composition"))
+
+
+def household_ages_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every small area's households by age of reference person in 2026."""
+    return cohorts.household_ages_by_area(*[_src(spark, data_dir, name) for name in (
+        "hh_reference_person", "hh_composition", "population_projection")])
+
+
+def household_cohorts_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Households by county and age band to 2047, each cohort moved on step by step."""
+    return cohorts.household_cohorts_by_county(_src(spark, data_dir, "hh_reference_person"))
+
+
+def housing_area_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Small areas grouped by their housing profile of 2022."""
+    return area_types.housing_area_types(area_profile(spark, data_dir).where("census_year = 2022"))
+
+
+def derive_missing_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Absent and suppressed reference-person cells, recovered from their subtotals."""
+    return missing.derive_missing_cells(_src(spark, data_dir, "hh_reference_person"))
+
+
 # ------------------------------------------------------------------ catalog
 
 def create_databases(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

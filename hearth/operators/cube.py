@@ -29,13 +29,6 @@ def slice_cube(df: DataFrame, members: Mapping[str, object] | None = None,
     return df.where(cond)
 
 
-def project_columns(df: DataFrame, keep: Sequence[str] | None = None,
-                    drop: Sequence[str] = ()) -> DataFrame:
-    """Keep the named columns (all when ``keep`` is None), then drop others."""
-    out = df.select(*keep) if keep is not None else df
-    return out.drop(*drop) if drop else out
-
-
 def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     """Rename columns; renaming a column that is absent does nothing."""
     present = {old: new for old, new in mapping.items() if old in df.columns}
@@ -47,9 +40,17 @@ def sort_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.orderBy(*keys)
 
 
-def scale_measures(df: DataFrame, factor: float, columns: Iterable[str]) -> DataFrame:
-    """Multiply the named measure columns by ``factor`` (thousands -> persons)."""
-    return df.withColumns({c: F.col(c) * F.lit(float(factor)) for c in columns})
+def scale_measures(df: DataFrame, factor: float, columns: Iterable[str] | None = None,
+                   exclude: Iterable[str] = ()) -> DataFrame:
+    """Multiply measure columns by ``factor`` (thousands -> persons).
+
+    These are ``columns``, or all columns of floating-point numbers when it is None, in
+    either case without those in ``exclude``.
+    """
+    if columns is None:
+        columns = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
+    skip = set(exclude)
+    return df.withColumns({c: F.col(c) * F.lit(float(factor)) for c in columns if c not in skip})
 
 
 def pair_measures(df: DataFrame, keys: Sequence[str], label: str,
@@ -162,20 +163,34 @@ def future_grid(df: DataFrame, entity: str, period: str, periods: Sequence[int],
     return members.crossJoin(F.broadcast(grid))
 
 
-def attach_scalars(df: DataFrame, lookup: DataFrame, what: str = "lookup") -> DataFrame:
+def attach_scalars(df: DataFrame, lookup: DataFrame, what: str = "lookup",
+                   by: Sequence[str] = (), missing: str = "error") -> DataFrame:
     """Attach the columns of a one-row ``lookup`` to every row of ``df``.
 
-    The lookup is reduced by a global aggregation that fails unless it has
-    exactly one row, so the broadcast side is provably a single row.
+    With ``by``, the lookup holds one row per group of these keys, and every row gets
+    its own group's.  Several rows for one group are an error.  So is none, unless
+    ``missing='null'``, which attaches NULLs.
+
+    The lookup is reduced to one row (per group) by an aggregation before the join.
+    Without ``by``, the broadcast side is therefore provably a single row.
     """
-    cols = lookup.columns
-    one = lookup.agg(F.count(F.lit(1)).alias("_rows"), *[F.first(c).alias(c) for c in cols])
-    guard = F.when(F.col("_rows") != 1, F.raise_error(
-        F.concat(F.lit(f"expected exactly one {what} row, found "),
-                 F.col("_rows").cast("string")).cast("string"))).otherwise(F.lit(True))
+    if missing not in ("error", "null"):
+        raise ValueError(f"missing must be 'error' or 'null', not {missing!r}")
+    cols = [c for c in lookup.columns if c not in by]
+    one = lookup.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows"), *[F.first(c).alias(c) for c in cols])
+    if by:
+        joined = df.join(one, list(by), "left")
+    elif missing == "error":
+        joined = one
+    else:
+        joined = df.crossJoin(F.broadcast(one))
+    rows = F.coalesce("_rows", F.lit(0))
+    wrong = rows != 1 if missing == "error" else rows > 1
+    guard = F.when(wrong, F.raise_error(F.concat(
+        F.lit(f"expected exactly one {what} row, found "), rows.cast("string")))).otherwise(F.lit(True))
     # A filter, unlike an unused column, cannot be pruned away by the optimizer.
-    one = one.where(guard.cast("boolean")).drop("_rows")
-    return df.crossJoin(F.broadcast(one))
+    checked = joined.where(guard.cast("boolean")).drop("_rows")
+    return checked if by or missing == "null" else df.crossJoin(F.broadcast(checked))
 
 
 def union_releases(frames: Sequence[DataFrame], column_maps: Sequence[Mapping[str, str]] = (),

@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearth.operators.cube import future_grid
+from hearth.operators.cube import attach_scalars, future_grid
 
 
 def split_bucket(entity: str, period: str, seed: int = 1234) -> Column:
@@ -45,22 +45,25 @@ def split_train_test(df: DataFrame, entity: str, period: str, fraction: float =
         "split", F.when(F.col("bucket") < F.lit(fraction * 100), "train").otherwise("test"))
 
 
-def fit_trend(panel: DataFrame, entity: str, x: str, y: str) -> DataFrame:
+def fit_trend(panel: DataFrame, entity: str, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
     """Per distinct entity of ``panel``: training rows, shared slope, own intercept.
 
     Rows with NULL ``y`` aren't trained on, but their entities are listed: one
     without training rows gets ``training_rows`` 0 and a NULL intercept (no
     fallback to another entity's level).  The slope is NULL when every entity's
     years are constant.  ``mx`` and ``my`` are the entity's means.
+
+    With ``by``, every group of these keys has a trend of its own: its entities
+    share a slope that nothing outside the group affects.
     """
     xs, ys = F.col(x).cast("double"), F.col(y).cast("double")
-    per_entity = panel.groupBy(entity).agg(
+    per_entity = panel.groupBy(*by, entity).agg(
         F.count(ys).alias("training_rows"), F.regr_avgx(ys, xs).alias("mx"),
         F.regr_avgy(ys, xs).alias("my"), F.regr_sxy(ys, xs).alias("_sxy"),
         F.regr_sxx(ys, xs).alias("_sxx"))
-    slope = per_entity.agg(F.try_divide(F.sum("_sxy"), F.sum("_sxx")).alias("slope"))
-    return per_entity.crossJoin(F.broadcast(slope)).select(
-        entity, "training_rows", "slope",
+    slope = per_entity.groupBy(*by).agg(F.try_divide(F.sum("_sxy"), F.sum("_sxx")).alias("slope"))
+    return attach_scalars(per_entity, slope, "slope", by).select(
+        *by, entity, "training_rows", "slope",
         (F.col("my") - F.col("slope") * F.col("mx")).alias("intercept"), "mx", "my")
 
 
@@ -72,7 +75,7 @@ def trend_coefficients(panel: DataFrame, train: DataFrame, entity: str, x: str,
 
 
 def predict_periods(coefficients: DataFrame, entity: str, periods: Sequence[int],
-                    period: str = "census_year") -> DataFrame:
+                    period: str = "census_year", by: Sequence[str] = ()) -> DataFrame:
     """``my + slope * (period - mx)`` for every entity and each future period.
 
     The periods are a short fixed list, so that side of the cross join is
@@ -80,7 +83,7 @@ def predict_periods(coefficients: DataFrame, entity: str, periods: Sequence[int]
     """
     scored = future_grid(coefficients, entity, period, periods, distinct=False)
     prediction = F.col("my") + F.col("slope") * (F.col(period).cast("double") - F.col("mx"))
-    return scored.select(period, entity, prediction.alias("prediction"))
+    return scored.select(*by, period, entity, prediction.alias("prediction"))
 
 
 # ----------------------------------------------------------------- MLlib stages

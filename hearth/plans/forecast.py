@@ -23,11 +23,12 @@ def forecast_split(panel: DataFrame, entity: str = AREA, fraction: float = 0.8,
     return fc.split_train_test(panel, entity, "census_year", fraction, seed)
 
 
-def _fitted(panel: DataFrame, entity: str, fraction: float, seed: int) -> DataFrame:
+def _fitted(panel: DataFrame, entity: str, fraction: float, seed: int,
+            by: Sequence[str] = ()) -> DataFrame:
     """The trend's coefficients; sizes outside the training split are hidden from it."""
     split = forecast_split(panel, entity, fraction, seed)
     training = split.withColumn(SIZE, F.when(F.col("split") == "train", F.col(SIZE)))
-    return fc.fit_trend(training, entity, "census_year", SIZE)
+    return fc.fit_trend(training, entity, "census_year", SIZE, by)
 
 
 def household_size_trend(panel: DataFrame, entity: str = AREA, fraction: float = 0.8,
@@ -53,14 +54,16 @@ def forecast_holdout_accuracy(panel: DataFrame, entity: str = AREA, fraction: fl
 
 def household_size_forecast(panel: DataFrame, entity: str = AREA,
                             years: Sequence[int] = FORECAST_YEARS, fraction: float = 0.8,
-                            seed: int = 1234, sort: bool = True) -> DataFrame:
+                            seed: int = 1234, sort: bool = True,
+                            by: Sequence[str] = ()) -> DataFrame:
     """Predicted household size per entity for each of ``years``.
 
     Fitted on the training split only; NULL for an entity without training
-    rows or when the slope is undefined.  Sorted by year, then entity.
+    rows or when the slope is undefined.  Sorted by year, then entity.  With
+    ``by``, each group of these keys has its own slope.
     """
-    out = fc.predict_periods(_fitted(panel, entity, fraction, seed), entity, years)
-    return sort_rows(out, ["census_year", entity]) if sort else out
+    out = fc.predict_periods(_fitted(panel, entity, fraction, seed, by), entity, years, by=by)
+    return sort_rows(out, [*by, "census_year", entity]) if sort else out
 
 
 def county_index(panel: DataFrame, entity: str = AREA) -> DataFrame:

@@ -146,21 +146,21 @@ def _size(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     return paired.withColumn("average_persons_per_household", ratio("persons", "households"))
 
 
-def current_household_size(composition: DataFrame) -> DataFrame:
+def current_household_size(composition: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Persons per private household per county and census year, current release."""
-    cells = composition_cells(composition, carry=["county_and_city"])
-    return _size(cells, ["county_and_city", "census_year"])
+    cells = composition_cells(composition, carry=[*by, "county_and_city"])
+    return _size(cells, [*by, "county_and_city", "census_year"])
 
 
-def legacy_household_size(legacy: DataFrame) -> DataFrame:
+def legacy_household_size(legacy: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Persons per private household per area label and census year, older releases."""
     rows = slice_cube(legacy, {"type_of_household": L.LEGACY_ALL_HOUSEHOLDS,
                                "statistic_label": [L.LEGACY_HOUSEHOLDS, L.LEGACY_PERSONS]})
-    rows = rows.select("statistic_label", "censusyear", "province_county_or_city",
+    rows = rows.select(*by, "statistic_label", "censusyear", "province_county_or_city",
                        "value").distinct()
-    paired = pair_measures(rows, ["province_county_or_city", "censusyear"], "statistic_label",
+    paired = pair_measures(rows, [*by, "province_county_or_city", "censusyear"], "statistic_label",
                            {"households": L.LEGACY_HOUSEHOLDS, "persons": L.LEGACY_PERSONS})
-    return paired.select("province_county_or_city", "censusyear", "households", "persons")
+    return paired.select(*by, "province_county_or_city", "censusyear", "households", "persons")
 
 
 # Column names of the older releases -> the current release's names.
@@ -168,18 +168,19 @@ LEGACY_COLUMNS = {"province_county_or_city": "county_and_city", "censusyear": "c
 
 
 def household_size(composition: DataFrame, legacy: DataFrame,
-                   label_map: DataFrame | None = None) -> DataFrame:
+                   label_map: DataFrame | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Average persons per private household per area label and census year.
 
     Stacks the current small-area release (summed to counties) and the two
     older county releases.  Area labels are not merged unless ``label_map``
     (columns ``legacy_label``, ``matched_county``) is given: then mapped
     older labels take their county's name, and rows meeting on one county
-    and year have persons and households summed before dividing.
+    and year have persons and households summed before dividing.  ``by`` adds
+    keys that the current and the older releases have, such as a region.
     """
-    current = current_household_size(composition).select(
-        "county_and_city", "census_year", "households", "persons")
-    older = rename_columns(legacy_household_size(legacy), LEGACY_COLUMNS)
+    current = current_household_size(composition, by).select(
+        *by, "county_and_city", "census_year", "households", "persons")
+    older = rename_columns(legacy_household_size(legacy, by), LEGACY_COLUMNS)
     if label_map is not None:
         mapping = label_map.where(F.col("matched_county").isNotNull()).select(
             F.col("legacy_label").alias("county_and_city"), "matched_county")
@@ -187,11 +188,11 @@ def household_size(composition: DataFrame, legacy: DataFrame,
                  .withColumn("county_and_city",
                              F.coalesce("matched_county", "county_and_city"))
                  .drop("matched_county"))
-        stacked = union_releases([current, older]).groupBy("county_and_city", "census_year").agg(
+        stacked = union_releases([current, older]).groupBy(*by, "county_and_city", "census_year").agg(
             F.sum("households").alias("households"), F.sum("persons").alias("persons"))
     else:
         stacked = union_releases([current, older])
-    return stacked.select("county_and_city", "census_year",
+    return stacked.select(*by, "county_and_city", "census_year",
                           ratio("persons", "households").alias("average_persons_per_household"))
 
 

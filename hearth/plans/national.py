@@ -29,22 +29,23 @@ def _members(df: DataFrame, column: str) -> list:
 
 
 def population_components(cube: DataFrame, scaled: Sequence[str] = L.SCALED_COMPONENTS,
-                          members: Sequence[str] | None = None) -> DataFrame:
+                          members: Sequence[str] | None = None,
+                          by: Sequence[str] = ()) -> DataFrame:
     """One row per year, one column per component, plus population change.
 
     ``scaled`` components are multiplied by 1000; others stay in thousands.
     A source ``Population change`` component is replaced by the computed
     change against the previous year present, with its percentage of the
     previous population.  With several statistic labels the change runs
-    within each label.
+    within each label, and with ``by`` (such as a region) within each group.
     """
     members = list(members) if members is not None else _members(cube, "component")
     members = [m for m in members if normalize_name(m) != normalize_name(
         L.POPULATION_CHANGE_COMPONENT)]
-    wide = pivot_wide(cube, ["statistic_label", "year"], "component", members=members,
+    wide = pivot_wide(cube, [*by, "statistic_label", "year"], "component", members=members,
                       what="statistic_label, year and component")
     wide = scale_measures(wide, THOUSAND, [normalize_name(m) for m in scaled if m in members])
-    changed = period_change(wide, "population", "year", by=["statistic_label"])
+    changed = period_change(wide, "population", "year", by=[*by, "statistic_label"])
     return changed.drop("statistic_label")
 
 
@@ -65,15 +66,19 @@ def _total_first(members: Sequence[str], total: str) -> list[str]:
 
 
 def migration_by_age(cube: DataFrame, flow: str = L.IMMIGRANTS, sex: str | None = L.BOTH_SEXES,
-                     age_groups: Sequence[str] | None = None) -> DataFrame:
-    """Flow per year (and sex when ``sex`` is None), one column per age band, in persons."""
+                     age_groups: Sequence[str] | None = None,
+                     by: Sequence[str] = ()) -> DataFrame:
+    """Flow per year (and sex when ``sex`` is None), one column per age band, in persons.
+
+    With ``by``, one row per group of these keys and year.
+    """
     members = {"inward_or_outward_flow": flow}
     if sex is not None:
         members["sex"] = sex
     sliced = slice_cube(cube, members)
     ages = _total_first(age_groups if age_groups is not None
                         else _members(sliced, "age_group"), L.ALL_AGES)
-    keys = ["year"] if sex is not None else ["year", "sex"]
+    keys = [*by, "year"] if sex is not None else [*by, "year", "sex"]
     wide = pivot_wide(sliced, keys, "age_group", members=ages, what="year and age group")
     return scale_measures(wide, THOUSAND, [normalize_name(a) for a in ages])
 
@@ -92,30 +97,32 @@ def net_migration_by_age(cube: DataFrame, sex: str = L.BOTH_SEXES) -> DataFrame:
 
 
 def projection_by_scenario(cube: DataFrame, age_group: str = L.ALL_AGES,
-                           sex: str = L.BOTH_SEXES) -> DataFrame:
+                           sex: str = L.BOTH_SEXES, by: Sequence[str] = ()) -> DataFrame:
     """Projected population per year, one column per scenario, in persons.
 
     Every ``-`` is deleted from the scenario label before it is normalised
-    into a column name (``Method - M1F1`` -> ``method_m1f1``).
+    into a column name (``Method - M1F1`` -> ``method_m1f1``).  With ``by``, one
+    row per group of these keys and year.
     """
     sliced = clean_labels(slice_cube(cube, {"age_group": age_group, "sex": sex}),
                           "criteria_for_projection", "-", "")
     scenarios = _members(sliced, "criteria_for_projection")
-    wide = pivot_wide(sliced, ["year"], "criteria_for_projection", members=scenarios,
+    wide = pivot_wide(sliced, [*by, "year"], "criteria_for_projection", members=scenarios,
                       what="year and scenario")
     return scale_measures(wide, THOUSAND, [normalize_name(s) for s in scenarios])
 
 
 def projection_by_age(cube: DataFrame, scenario: str | None = L.DEFAULT_SCENARIO,
-                      sex: str = L.BOTH_SEXES, years: Sequence[int] | None = None) -> DataFrame:
+                      sex: str = L.BOTH_SEXES, years: Sequence[int] | None = None,
+                      by: Sequence[str] = ()) -> DataFrame:
     """Projected population per age band (and scenario when ``scenario`` is None),
-    one column per projection year, in persons."""
+    one column per projection year, in persons; ``by`` adds keys to the rows."""
     members = {"sex": sex}
     if scenario is not None:
         members["criteria_for_projection"] = scenario
     sliced = slice_cube(cube, members)
     years = sorted(years if years is not None else _members(sliced, "year"))
-    keys = ["age_group"] if scenario is not None else ["criteria_for_projection", "age_group"]
+    keys = [*by, *([] if scenario is not None else ["criteria_for_projection"]), "age_group"]
     wide = pivot_wide(sliced, keys, "year", members=years, names={y: str(y) for y in years},
                       what="age group and year")
     return scale_measures(wide, THOUSAND, [str(y) for y in years])

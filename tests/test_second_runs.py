@@ -32,7 +32,10 @@ def _cells(spark, *rows):
 
 
 def test_a_replaced_source_gives_new_figures(spark, data_root, folder):
-    shutil.copytree(f"{data_root}/sf0.001", folder)
+    # Contents only: the given files may be read-only.
+    os.makedirs(folder)
+    for name in os.listdir(f"{data_root}/sf0.001"):
+        shutil.copyfile(f"{data_root}/sf0.001/{name}", f"{folder}/{name}")
     path = f"{folder}/population_change.parquet"
     first = {r["census_year"]: r["population"] for r in
              jobs.dwelling_mix(spark, folder, store=False).collect()}
