@@ -12,10 +12,11 @@ then compared by their sequences themselves and linked if these have a similarit
 of ``SIMILARITY`` or more, as weighted or as distinct sequences.  Classes are the
 connected components of the links.
 
-In a band's group of texts, a few are compared with all others at a time, until
-those left are known to be in one class.  So a group of many near copies takes a
-few comparisons per text, and still no pair of candidates from different classes
-is left out.
+In a band's group, every text is first compared with a central one.  Texts that are
+still in different classes are then compared with each other: in small groups all of
+them, in large ones those that can be similar by the word sequences that few texts
+hold.  So a group of many near copies takes a few comparisons per text, and still no
+similar pair of candidates is left out.
 
 Equal texts are always in one class.  A text of fewer words is one sequence; texts
 without words are equal or not alike.  Documents with null text are in no class
@@ -40,11 +41,14 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, BAND_SIZE = 24, 6
 REGISTERS = BANDS * BAND_SIZE
-#: Texts of a band's group that are compared with all others in one round.
-PIVOTS = 16
+#: Groups of a band up to this size are compared pair by pair.
+SMALL_GROUP = 16
+#: A word sequence is rare if up to this many texts of large groups hold it.
+RARE = 10
 
 WORD = re.compile(r"\w+")
 REMEMBERED_WORDS = 400_000
+REMEMBERED_TEXTS = 8
 #: Text that is turned into signatures at a time.
 SLICE_BYTES = 400_000
 
@@ -174,44 +178,111 @@ def _shingles(text: str) -> Counter:
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    last, shingles = None, Counter()
+    known: dict[bytes, Counter] = {}
     for batch in batches:
         keep = []
         for key, one, other in zip(*(batch.column(x) for x in ("b", "text_b", "text_a")),
                                    strict=True):
-            if key != last:
-                last, shingles = key, _shingles(one.as_py())
-            keep.append(similarity(shingles, _shingles(other.as_py())) >= SIMILARITY)
+            key = key.as_py()
+            if key not in known:
+                if len(known) == REMEMBERED_TEXTS:
+                    known.clear()
+                known[key] = _shingles(one.as_py())
+            keep.append(similarity(known[key], _shingles(other.as_py())) >= SIMILARITY)
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
 def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (``a``, ``b``) of nodes whose texts are similar."""
+    """The pairs (``a``, ``b``) of nodes whose texts are similar; many may have one ``b``."""
     a = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
     b = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(
-        _similar, "a binary, b binary")
+    # By number, so that Spark doesn't put the few bytes of many comparisons into one task.
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return pairs.join(b, "b").repartition(tasks, "a").join(a, "a").select(
+        "a", "b", "text_a", "text_b").mapInArrow(_similar, "a binary, b binary")
 
 
-def _next_pairs(members: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pivots of every group that still has several classes, and the pairs to compare.
+def _sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct word sequences of texts, and how often each occurs."""
+    hashes = WordHashes()
+    for batch in batches:
+        for some in text_slices(batch, SLICE_BYTES):
+            found, times, owner = weighted_shingles(some.column("text").to_pylist(), hashes)
+            ends = np.append(0, np.cumsum(np.bincount(owner, minlength=len(some)))).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [some.column("node"), pa.ListArray.from_arrays(ends, found.view(np.int64)),
+                 pa.ListArray.from_arrays(ends, times.astype(np.int64))],
+                names=["node", "sequences", "times"])
+
+
+def _both(frame: DataFrame, key: str, *columns: str) -> DataFrame:
+    """Pairs of rows with one ``key``; the columns of either end in ``_a`` or ``_b``."""
+    a, b = (frame.select(key, *(F.col(c).alias(f"{c}_{side}") for c in columns)) for side in "ab")
+    return a.join(b, key)
+
+
+def _pair() -> tuple[Column, Column]:
+    return (F.greatest("node_a", "node_b").alias("a"), F.least("node_a", "node_b").alias("b"))
+
+
+def _may_be_similar(shared: Column, times_a: Column, times_b: Column) -> Column:
+    """Whether two texts can reach ``SIMILARITY``, given the rare sequences they share.
+
+    These are ``shared`` sequences, which occur ``times_a`` and ``times_b`` times.  Beyond
+    them, the texts share at most the common sequences of the one that has fewer.  If
+    shares p and q of two texts can be shared, their weighted similarity is at most
+    pq / (p + q - pq), as it is a sum of such terms over the sequences; it matters for
+    texts that repeat a sequence only.
+    """
+    both = F.least("common_a", "common_b") + shared
+    p = (F.col("common_times_a") + times_a) / F.col("all_times_a")
+    q = (F.col("common_times_b") + times_b) / F.col("all_times_b")
+    return ((both >= SIMILARITY * (F.col("n_a") + F.col("n_b") - both))
+            | (p * q >= SIMILARITY * (p + q - p * q))
+            & ((F.col("all_times_a") > F.col("n_a")) | (F.col("all_times_b") > F.col("n_b"))))
+
+
+def _pairs_of_large_groups(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """All pairs (``a``, ``b``) of different classes in a group that can be similar.
 
-    Pivots are taken outside the group's largest class.
+    In a large group of near copies, a text that isn't similar to the central one has
+    sequences of its own.  Texts are paired if they share a rare one, held by few texts;
+    without, only if nearly all of both is common.
     """
-    sizes = members.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-    largest = (sizes.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("largest"),
-                                           F.count("*").alias("classes"))
-               .where("classes > 1").select("bucket", F.col("largest.component").alias("largest")))
-    pivots = (members.join(largest, "bucket").where("component != largest")
-              .groupBy("bucket", (F.xxhash64("node") % PIVOTS).alias("slot"))
-              .agg(F.min(F.struct("node", "component")).alias("pivot"))
-              .select("bucket", F.col("pivot.node").alias("pivot"),
-                      F.col("pivot.component").alias("pivot_component")))
-    pivots = stored(pivots, "pivots")
-    pairs = (members.join(pivots, "bucket").where("component != pivot_component")
-             .select(F.greatest("node", "pivot").alias("a"), F.least("node", "pivot").alias("b"))
-             .distinct())
-    return pivots, pairs
+    classes = members.select("node", "component").distinct()
+    found = stored(texts.join(classes, "node").select("node", "text").mapInArrow(
+        _sequences, "node binary, sequences array<bigint>, times array<bigint>"), "sequences")
+    places = found.select("node", F.explode(F.arrays_zip("sequences", "times")).alias("x")).select(
+        "node", F.col("x.sequences").alias("sequence"), F.col("x.times").alias("times"))
+    held = places.groupBy("sequence").agg(F.count("*").alias("held")).where(F.col("held") <= RARE)
+    rare = stored(places.join(held, "sequence"), "rare")
+    own = rare.groupBy("node").agg(F.count("*").alias("rare"), F.sum("times").alias("rare_times"))
+    all_times = F.aggregate("times", F.lit(0).cast("bigint"), lambda x, y: x + y)
+    sizes = stored(
+        found.select("node", F.size("sequences").alias("n"), all_times.alias("all_times"))
+        .join(own, "node", "left").na.fill(0, ["rare", "rare_times"]).join(classes, "node").select(
+            "node", "component", "n", (F.col("n") - F.col("rare")).alias("common"), "all_times",
+            (F.col("all_times") - F.col("rare_times")).alias("common_times")), "sizes")
+    measures = ["node", "component", "n", "common", "all_times", "common_times"]
+    divided = F.col("component_a") != F.col("component_b")
+
+    pairs = (_both(rare.where("held > 1"), "sequence", "node", "times").where("node_a > node_b")
+             .groupBy("node_a", "node_b").agg(F.count("*").alias("shared"), *(
+                 F.sum(f"times_{side}").alias(f"times_{side}") for side in "ab")))
+    for side in "ab":
+        pairs = pairs.join(sizes.select(*(F.col(c).alias(f"{c}_{side}") for c in measures)), f"node_{side}")
+    pairs = pairs.where(divided & _may_be_similar(
+        F.col("shared"), F.col("times_a"), F.col("times_b"))).select(*_pair())
+
+    core = stored(members.select("bucket", "node").join(sizes, "node").where(
+        F.greatest(F.col("common_times") / F.col("all_times"), F.col("common") / F.col("n")) >= SIMILARITY), "core")
+    largest = (core.groupBy("bucket", "component").agg(F.count("*").alias("size")).groupBy("bucket")
+               .agg(F.max(F.struct("size", "component"))["component"].alias("largest")))
+    others = core.join(largest, "bucket").where("component != largest")
+    a, b = (frame.select("bucket", *(F.col(c).alias(f"{c}_{side}") for c in measures))
+            for frame, side in ((others, "a"), (core, "b")))
+    return pairs.unionByName(a.join(b, "bucket").where(
+        divided & _may_be_similar(*[F.lit(0)] * 3)).select(*_pair()))
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -227,31 +298,32 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id")).alias("first")
     nodes = stored(sketches.groupBy("node").agg(first, F.first("bands").alias("bands")), "nodes")
     banded = nodes.select("node", F.explode("bands").alias("bucket"))
-    shared = banded.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-    members = stored(banded.join(shared.where("low != high"), "bucket")
-                     .select("bucket", "node", "low"), "members")
-    wanted = (nodes.join(members.select("node").distinct(), "node")
+    sizes = banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    members = stored(banded.join(sizes, "bucket"), "members")
+    # The text that shares most bands with most others.
+    reach = members.groupBy("node").agg(F.sum("size").alias("reach"))
+    centers = (members.join(reach, "node").groupBy("bucket")
+               .agg(F.max(F.struct("reach", "node"))["node"].alias("center")))
+    members = stored(members.join(centers, "bucket").where("node != center"), "members")
+    wanted = (nodes.join(members.select(F.explode(F.array("node", "center")).alias("node")).distinct(), "node")
               .select(F.col("node").alias("_node"), F.col("first.doc_id").alias("_doc_id")))
     texts = stored(docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("_doc_id"))
                              & (F.col("node") == F.col("_node")), "left_semi")
                    .select("node", "text"), "texts")
 
-    pairs = stored(members.where("node != low").select(
-        F.col("node").alias("a"), F.col("low").alias("b")).distinct(), "pairs")
-    members = members.drop("low")
-    compared, links = pairs, stored(_linked(pairs, texts), "similar")
-    while True:
-        components = stored(connected_components(links), "components")
-        left = stored(members.join(components, "node", "left").select(
-            "bucket", "node", F.coalesce("component", "node").alias("component")), "left")
-        pivots, pairs = _next_pairs(left)
-        if pivots.isEmpty():
-            break
-        pairs = stored(pairs.join(compared, ["a", "b"], "left_anti"), "pairs")
-        members = left.join(pivots.select("bucket", F.col("pivot").alias("node")),
-                            ["bucket", "node"], "left_anti").select("bucket", "node")
-        compared = compared.unionByName(pairs)
-        links = links.unionByName(stored(_linked(pairs, texts), "similar"))
+    pairs = members.select(F.col("node").alias("a"), F.col("center").alias("b"))
+    links = stored(_linked(pairs.distinct(), texts), "similar")
+    components = stored(connected_components(links), "components")
+    members = members.join(components, "node", "left").select(
+        "bucket", "node", "size", F.coalesce("component", "node").alias("component"))
+    divided = members.groupBy("bucket").agg(
+        F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    members = stored(members.join(divided.select("bucket"), "bucket"), "members")
+    small = (_both(members.where(F.col("size") <= SMALL_GROUP), "bucket", "node", "component")
+             .where("node_a > node_b and component_a != component_b").select(*_pair()))
+    large = _pairs_of_large_groups(members.where(F.col("size") > SMALL_GROUP), texts)
+    more = stored(_linked(small.unionByName(large).distinct(), texts), "similar")
+    components = stored(connected_components(links.unionByName(more)), "components")
 
     placed = nodes.join(components, "node", "left").select(
         "node", "first", F.coalesce("component", "node").alias("component"))
