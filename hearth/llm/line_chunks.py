@@ -1,18 +1,20 @@
-"""Remove runs of lines that documents share.
+"""Remove chunks of lines that documents share.
 
-A run of ``LEAST_LINES`` lines and ``LEAST_WORDS`` words or more that occurs more
-than once in the corpus stays where it comes first, by document id, text and place,
-and is removed elsewhere.  Shorter runs stay, as they repeat by chance, and so does
+A chunk is a run of ``LEAST_LINES`` lines and ``LEAST_WORDS`` words or more.  One that
+occurs more than once in the corpus stays where it comes first, by document id, text and
+place, and is removed elsewhere.  Shorter runs stay, as they repeat by chance, and so does
 a single line of any length.
 
-Runs of any length are found by the shortest ones of that size: those that begin
-and those that end at each line.  Every line of a longer shared run lies in one of
-them that is shared too, so the run goes whole, whatever stands around it; only blank
-lines at its ends may stay.  Runs are the same if the SHA-256 digests of their texts
-are.  Each line stays where it comes first in the corpus.
+A hash rolls over the hashes of a text's lines, for the shortest chunk that begins and the
+one that ends at each line.  Chunks are cut where this hash starts or stops being one that
+the corpus has elsewhere.  So their boundaries follow from the lines alone, whatever stands
+before them, and a shared run goes whole; only blank lines at its ends may stay.  Before
+anything is removed, the bytes of all chunks with one hash are compared; if they differ,
+all of them stay.
 
 Null texts stay null, and documents may become empty.  Rows that repeat an id and a
-text are treated alike.
+text are treated alike.  Texts may have any length, and an empty table stays empty.  A
+column ``removed_chunks`` is replaced.
 """
 
 from __future__ import annotations
@@ -54,35 +56,52 @@ def _shortest_runs(lines: Column) -> Column:
                     lambda run: (run["start"] >= 0) & (run["end"] < F.size(lines)))
 
 
+def _chunk(lines: Column, run: Column) -> Column:
+    return F.slice(lines, run["start"] + 1, run["end"] - run["start"] + 1)
+
+
 def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """``docs`` with shared runs removed from ``text``; ``removed_chunks`` counts their lines.
+    """``docs`` with shared chunks removed from ``text``; ``removed_chunks`` counts their lines.
 
     The columns ``doc_id`` and ``text`` are read.
     """
     docs = docs.drop("removed_chunks")
 
-    def digested(lines: Column) -> Column:
-        return F.transform(_shortest_runs(lines), lambda run: F.struct(
-            run["start"].alias("start"), run["end"].alias("end"), F.unhex(F.sha2(F.array_join(F.slice(
-                lines, run["start"] + 1, run["end"] - run["start"] + 1), "\n"), 256)).alias("digest")))
+    def hashed(lines: Column) -> Column:
+        # Bound to a lambda, each line is hashed once and not per use.
+        return F.flatten(F.transform(F.array(F.transform(lines, lambda line: F.xxhash64(line))),
+                                     lambda hashes: F.transform(_shortest_runs(lines), lambda run: F.struct(
+                                         run["start"].alias("start"), run["end"].alias("end"),
+                                         F.xxhash64(_chunk(hashes, run)).alias("hash")))))
 
-    # The lambda binds the lines, which are then split once and not per use.
     places = stored(docs.where(F.col("text").isNotNull()).select(
         "doc_id", row_key().alias("key"), F.explode(F.flatten(F.transform(
-            F.array(line_chunks()), digested))).alias("run")).select("doc_id", "key", "run.*"), "places")
+            F.array(line_chunks()), hashed))).alias("run")).select("doc_id", "key", "run.*"), "places")
     where = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "key", "start")
-    repeated = (places.groupBy("digest").agg(F.min(where).alias("first"), F.max(where).alias("last"))
-                .where("first != last").select("digest", "first"))
-    # A run that overlaps the first one loses only the lines behind it.
+    repeated = (places.groupBy("hash").agg(F.min(where).alias("first"), F.max(where).alias("last"))
+                .where("first != last").select("hash", "first"))
+    repeats = stored(places.join(repeated, "hash"), "repeats")
+
+    # Texts are shuffled at every size, never the list of chunks copied to all tasks.
+    runs = repeats.groupBy(F.col("key").alias("_key")).agg(
+        F.collect_set(F.struct("start", "end", "hash")).alias("runs")).hint("merge")
+    chunks = docs.join(runs, row_key() == F.col("_key")).select(F.explode(F.flatten(F.transform(
+        F.array(line_chunks()), lambda lines: F.transform("runs", lambda run: F.struct(
+            run["hash"].alias("hash"), F.array_join(_chunk(lines, run), "\n").alias("chunk"))))))
+        .alias("run")).select("run.*")
+    equal = chunks.groupBy("hash").agg(F.min("chunk").alias("low"), F.max("chunk").alias("high")).where(
+        "low = high").select("hash")
+
+    # A chunk that overlaps the first one loses only the lines behind it.
     behind = F.when(F.col("first.key") == F.col("key"),
                     F.col("first.start") + F.col("end") - F.col("start") + 1)
-    removed = stored(places.join(repeated, "digest").where(F.col("first") != where)
+    removed = stored(repeats.join(equal, "hash").where(F.col("first") != where)
                      .groupBy(F.col("key").alias("_key")).agg(F.array_distinct(F.flatten(F.collect_set(
                          F.sequence(F.greatest("start", behind), "end")))).alias("_removed")), "removed")
     left = F.flatten(F.transform(F.array(line_chunks()), lambda lines: F.transform(
         F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_removed"),
         lambda i: F.get(lines, i))))
-    marked = docs.join(removed, row_key() == F.col("_key"), "left")
+    marked = docs.join(removed.hint("merge"), row_key() == F.col("_key"), "left")
     return marked.select(
         *[F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
           .alias("text") if c == "text" else F.col(c) for c in docs.columns],
