@@ -36,6 +36,7 @@ TOKENIZER = "byte_bpe_50k.json"
 BLOCK_IDS = 1 << 20
 #: Text pieces whose ids a worker remembers before it starts afresh.
 REMEMBERED_PIECES = 600_000
+WORDS_AT_ONCE = 500
 MARKS = ".,;:!?"
 #: How the models of byte-level tokenizers write a space.
 SPACE = "\u0120"
@@ -73,35 +74,42 @@ class Encoder:
             shared["special"] = [token["content"] for token in settings["added_tokens"]]
             shared["tokenizer"] = Tokenizer.from_str(shared["json"])
             shared["pieces"] = {}
+            vocabulary = shared["tokenizer"].get_vocab()
+            shared["spaced"] = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+            shared["spaced"][[i for token, i in vocabulary.items() if token.startswith(SPACE)]] = True
         self.tokenizer = shared["tokenizer"]
         self.by_piece: bool = shared["by_piece"]
         self.special: list[str] = shared["special"]
         self.pieces: dict[str, bytes] = shared["pieces"]
+        self.spaced: np.ndarray = shared["spaced"]
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
     def _words(self, words: list[str]) -> Iterator[bytes]:
-        """The ids of words of ASCII letters, each with the space before it.
+        """The ids of pieces without white space, each with the space before it.
 
-        Such a word is one unit for the tokenizer's model, which can so be asked directly.
+        Many are encoded as one text; a new piece begins where an id stands for a space
+        and what follows it.
         """
-        tokenize, ids, ends = self.tokenizer.model.tokenize, [], [0]
-        for word in words:
-            ids += [token.id for token in tokenize(SPACE + word)]
-            ends.append(4 * len(ids))
-        raw = np.array(ids, "<u4").tobytes()
-        return (raw[begin:end] for begin, end in pairwise(ends))
+        for begin in range(0, len(words), WORDS_AT_ONCE):
+            some = words[begin:begin + WORDS_AT_ONCE]
+            (raw,) = self._encode([" " + " ".join(some)])
+            starts = np.flatnonzero(self.spaced[np.frombuffer(raw, "<u4")]) * 4
+            if len(starts) != len(some):
+                yield from self._encode([" " + word for word in some])
+                continue
+            yield from (raw[a:b] for a, b in pairwise([*starts.tolist(), len(raw)]))
 
     def _learn(self, new: set[str]) -> None:
         """Remember the ids of pieces, each with the space before it."""
         bare = {piece: stem for piece in new if (stem := piece.rstrip(MARKS)) != piece
                 and stem and stem[-1].isalnum()}
         stems = [*new.difference(bare), *set(bare.values()).difference(self.pieces, new)]
-        words = [stem for stem in stems if stem.isascii() and stem.isalpha()]
+        words = [stem for stem in stems if stem.split() == [stem]]
         self.pieces.update(zip(words, self._words(words), strict=True))
-        others = [stem for stem in stems if not (stem.isascii() and stem.isalpha())]
+        others = [stem for stem in stems if stem.split() != [stem]]
         self.pieces.update(zip(others, self._encode([" " + stem for stem in others]), strict=True))
         marks = list({piece[len(stem):] for piece, stem in bare.items()})
         ends = dict(zip(marks, self._encode(marks), strict=True))
@@ -124,10 +132,11 @@ class Encoder:
 
 
 def _block(parts: list[tuple], ids: list[bytes], part: int, number: int) -> dict:
-    raw = b"".join(ids)
-    return {"part": part, "number": number, "size": len(raw) // 4,
+    # All first bytes of the ids, then all second ones and so on, compress best.
+    raw = np.frombuffer(b"".join(ids), np.uint8).reshape(-1, 4)
+    return {"part": part, "number": number, "size": len(raw),
             "documents": np.array(parts, PART).tobytes(),
-            "ids": zstandard.ZstdCompressor(1).compress(raw)}
+            "ids": zstandard.ZstdCompressor(1).compress(raw.T.tobytes())}
 
 
 BLOCK_FIELDS = "part int, number int, size long, documents binary, ids binary"
@@ -173,7 +182,8 @@ def tokenized_blocks(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
 
 
 def _ids(packed: pa.Scalar) -> np.ndarray:
-    return np.frombuffer(zstandard.ZstdDecompressor().decompress(packed.as_py()), "<u4")
+    raw = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed.as_py()), np.uint8)
+    return np.ascontiguousarray(raw.reshape(4, -1).T).view("<u4").ravel()
 
 
 def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
