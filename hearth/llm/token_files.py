@@ -107,9 +107,10 @@ class Encoder:
         bare = {piece: stem for piece in new if (stem := piece.rstrip(MARKS)) != piece
                 and stem and stem[-1].isalnum()}
         stems = [*new.difference(bare), *set(bare.values()).difference(self.pieces, new)]
-        words = [stem for stem in stems if stem.split() == [stem]]
+        # Printable pieces have no white space, as they come from between spaces.
+        words = [stem for stem in stems if stem and stem.isprintable()]
         self.pieces.update(zip(words, self._words(words), strict=True))
-        others = [stem for stem in stems if stem.split() != [stem]]
+        others = [stem for stem in stems if not (stem and stem.isprintable())]
         self.pieces.update(zip(others, self._encode([" " + stem for stem in others]), strict=True))
         marks = list({piece[len(stem):] for piece, stem in bare.items()})
         ends = dict(zip(marks, self._encode(marks), strict=True))
