@@ -27,8 +27,9 @@ from hearth.plans import refresh
 from hearth.plans import revisions as rv
 from hearth.plans import stock as st
 from hearth.session import new_work_dir
-from hearth.sources import catalog, cellstore, manifest
+from hearth.sources import catalog, manifest
 from hearth.sources.catalog import write_table
+from hearth.sources.revised import current_cells
 from hearth.sources.tables import (DECLARED, NATIONAL_CUBES, SMALL_AREA_CUBES, read_source,
                                    source_path)
 from hearth.streaming import incremental as inc
@@ -346,7 +347,7 @@ def revision_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_cube_revisions(spark: SparkSession, data_dir: str,
                           store_path: str | None = None) -> DataFrame:
-    """Composition cube kept current in a cell store (a fresh one unless ``store_path``)."""
+    """The composition cube kept current in a stored table (a new one unless ``store_path``)."""
     path = store_path or new_work_dir(spark, "composition-cells")
     return rv.upsert_revisions(_src(spark, data_dir, "hh_composition"), path)
 
@@ -479,7 +480,7 @@ def stream_latest_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     query = sm.upsert_cells(_stream_of(spark, data_dir, "hh_composition"), f"{run}/cells",
                             keys, f"{run}/checkpoint")
     query.awaitTermination()
-    return cellstore.read(spark, f"{run}/cells", keys).select(
+    return current_cells(spark, f"{run}/cells", keys).select(
         *DECLARED["hh_composition"].fieldNames())
 
 

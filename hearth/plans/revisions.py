@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearth.operators.cells import as_of, latest_rows, revision_log
-from hearth.sources import cellstore
+from hearth.sources.revised import add_revisions, current_cells
 
 REFERENCE_PERSON_CELL = ("statistic_label", "census_year", "area_id",
                          "age_group_of_reference_person", "marital_status_of_reference_person",
@@ -20,7 +20,6 @@ ACCOMMODATION_CELL = ("statistic_label", "census_year", "area_id",
                       "nature_of_occupancy")
 
 DEFAULT_AS_OF = datetime(2024, 6, 30, tzinfo=timezone.utc)
-UPSERT_CUTOFF = datetime(2024, 1, 1, tzinfo=timezone.utc)
 
 
 def cube_latest_cells(cube: DataFrame, keys=REFERENCE_PERSON_CELL) -> DataFrame:
@@ -41,23 +40,15 @@ def composition_revision_log(cube: DataFrame, keys=COMPOSITION_CELL) -> DataFram
         "versions", "change")
 
 
-def upsert_revisions(cube: DataFrame, store_path: str, keys=COMPOSITION_CELL,
-                     cutoff: datetime = UPSERT_CUTOFF) -> DataFrame:
-    """Load rows published before ``cutoff``, then merge later rows by month.
+def upsert_revisions(cube: DataFrame, store_path: str, keys=COMPOSITION_CELL) -> DataFrame:
+    """Add the cube's rows to the one stored at ``store_path`` and return its current state.
 
-    All months are merged in one job, each as a batch of its own (``YYYYMM``);
-    merging a month again changes nothing.  When the store exists already, early
-    rows are merged too.  Returns the store's current state, which equals the
-    latest row per cell of all input so far.
+    Every month of publication is a batch of its own (``YYYYMM``); adding a month again
+    changes nothing.  The result equals the latest row per cell of all input so far.
     """
-    keys = list(keys)
-    published = F.col("published_at")
-    early = cube.where(published < F.lit(cutoff))
-    if not cellstore.initialize(early, store_path, keys):
-        cellstore.merge(early, store_path, keys, "early")
-    cellstore.merge_batches(cube.where(published >= F.lit(cutoff)).withColumn(
-        "batch_id", F.date_format(published, "yyyyMM")), store_path, keys)
-    return cellstore.read(cube.sparkSession, store_path, keys).select(*cube.columns)
+    month = F.date_format("published_at", "yyyyMM").cast("bigint")
+    add_revisions(cube.withColumn("batch_id", month), store_path, keys)
+    return current_cells(cube.sparkSession, store_path, keys).select(*cube.columns)
 
 
 CUBE_LATEST_CELLS_SQL = """

@@ -14,8 +14,7 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # Remove reliable checkpoint files once their data is no longer referenced
-    # (incremental streams checkpoint each micro-batch's changes).
+    # Remove reliable checkpoint files once their data is no longer referenced.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
@@ -55,14 +54,3 @@ def shared_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under :func:`shared_root`."""
     return f"{shared_root(spark)}/hearth-{purpose}-{uuid.uuid4().hex[:12]}"
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The context's checkpoint folder, set under :func:`shared_root` only when unset."""
-    context = spark.sparkContext
-    current = context.getCheckpointDir()
-    if current:
-        return current
-    folder = f"{shared_root(spark)}/hearth-checkpoints"
-    context.setCheckpointDir(folder)
-    return folder

@@ -1,173 +1,98 @@
-"""Incremental maintenance of additive reports over a stream of revised cells.
-
-State lives in two places under one folder, and is only ever appended to:
-
-* ``cells/`` -- versions of each cell that changed its current value,
-  partitioned by a period column and a hash bucket of the area id.  A
-  micro-batch reads only the partitions its rows fall in (the current value
-  of a cell is its latest version), so its cost follows the batch and the
-  churn of those partitions, not the whole table.
-* ``sums/`` -- per batch id, per report group and statistic: the sum of
-  current values (``total``, NULLs skipped), how many of them are non-NULL
-  (``value_count``) and how many cells exist (``cell_count``).  Version N is
-  version N-1 plus the changes made by batch N.
-
-Batch N first writes its sums (skipped when an attempt of batch N already
-wrote them), then appends its changed cells.  A replay after a failure
-therefore either recomputes the sums from cells that do not yet hold the
-batch, or finds them written and appends the cells again -- identical
-versions that collapse on read.  The sums never count a change twice.
+"""Sums over the current cells of a revised cube, kept up to date while rows stream in.
+
+Two tables under one folder are only ever appended to: ``cells`` holds the rows of every
+micro-batch, ``changes`` what each micro-batch added to or took from each group's sums.
+The sums are the total of all changes.
+
+A batch's changes follow from its own rows and those of earlier batches.  A batch that is
+processed again after a failure therefore writes the same rows again, which readers count
+once.  The tables belong to the stream's checkpoint: a new one needs a new folder, unless
+it gets the same files in the same batches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hearth.operators.cells import latest_rows
-from hearth.session import ensure_checkpoint_dir
-from hearth.sources.catalog import path_has_data
-from hearth.streaming.streams import one_attempt, write_attempt
-
-BUCKETS = 256
-
-
-def _bucket(column: str, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(column)), F.lit(buckets)).cast("int")
-
+from hearth.streaming.streams import start
 
-def _newer(new_pub, new_val, old_pub, old_val) -> F.Column:
-    """True when the new row replaces the stored one (later, or same time and larger)."""
-    same_time_larger = (new_pub == old_pub) & new_val.isNotNull() & (
-        old_val.isNull() | (new_val > old_val))
-    return old_pub.isNull() | (new_pub > old_pub) | same_time_larger
+MEASURES = ("total", "value_count", "cell_count")
 
 
-def cells_folder(spark: SparkSession, path: str) -> str:
-    """The newest generation of the cell table (``cells``, then ``cells_g1``, ...)."""
-    folder, generation = f"{path}/cells", 1
-    while path_has_data(spark, f"{path}/cells_g{generation}"):
-        folder, generation = f"{path}/cells_g{generation}", generation + 1
-    return folder
+def batch_changes(cells: DataFrame, batch_id: int, cell_keys: Sequence[str],
+                  group_keys: Sequence[str]) -> DataFrame:
+    """What batch ``batch_id`` of ``cells`` changes in the sums of each group.
 
-
-def compact_cells(spark: SparkSession, path: str, cell_keys: Sequence[str],
-                  period: str = "census_year") -> str:
-    """Write a new generation holding only each cell's current version.
-
-    Run it while the stream is stopped; later micro-batches read and append
-    to the new generation.  Older generations are left in place.
+    ``total`` is the change of the sum of current values, ``value_count`` of how many
+    there are, and ``cell_count`` of how many cells exist.  A cell whose revision
+    belongs to another group leaves the old one.
     """
-    source = cells_folder(spark, path)
-    generation = 1 if source.endswith("/cells") else int(source.rsplit("_g", 1)[1]) + 1
-    target = f"{path}/cells_g{generation}"
-    current = latest_rows(spark.read.parquet(source), list(cell_keys))
-    current.write.mode("errorifexists").partitionBy(period, "_bucket").parquet(target)
-    return target
-
-
-def _latest_sums(spark: SparkSession, path: str, before: int):
-    if not path_has_data(spark, f"{path}/sums"):
-        return None, None
-    sums = spark.read.parquet(f"{path}/sums")
-    version = sums.where(F.col("batch_id") < before).agg(F.max("batch_id")).first()[0]
-    if version is None:
-        return None, None
-    return one_attempt(sums.where(F.col("batch_id") == version)), version
+    batch = cells.where(F.col("batch_id") == batch_id).select(
+        *(F.col(c).alias(f"_{c}") for c in cell_keys))
+    same_cell = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in cell_keys))
+    # The greatest version is the latest; with equal times the larger value, NULL lowest.
+    version = F.struct("published_at", "value", *(c for c in group_keys if c not in cell_keys))
+    touched = (cells.where(F.col("batch_id") <= batch_id).join(batch, same_cell, "left_semi")
+               .groupBy(*cell_keys).agg(
+                   F.max(F.when(F.col("batch_id") < batch_id, version)).alias("old"),
+                   F.max(version).alias("new")))
+    moves = F.array(*(F.struct(F.lit(sign).alias("sign"), F.col(side).alias("version"))
+                      for sign, side in ((-1, "old"), (1, "new"))))
+    moved = (touched.where(~F.col("old").eqNullSafe(F.col("new")))
+             .select(*cell_keys, F.explode(moves).alias("move"))
+             .where("move.version IS NOT NULL").select(*cell_keys, "move.sign", "move.version.*"))
+    return moved.groupBy(*group_keys).agg(
+        F.sum(F.col("sign") * F.coalesce("value", F.lit(0.0))).alias("total"),
+        F.sum(F.col("sign") * F.col("value").isNotNull().cast("int")).alias("value_count"),
+        F.sum("sign").alias("cell_count"))
 
 
 def maintain_sums(stream: DataFrame, path: str, cell_keys: Sequence[str],
                   group_keys: Sequence[str], checkpoint: str, period: str = "census_year",
-                  area: str = "area_id", buckets: int = BUCKETS,
                   available_now: bool = True, interval: str | None = None) -> StreamingQuery:
     """Keep per-group sums of current cell values up to date as rows stream in.
 
-    ``group_keys`` (a subset of the cell's columns, e.g. census year, age
-    band and statistic) is the grain of the maintained sums.
+    ``group_keys`` (columns of the rows, e.g. census year, age band and statistic) is the
+    grain of the sums.  Earlier rows are read for those values of the cell key ``period``
+    only that a batch holds.
     """
-    cell_keys, group_keys = list(cell_keys), list(group_keys)
+    columns = list(dict.fromkeys([*cell_keys, *group_keys, "value", "published_at"]))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        ensure_checkpoint_dir(spark)
-        arriving = latest_rows(batch.select(*cell_keys, *[c for c in group_keys
-                                                          if c not in cell_keys],
-                                            "value", "published_at"), cell_keys)
-        arriving = arriving.withColumn("_bucket", _bucket(area, buckets))
-        touched = [(r[0], r[1]) for r in
-                   arriving.select(period, "_bucket").distinct().collect()]
-        if not touched:
+        (latest_rows(batch.select(*columns), cell_keys)
+         .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+         .write.mode("append").partitionBy(period, "batch_id").parquet(f"{path}/cells"))
+        periods = [row[0] for row in batch.select(period).distinct().collect()]
+        if not periods:
             return
-        cells_path = cells_folder(spark, path)
-        columns = arriving.columns
-        if path_has_data(spark, cells_path):
-            wanted = F.lit(False)
-            for p_value, b_value in touched:
-                wanted = wanted | ((F.col(period) == F.lit(p_value))
-                                   & (F.col("_bucket") == F.lit(b_value)))
-            versions = (spark.read.schema(arriving.schema).parquet(cells_path).where(wanted)
-                        .select(*columns))
-            current = latest_rows(versions, cell_keys)
-        else:
-            current = spark.createDataFrame([], arriving.schema)
-        old = current.select(*cell_keys, F.col("value").alias("_old_value"),
-                             F.col("published_at").alias("_old_published"))
-        joined = arriving.join(old, cell_keys, "left")
-        changed = joined.where(_newer(F.col("published_at"), F.col("value"),
-                                      F.col("_old_published"), F.col("_old_value")))
-        changed = changed.checkpoint()
-
-        sums_path = f"{path}/sums"
-        written = (path_has_data(spark, sums_path) and spark.read.parquet(sums_path)
-                   .where(F.col("batch_id") == batch_id).limit(1).count() > 0)
-        if not written:
-            deltas = changed.groupBy(*group_keys).agg(
-                F.sum(F.coalesce("value", F.lit(0.0))
-                      - F.coalesce("_old_value", F.lit(0.0))).alias("_d_sum"),
-                F.sum(F.col("value").isNotNull().cast("long")
-                      - F.col("_old_value").isNotNull().cast("long")).alias("_d_values"),
-                F.sum(F.when(F.col("_old_published").isNull(), 1).otherwise(0)
-                      .cast("long")).alias("_d_cells"))
-            previous, _ = _latest_sums(spark, path, batch_id)
-            if previous is None:
-                totals = deltas.select(*group_keys, F.col("_d_sum").alias("total"),
-                                       F.col("_d_values").alias("value_count"),
-                                       F.col("_d_cells").alias("cell_count"))
-            else:
-                totals = previous.drop("batch_id").join(deltas, group_keys, "full").select(
-                    *group_keys,
-                    (F.coalesce("total", F.lit(0.0)) + F.coalesce("_d_sum", F.lit(0.0)))
-                    .alias("total"),
-                    (F.coalesce("value_count", F.lit(0)) + F.coalesce("_d_values", F.lit(0)))
-                    .alias("value_count"),
-                    (F.coalesce("cell_count", F.lit(0)) + F.coalesce("_d_cells", F.lit(0)))
-                    .alias("cell_count"))
-            write_attempt(totals, sums_path, batch_id)
-
-        (changed.select(*columns).write.mode("append").partitionBy(period, "_bucket")
-         .parquet(cells_path))
-
-    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    else:
-        writer = writer.trigger(processingTime=interval or "1 minute")
-    return writer.start()
+        schema = batch.select(*columns).schema.add("batch_id", "long")
+        cells = batch.sparkSession.read.schema(schema).parquet(f"{path}/cells").where(
+            F.col(period).isin(periods) | F.col(period).isNull())
+        (batch_changes(cells, batch_id, cell_keys, group_keys)
+         .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+         .write.mode("append").partitionBy("batch_id").parquet(f"{path}/changes"))
+
+    return start(stream.writeStream.foreachBatch(apply), checkpoint, available_now, interval)
 
 
 def current_sums(spark: SparkSession, path: str) -> DataFrame:
-    """The newest version of the maintained sums.
+    """The maintained sums: ``total``, ``value_count`` and ``cell_count`` per group.
 
     ``total`` is NULL when a group's cells hold no value, so it follows
     the rule "sums skip NULLs and are NULL when no value is present".
     """
-    sums = spark.read.parquet(f"{path}/sums")
-    newest = sums.agg(F.max("batch_id").alias("batch_id"))
-    current = one_attempt(sums.join(F.broadcast(newest), "batch_id")).drop("batch_id")
-    return current.where(F.col("cell_count") > 0).withColumn(
+    changes = spark.read.parquet(f"{path}/changes")
+    groups = [c for c in changes.columns if c not in (*MEASURES, "batch_id")]
+    sums = (changes.dropDuplicates([*groups, "batch_id"]).groupBy(*groups)
+            .agg(*(F.sum(c).alias(c) for c in MEASURES)))
+    return sums.where(F.col("cell_count") > 0).withColumn(
         "total", F.when(F.col("value_count") > 0, F.col("total")))
 
 
@@ -183,4 +108,3 @@ def pair_sums(sums: DataFrame, keys: Sequence[str], label: str,
     for out in measures:
         paired = paired.where(F.col(f"_{out}").isNotNull()).drop(f"_{out}")
     return paired
-

@@ -8,10 +8,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from hearth.sources import cellstore
 from hearth.sources.catalog import path_has_data
+from hearth.sources.revised import add_revisions, current_cells
 
 
 def landed_files(spark: SparkSession, folder: str, schema: T.StructType,
@@ -49,38 +49,36 @@ def one_attempt(df: DataFrame) -> DataFrame:
     return df.join(chosen, ["batch_id", "attempt"]).drop("attempt")
 
 
-def _trigger(writer, available_now: bool, interval: str | None):
-    if available_now:
-        return writer.trigger(availableNow=True)
-    return writer.trigger(processingTime=interval or "1 minute")
+def start(writer: DataStreamWriter, checkpoint: str, available_now: bool,
+          interval: str | None) -> StreamingQuery:
+    """Start a stream that ends with what has landed now, or goes on every ``interval``."""
+    trigger = {"availableNow": True} if available_now else {"processingTime": interval or "1 minute"}
+    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 def append_to_table(stream: DataFrame, table_path: str, checkpoint: str,
                     available_now: bool = True, interval: str | None = None) -> StreamingQuery:
     """Append every streamed row to a Parquet table, exactly once across restarts."""
-    writer = (stream.writeStream.format("parquet").option("path", table_path)
-              .option("checkpointLocation", checkpoint).outputMode("append"))
-    return _trigger(writer, available_now, interval).start()
+    writer = stream.writeStream.format("parquet").option("path", table_path).outputMode("append")
+    return start(writer, checkpoint, available_now, interval)
 
 
 def upsert_cells(stream: DataFrame, store_path: str, keys: Sequence[str], checkpoint: str,
                  after_merge: Callable[[SparkSession, int], None] | None = None,
                  available_now: bool = True, interval: str | None = None) -> StreamingQuery:
-    """Merge each micro-batch into a cell store; a replayed batch replaces itself.
+    """Add each micro-batch to a stored cube (see :mod:`hearth.sources.revised`).
 
-    An older row arriving late never overwrites a newer one, because the
-    store's read view keeps the latest-published row per cell whatever the
-    arrival order.  ``after_merge(spark, batch_id)`` runs after each merge,
-    for example to refresh a report built on the store.
+    An older row arriving late never overwrites a newer one, because readers
+    take the latest-published row per cell whatever the arrival order.
+    ``after_merge(spark, batch_id)`` runs after each batch, for example to
+    refresh a report built on the cube.
     """
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        cellstore.merge(batch, store_path, keys, batch_id)
+        add_revisions(batch, store_path, keys, batch_id)
         if after_merge is not None:
             after_merge(batch.sparkSession, batch_id)
 
-    writer = (stream.writeStream.foreachBatch(merge_batch)
-              .option("checkpointLocation", checkpoint))
-    return _trigger(writer, available_now, interval).start()
+    return start(stream.writeStream.foreachBatch(merge_batch), checkpoint, available_now, interval)
 
 
 def maintain_report(stream: DataFrame, store_path: str, keys: Sequence[str],
@@ -89,12 +87,12 @@ def maintain_report(stream: DataFrame, store_path: str, keys: Sequence[str],
                     interval: str | None = None) -> StreamingQuery:
     """Keep ``report(current cells)`` up to date while rows stream in.
 
-    Each micro-batch is merged into the cell store, then the report is
-    rebuilt from the store's current cells and written as the snapshot of
+    Each micro-batch is added to the stored cube, then the report is
+    rebuilt from its current cells and written as the snapshot of
     that batch id; :func:`latest_snapshot` reads the newest one.
     """
     def rebuild(spark: SparkSession, batch_id: int) -> None:
-        write_attempt(report(cellstore.read(spark, store_path, keys)), result_path, batch_id)
+        write_attempt(report(current_cells(spark, store_path, keys)), result_path, batch_id)
 
     return upsert_cells(stream, store_path, keys, checkpoint, rebuild, available_now,
                         interval)
@@ -131,16 +129,15 @@ def audit_late_revisions(stream: DataFrame, store_path: str, audit_path: str,
             F.min("published_at").alias("release_at"))
         release = batch_release
         if path_has_data(spark, releases_path):
-            release = (spark.read.parquet(releases_path).where(F.col("batch_id") != batch_id)
+            release = (spark.read.parquet(releases_path).where(F.col("batch_id") < batch_id)
                        .select("census_year", "release_at").unionByName(batch_release)
                        .groupBy("census_year").agg(F.min("release_at").alias("release_at")))
         # Exact repeats are collapsed first (a map-side combine), so a hot
         # group of copies never lands in one window partition.
         arriving = batch.dropDuplicates().withColumn("_stored", F.lit(False))
         history = arriving
-        if cellstore.exists(spark, store_path):
-            stored = cellstore.read(spark, store_path, keys,
-                                    excluding_batch=batch_id).select(*batch.columns)
+        if path_has_data(spark, store_path):
+            stored = current_cells(spark, store_path, keys, before=batch_id).select(*batch.columns)
             history = stored.withColumn("_stored", F.lit(True)).unionByName(arriving)
         order = Window.partitionBy(*keys).orderBy(F.col("published_at"),
                                                   F.col("value").asc_nulls_first())
@@ -162,13 +159,12 @@ def audit_late_revisions(stream: DataFrame, store_path: str, audit_path: str,
                 *keys, "published_at", "value", "previous_published_at", "previous_value",
                 "release_at", "window_closes_at", "action"), audit_path, batch_id)
             accepted = logged.where(F.col("action") != "held_back").select(*batch.columns)
-            cellstore.merge(accepted, store_path, keys, batch_id)
+            add_revisions(accepted, store_path, keys, batch_id)
             write_attempt(release, releases_path, batch_id)
         finally:
             logged.unpersist()
 
-    writer = stream.writeStream.foreachBatch(audit).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, interval).start()
+    return start(stream.writeStream.foreachBatch(audit), checkpoint, available_now, interval)
 
 
 # The audit of a table processed in one micro-batch, with the default window

@@ -1,4 +1,4 @@
-"""Second runs: replaced inputs, killed writes, compacted stores and refreshed tables."""
+"""Second runs: replaced inputs, killed writes, late rows and refreshed tables."""
 
 from __future__ import annotations
 
@@ -13,9 +13,9 @@ from hearth import jobs
 from hearth.operators.forecast import assemble_features
 from hearth.plans import revisions, stock
 from hearth.plans.refresh import refresh_reports
-from hearth.sources import cellstore
 from hearth.sources.catalog import scan_table, write_table
 from hearth.sources.csv import scan_csv
+from hearth.sources.revised import add_revisions, current_cells
 from hearth.sources.tables import read_source
 
 CELL = ["area"]
@@ -76,28 +76,20 @@ def test_a_stored_table_can_be_replaced(spark, folder):
                     if_exists="replace")
 
 
-def test_a_store_starts_beside_a_killed_write(spark, folder):
-    os.makedirs(f"{folder}/base_v0/_temporary/0")
-    assert cellstore.initialize(_cells(spark, (1, 1.0, "2024-01-01")), folder, CELL)
-    assert cellstore.read(spark, folder, CELL).count() == 1
+def test_a_killed_write_of_revisions_leaves_no_rows(spark, folder):
+    os.makedirs(f"{folder}/_temporary/0/batch_id=1")
+    add_revisions(_cells(spark, (1, 1.0, "2024-01-01")), folder, CELL, 1)
+    assert current_cells(spark, folder, CELL).count() == 1
 
 
 def test_rows_that_land_late_are_kept(spark, folder):
     early = _cells(spark, (1, 1.0, "2023-01-01"), (2, 2.0, "2024-05-02"))
     revisions.upsert_revisions(early, folder, CELL)
-    cellstore.compact(spark, folder, CELL)
-    more = _cells(spark, (3, 3.0, "2023-02-01"), (4, 4.0, "2024-05-09"))
+    more = _cells(spark, (2, 0.0, "2023-01-07"), (3, 3.0, "2023-02-01"), (4, 4.0, "2024-05-09"))
     found = revisions.upsert_revisions(more, folder, CELL)
     assert {r["area"]: r["value"] for r in found.collect()} == {1: 1.0, 2: 2.0, 3: 3.0, 4: 4.0}
 
 
-def test_a_store_without_merges_can_be_compacted(spark, folder):
-    cellstore.initialize(_cells(spark, (1, 1.0, "2024-01-01")), folder, CELL)
-    cellstore.compact(spark, folder, CELL)
-    cellstore.merge(_cells(spark, (1, 5.0, "2024-02-01")), folder, CELL, "b")
-    assert [r["value"] for r in cellstore.read(spark, folder, CELL).collect()] == [5.0]
-
-
 def test_headers_of_files_read_together_must_agree(spark, folder):
     os.makedirs(folder)
     for name, content in (("1.csv", "A,B\na1,b1\n"), ("2.csv", "B,A\nb2,a2\n")):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hearth.plans import households as hh
 from hearth.plans.revisions import COMPOSITION_CELL
-from hearth.sources import cellstore
+from hearth.sources.revised import add_revisions, current_cells
 from hearth.sources.tables import DECLARED, read_source
 from hearth.streaming import streams as sm
 from tests.conftest import same_rows
@@ -62,7 +62,7 @@ def test_streaming_upsert_keeps_newest_whatever_the_arrival_order(spark, data_ro
     staged.where(F.expr(f"unix_micros(published_at) < {cut}")).write.parquet(f"{work}/in/b")
     stream = sm.landed_files(spark, f"{work}/in", DECLARED["hh_composition"], recursive=True)
     sm.upsert_cells(stream, f"{work}/cells", keys, f"{work}/cp").awaitTermination()
-    got = cellstore.read(spark, f"{work}/cells", keys).select(*source.columns).collect()
+    got = current_cells(spark, f"{work}/cells", keys).select(*source.columns).collect()
     want = source.withColumn("_r", F.row_number().over(
         __import__("pyspark.sql", fromlist=["Window"]).Window.partitionBy(*keys).orderBy(
             F.col("published_at").desc(), F.col("value").desc_nulls_last()))
@@ -75,18 +75,13 @@ def test_replayed_batch_changes_nothing(spark, data_root):
     source = read_source(spark, f"{data_root}/sf0.001", "hh_composition")
     work = tempfile.mkdtemp(prefix="cells-")
     keys = list(COMPOSITION_CELL)
-    cellstore.merge(source, f"{work}/cells", keys, 1)
-    once = cellstore.read(spark, f"{work}/cells", keys).collect()
-    cellstore.merge(source, f"{work}/cells", keys, 1)
-    cellstore.merge(source, f"{work}/cells", keys, 2)
-    twice = cellstore.read(spark, f"{work}/cells", keys).collect()
+    add_revisions(source, f"{work}/cells", keys, 1)
+    once = current_cells(spark, f"{work}/cells", keys).collect()
+    add_revisions(source, f"{work}/cells", keys, 1)
+    add_revisions(source, f"{work}/cells", keys, 2)
+    twice = current_cells(spark, f"{work}/cells", keys).collect()
     ok, why = same_rows([tuple(r) for r in once], [tuple(r) for r in twice])
     assert ok, why
-    compacted = cellstore.compact(spark, f"{work}/cells", keys)
-    assert compacted.endswith("base_v0")
-    after = cellstore.read(spark, f"{work}/cells", keys).collect()
-    ok, why = same_rows([tuple(r) for r in once], [tuple(r) for r in after])
-    assert ok, why
 
 
 def test_maintained_headship_equals_batch_report(spark, data_root):
@@ -136,26 +131,40 @@ def test_incremental_sums_over_many_batches_and_a_replay(spark, data_root):
     want = [tuple(r) for r in hh.headship_rates(source).collect()]
     ok, why = same_rows([tuple(r) for r in run(f"{work}/cp1")], want)
     assert ok, why
-    assert spark.read.parquet(f"{work}/state/sums").select("batch_id").distinct().count() == 4
+    assert spark.read.parquet(f"{work}/state/changes").select("batch_id").distinct().count() == 4
     ok, why = same_rows([tuple(r) for r in run(f"{work}/cp2")], want)
     assert ok, why
-    # Compacting the cell table keeps one version per cell and changes nothing.
-    target = inc.compact_cells(spark, f"{work}/state", keys)
-    assert target.endswith("cells_g1")
-    assert spark.read.parquet(target).count() == source.select(*keys).distinct().count()
-    ok, why = same_rows([tuple(r) for r in run(f"{work}/cp3")], want)
-    assert ok, why
 
 
-def test_cell_store_state_before_a_batch(spark, data_root):
+def test_a_revision_moves_a_cell_to_another_group(spark):
+    from hearth.streaming import incremental as inc
+
+    # Made-up cells: (batch, area, county, value, publication time).
+    rows = [(0, 1, "a", 5.0, "2024-01-01"), (0, 2, "a", None, "2024-01-01"),
+            (1, 1, "b", 7.0, "2024-02-01"), (1, 2, "a", 3.0, "2023-01-01"),
+            (1, 3, "b", 1.0, "2024-01-01"), (2, None, "a", 4.0, "2024-01-01"),
+            (2, 3, "b", 2.0, "2024-01-01")]
+    cells = spark.createDataFrame(
+        rows, "batch_id long, area long, county string, value double, published_at string")
+
+    def changes(batch):
+        found = inc.batch_changes(cells, batch, ["area"], ["county"])
+        return {r[0]: tuple(r)[1:] for r in found.collect()}
+
+    assert changes(0) == {"a": (5.0, 1, 2)}
+    assert changes(1) == {"a": (-5.0, -1, -1), "b": (8.0, 2, 2)}
+    assert changes(2) == {"a": (4.0, 1, 1), "b": (1.0, 0, 0)}
+
+
+def test_stored_cells_before_a_batch(spark, data_root):
     source = read_source(spark, f"{data_root}/sf0.001", "hh_composition")
     keys = list(COMPOSITION_CELL)
     early = source.where(F.col("published_at") < F.lit("2024-01-01").cast("timestamp"))
     work = tempfile.mkdtemp(prefix="cells-before-")
-    cellstore.merge(early, f"{work}/cells", keys, 1)
-    cellstore.merge(source, f"{work}/cells", keys, 2)
-    before = cellstore.read(spark, f"{work}/cells", keys, excluding_batch=2).collect()
-    want = cellstore.read(spark, f"{work}/cells", keys, excluding_batch=99)
+    add_revisions(early, f"{work}/cells", keys, 1)
+    add_revisions(source, f"{work}/cells", keys, 2)
+    before = current_cells(spark, f"{work}/cells", keys, before=2).collect()
+    want = current_cells(spark, f"{work}/cells", keys, before=99)
     assert want.count() == source.select(*keys).distinct().count()
     from hearth.operators.cells import latest_rows
 
