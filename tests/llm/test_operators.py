@@ -245,6 +245,38 @@ def test_quality_of_held_out_documents(spark, data_root):
     assert quality.score_quality(found.withColumn("text", F.lit("x")), None).count() == found.count()
 
 
+def test_quality_of_odd_rows(spark, odd_rows):
+    # Made-up texts: good ones are prose, bad ones are symbols.
+    docs = spark.createDataFrame([(i, LINE if i % 2 else "### $$ %%") for i in range(60)]
+                                 + [(60, None), (61, "")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(60)] + [(60, 0), (61, None), (99, 1)],
+                                   "doc_id long, quality int")
+    model = quality.train_quality(docs, labels)
+    rows = odd_rows.withColumn("score", F.lit("clash")).withColumn("measures", F.lit(1))
+    found = quality.score_quality(rows, model).collect()
+    assert sorted(str(r["doc_id"]) for r in found) == sorted(str(row[0]) for row in ROWS)
+    assert all(0 <= r["score"] <= 1 for r in found)
+    scores = {}
+    for r in found:
+        scores.setdefault(r["doc_id"], set()).add(r["score"])
+    # Copies score alike, and so do null and empty texts.
+    assert scores[1] == scores[2] and scores[3] == scores[4] and len(scores[8]) == 1
+    assert min(scores[1]) > 0.5
+    assert quality.score_quality(rows.limit(0), model).count() == 0
+    assert quality.train_quality(docs.limit(0), labels) is None
+    assert quality.train_quality(docs, labels.limit(0)) is None
+
+
+def test_equally_likely_languages_and_no_documents(spark):
+    # Made-up words, as frequent in one language as in the other.
+    learned = spark.createDataFrame([("same words", "xb"), ("same words", "xa")],
+                                    "text string, lang string")
+    model = language.learn_languages(learned)
+    assert model.predict("same words") == ("xa", 0.5)
+    none = spark.createDataFrame([], "doc_id long, text string")
+    assert language.identify_language(none, model).count() == 0
+
+
 def _passages(text, windows):
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub(
         "[A-Z]", lambda m: m[0].lower(), text or ""))
