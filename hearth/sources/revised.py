@@ -23,8 +23,12 @@ def add_revisions(rows: DataFrame, path: str, keys: Sequence[str],
     """
     if batch_id is not None:
         rows = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    (latest_rows(rows, [*keys, "batch_id"])
-     .write.mode("append").partitionBy("batch_id").parquet(path))
+    write_batches(latest_rows(rows, [*keys, "batch_id"]), path)
+
+
+def write_batches(cells: DataFrame, path: str) -> None:
+    """Append rows that are the latest of their cell in their batch."""
+    cells.write.mode("append").partitionBy("batch_id").parquet(path)
 
 
 def current_cells(spark: SparkSession, path: str, keys: Sequence[str],

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from hearth.operators.cells import latest_rows
+from hearth.operators.members import label_columns, number_members, restore_members
 from hearth.sources.catalog import path_has_data
-from hearth.sources.revised import add_revisions, current_cells
+from hearth.sources.revised import add_revisions, current_cells, write_batches
 
 
 def landed_files(spark: SparkSession, folder: str, schema: T.StructType,
@@ -132,20 +134,25 @@ def audit_late_revisions(stream: DataFrame, store_path: str, audit_path: str,
             release = (spark.read.parquet(releases_path).where(F.col("batch_id") < batch_id)
                        .select("census_year", "release_at").unionByName(batch_release)
                        .groupBy("census_year").agg(F.min("release_at").alias("release_at")))
-        # Exact repeats are collapsed first (a map-side combine), so a hot
-        # group of copies never lands in one window partition.
-        arriving = batch.dropDuplicates().withColumn("_stored", F.lit(False))
-        history = arriving
+        history = batch.withColumn("_stored", F.lit(False))
         if path_has_data(spark, store_path):
             stored = current_cells(spark, store_path, keys, before=batch_id).select(*batch.columns)
-            history = stored.withColumn("_stored", F.lit(True)).unionByName(arriving)
-        order = Window.partitionBy(*keys).orderBy(F.col("published_at"),
+            history = stored.withColumn("_stored", F.lit(True)).unionByName(history)
+        # Every row is shuffled, so labels are numbered until rows are written.
+        labels = label_columns(history)
+        history, members = number_members(history, _cell=[c for c in labels if c in keys],
+                                          _about=[c for c in labels if c not in keys])
+        cell = [c for c in [*keys, "_cell"] if c in history.columns]
+        # Exact repeats are collapsed first (a map-side combine), so a hot
+        # group of copies never lands in one window partition.
+        history = history.dropDuplicates()
+        order = Window.partitionBy(*cell).orderBy(F.col("published_at"),
                                                   F.col("value").asc_nulls_first())
         history = history.withColumns({
             "previous_published_at": F.lag("published_at").over(order),
             "previous_value": F.lag("value").over(order)})
-        rows = history.where(~F.col("_stored")).join(release, "census_year",
-                                                     "left")
+        # One row per census year.
+        rows = history.where(~F.col("_stored")).join(F.broadcast(release), "census_year", "left")
         closes = F.col("release_at") + F.expr(f"INTERVAL {int(window_days)} DAYS")
         is_revision = F.col("previous_published_at").isNotNull() & (
             F.col("published_at") > F.col("previous_published_at"))
@@ -155,11 +162,12 @@ def audit_late_revisions(stream: DataFrame, store_path: str, audit_path: str,
                   .when(late, F.lit("applied_late")).otherwise(F.lit("applied")))
         logged = rows.withColumns({"window_closes_at": closes, "action": action}).persist()
         try:
-            write_attempt(logged.where(F.col("action") != "first").select(
+            write_attempt(restore_members(logged.where(F.col("action") != "first"), members).select(
                 *keys, "published_at", "value", "previous_published_at", "previous_value",
                 "release_at", "window_closes_at", "action"), audit_path, batch_id)
-            accepted = logged.where(F.col("action") != "held_back").select(*batch.columns)
-            add_revisions(accepted, store_path, keys, batch_id)
+            accepted = latest_rows(logged.where(F.col("action") != "held_back").drop("action"), cell)
+            write_batches(restore_members(accepted, members).select(
+                *batch.columns, F.lit(batch_id).cast("bigint").alias("batch_id")), store_path)
             write_attempt(release, releases_path, batch_id)
         finally:
             logged.unpersist()
