@@ -3,7 +3,7 @@ member inventories, cross-cube consistency and the small-area register."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,10 +12,11 @@ from pyspark.sql import types as T
 from hearth.functions.names import normalized_name
 from hearth.operators.cells import latest_values
 from hearth.operators.cube import slice_cube
+from hearth.operators.members import label_columns, number_members, restore_members
 from hearth.plans import labels as L
 from hearth.plans.dwellings import ACCOMMODATION_CELL
-from hearth.plans.households import COMPOSITION_CELL, REFERENCE_PERSON_CELL
-from hearth.sources.tables import YEAR_COLUMN
+from hearth.plans.households import AGE, COMPOSITION_CELL, REFERENCE_PERSON_CELL
+from hearth.sources.tables import SMALL_AREA_CUBES, YEAR_COLUMN
 
 CODE_COLUMNS = ("statistic", "area_code")
 
@@ -44,6 +45,13 @@ def label_problem(column: str, code: bool = False) -> Column:
     return F.coalesce(bad, F.lit(False))
 
 
+def _numbered(cube: DataFrame, keep: Sequence[str] = ()) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The cube with its labels but ``keep`` numbered, the county apart from the others."""
+    labels = label_columns(cube, keep)
+    return number_members(cube, _labels=[c for c in labels if c != "county_and_city"],
+                          _county=[c for c in labels if c == "county_and_city"])
+
+
 def validate_rows(cube: DataFrame, code_columns=CODE_COLUMNS,
                   chunk: int = 100_000) -> DataFrame:
     """Every input row with a ``status``: the first problem found, else 'valid'.
@@ -54,10 +62,11 @@ def validate_rows(cube: DataFrame, code_columns=CODE_COLUMNS,
     expanded back into its copies in chunks of at most ``chunk`` rows.
     Chunks of groups larger than one chunk are spread by hashing the chunk
     number before expanding, so even a group of copies holding a large share of all rows
-    is never produced by one task.
+    is never produced by one task.  Labels are numbered while copies are counted.
     """
     columns = cube.columns
-    counted = cube.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    rows, members = _numbered(cube)
+    counted = restore_members(rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies")), members)
     pieces = F.sequence(F.lit(0), ((F.col("_copies") - 1) / F.lit(chunk)).cast("bigint"))
     chunks = counted.withColumn("_chunk", F.explode(pieces))
     hot = F.col("_copies") > F.lit(chunk)

@@ -40,6 +40,11 @@ def test_numbered_labels_come_back_with_nulls(spark):
     assert sorted(restore_members(numbered, members).select("x", "y", "n").collect(), key=lambda r: r["n"]) == rows
 
 
+def test_row_checks_shuffle_numbers(spark):
+    keys = shuffled_by(quality.validate_rows(cube(spark)))
+    assert "_labels" in keys and "statistic_label" not in keys
+
+
 def test_revision_audit_shuffles_numbers(spark, data_root, monkeypatch):
     keys, write = set(), streams.write_batches
     monkeypatch.setattr(streams, "write_batches",
