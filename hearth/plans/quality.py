@@ -198,16 +198,20 @@ def household_totals_consistency(composition: DataFrame, reference_person: DataF
 
 def age_subtotal_check(reference_person: DataFrame) -> DataFrame:
     """Cells whose all-ages total differs from the sum of their age bands, per area."""
-    cells = latest_values(reference_person, list(REFERENCE_PERSON_CELL))
     keys = ["statistic_label", "census_year", "area_id", "marital_status_of_reference_person",
             "sex_of_reference_person"]
-    is_total = F.col("age_group_of_reference_person") == L.ALL_AGES
-    sums = cells.groupBy(*keys).agg(
+    # Both steps group all cells, so their labels are numbered.
+    rows, members = number_members(
+        reference_person.select(*REFERENCE_PERSON_CELL, "value", "published_at"),
+        _line=[c for c in keys if c not in ("census_year", "area_id")])
+    cells = latest_values(rows, ["_line", "census_year", "area_id", AGE])
+    is_total = F.col(AGE) == L.ALL_AGES
+    sums = cells.groupBy("_line", "census_year", "area_id").agg(
         F.max(F.when(is_total, F.col("value"))).alias("total"),
         F.sum(F.when(~is_total, F.col("value"))).alias("bands_sum"))
     t, b = F.col("total"), F.col("bands_sum")
-    return (sums.where(~(t.isNotNull() & b.isNotNull() & (t == b)))
-            .withColumn("difference", t - b))
+    wrong = sums.where(~(t.isNotNull() & b.isNotNull() & (t == b)))
+    return restore_members(wrong, members).select(*keys, "total", "bands_sum", (t - b).alias("difference"))
 
 
 def rollup_to_county(reference_person: DataFrame) -> DataFrame:
