@@ -33,6 +33,8 @@ MEMBERS = {
     SEX: (L.ALL_REFERENCE_PERSONS, "Male", "Female"),
 }
 SHAPE = tuple(map(len, MEMBERS.values()))
+#: Tables filled in together; each step needs several arrays of their cells.
+TABLES_AT_ONCE = 500
 
 
 def derive(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -65,7 +67,9 @@ def derive(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _derived(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    parts = (batch.slice(start, TABLES_AT_ONCE) for batch in batches
+             for start in range(0, len(batch), TABLES_AT_ONCE))
+    for batch in parts:
         places, known = batch.column("places"), batch.column("known")
         tables = np.full((len(batch), int(np.prod(SHAPE))), np.nan)
         row = np.repeat(np.arange(len(batch)), np.diff(places.offsets.to_numpy()))

@@ -56,3 +56,15 @@ def test_revision_audit_shuffles_numbers(spark, data_root, monkeypatch):
                         lambda cells, path: (keys.update(shuffled_by(cells)), write(cells, path)))
     jobs.stream_late_revision_audit(spark, f"{data_root}/sf0.001")
     assert "_cell" in keys and "statistic_label" not in keys
+
+
+def test_missing_cells_are_derived_in_small_parts():
+    count = 2 * missing.TABLES_AT_ONCE + 1
+    batch = pa.RecordBatch.from_pydict({
+        "statistic_label": ["s"] * count, "census_year": [2022] * count, "area_id": list(range(count)),
+        "places": pa.array([[0, 1]] * count, pa.list_(pa.int64())),
+        "known": pa.array([[3.0, 1.0]] * count, pa.list_(pa.float64()))})
+    parts = list(missing._derived(iter([batch])))
+    assert [len(set(p.column("area_id").to_pylist())) for p in parts] == [missing.TABLES_AT_ONCE] * 2 + [1]
+    third = np.array(parts[0].column("place")) == 2
+    assert set(parts[0].column("value").filter(pa.array(third)).to_pylist()) == {2.0}
