@@ -101,8 +101,10 @@ def quality_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One line per table: rows, repeats, NULL values, revised cells, year span."""
     lines = []
     for name, df in tables.items():
-        columns = df.columns
         year = YEAR_COLUMN[name]
+        if name in SMALL_AREA_CUBES:
+            df, _ = _numbered(df, ["unit"])
+        columns = df.columns
         # Copies, then cells, then the whole table: each step works on the one before.
         distinct = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
         keys = [c for c in columns if c not in ("value", "unit", "published_at")]

@@ -45,6 +45,11 @@ def test_row_checks_shuffle_numbers(spark):
     assert "_labels" in keys and "statistic_label" not in keys
 
 
+def test_quality_summary_shuffles_numbers(spark):
+    keys = shuffled_by(quality.quality_summary({"hh_reference_person": cube(spark)}))
+    assert "_labels" in keys and "statistic_label" not in keys
+
+
 def test_age_subtotals_shuffle_numbers(spark):
     keys = shuffled_by(quality.age_subtotal_check(cube(spark)))
     assert "_line" in keys and "statistic_label" not in keys
