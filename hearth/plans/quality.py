@@ -218,12 +218,15 @@ def age_subtotal_check(reference_person: DataFrame) -> DataFrame:
 
 def rollup_to_county(reference_person: DataFrame) -> DataFrame:
     """Reference-person cube summed from small areas to counties, every member kept."""
-    cells = latest_values(reference_person, [*REFERENCE_PERSON_CELL, "county_and_city"])
+    rows, members = _numbered(
+        reference_person.select(*REFERENCE_PERSON_CELL, "county_and_city", "value", "published_at"))
+    cells = latest_values(rows, ["_labels", "_county", "census_year", "area_id"])
     keys = ["county_and_city", "census_year", "statistic_label",
             "age_group_of_reference_person", "marital_status_of_reference_person",
             "sex_of_reference_person"]
-    return cells.groupBy(*keys).agg(F.sum("value").alias("value"),
-                                    F.count(F.lit(1)).alias("areas"))
+    sums = cells.groupBy("_labels", "_county", "census_year").agg(
+        F.sum("value").alias("value"), F.count(F.lit(1)).alias("areas"))
+    return restore_members(sums, members).select(*keys, "value", "areas")
 
 
 def area_register(cubes: Mapping[str, DataFrame]) -> DataFrame:

@@ -55,6 +55,11 @@ def test_age_subtotals_shuffle_numbers(spark):
     assert "_line" in keys and "statistic_label" not in keys
 
 
+def test_county_rollup_shuffles_numbers(spark):
+    keys = shuffled_by(quality.rollup_to_county(cube(spark)))
+    assert "_labels" in keys and "statistic_label" not in keys
+
+
 def test_latest_cells_shuffle_numbers(spark):
     keys = shuffled_by(revisions.cube_latest_cells(cube(spark)))
     assert "_cell" in keys and "statistic_label" not in keys
