@@ -60,6 +60,10 @@ def test_county_rollup_shuffles_numbers(spark):
     assert "_labels" in keys and "statistic_label" not in keys
 
 
+def test_marital_headship_groups_numbered_cells(spark):
+    assert "_cell" in shuffled_by(households.headship_rates_by_marital_status(cube(spark)))
+
+
 def test_latest_cells_shuffle_numbers(spark):
     keys = shuffled_by(revisions.cube_latest_cells(cube(spark)))
     assert "_cell" in keys and "statistic_label" not in keys
