@@ -69,6 +69,11 @@ def test_latest_cells_shuffle_numbers(spark):
     assert "_cell" in keys and "statistic_label" not in keys
 
 
+def test_upserts_shuffle_numbers(spark, data_root):
+    keys = shuffled_by(jobs.upsert_cube_revisions(spark, f"{data_root}/sf0.001"))
+    assert "_cell" in keys and "statistic_label" not in keys
+
+
 def test_revision_audit_shuffles_numbers(spark, data_root, monkeypatch):
     keys, write = set(), streams.write_batches
     monkeypatch.setattr(streams, "write_batches",
