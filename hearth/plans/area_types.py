@@ -19,6 +19,8 @@ MOST_GROUPS = 10
 #: Random starts for each number of groups, and for the number chosen.
 STARTS, FINAL_STARTS = 4, 16
 RUNS_AT_ONCE = 8
+#: Each step of a run reports to the driver from every task, so tasks get many areas.
+AREAS_PER_TASK = 50_000
 
 
 def _best_fits(profiles: DataFrame, numbers: list[int], starts: int) -> list:
@@ -49,8 +51,8 @@ def housing_area_types(profile: DataFrame, path: str | None = None) -> DataFrame
     spark = profile.sparkSession
     path = path or new_work_dir(spark, "area-types")
     complete = profile.select("area_id", *INDICATORS).dropna(subset=list(INDICATORS))
-    # One row of two figures per indicator.
-    scale = complete.agg(*(f(c).alias(f"{name}_{c}") for c in INDICATORS
+    # One row: the number of areas, and two figures per indicator.
+    scale = complete.agg(F.count("*").alias("areas"), *(f(c).alias(f"{name}_{c}") for c in INDICATORS
                            for name, f in (("mean", F.avg), ("spread", F.stddev_pop)))).first()
     scaled = [(F.col(c) - scale[f"mean_{c}"]) / scale[f"spread_{c}"]
               if (scale[f"spread_{c}"] or 0) > 1e-12 else F.lit(0.0) for c in INDICATORS]
@@ -58,7 +60,7 @@ def housing_area_types(profile: DataFrame, path: str | None = None) -> DataFrame
     profiles = spark.read.parquet(f"{path}/profiles").withColumn("profile", array_to_vector("scaled"))
     distinct = profiles.select("scaled").distinct().limit(MOST_GROUPS + 1).count()
 
-    profiles = profiles.persist()
+    profiles = profiles.coalesce(1 + scale["areas"] // AREAS_PER_TASK).persist()
     judge = ClusteringEvaluator(featuresCol="profile", predictionCol="group")
     numbers = list(range(2, min(MOST_GROUPS, distinct - 1) + 1))
     silhouettes = [(groups, judge.evaluate(model.transform(profiles))) for groups, model in

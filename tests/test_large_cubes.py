@@ -92,3 +92,18 @@ def test_missing_cells_are_derived_in_small_parts():
     assert [len(set(p.column("area_id").to_pylist())) for p in parts] == [missing.TABLES_AT_ONCE] * 2 + [1]
     third = np.array(parts[0].column("place")) == 2
     assert set(parts[0].column("value").filter(pa.array(third)).to_pylist()) == {2.0}
+
+
+def test_area_types_run_in_few_tasks(spark, monkeypatch):
+    class Seen(Exception):
+        pass
+
+    def seen(profiles, *_):
+        raise Seen(profiles.rdd.getNumPartitions())
+
+    monkeypatch.setattr(area_types, "_best_fits", seen)
+    rows = [(i, *[float(i % 5)] * len(area_types.INDICATORS)) for i in range(80)]
+    profile = spark.createDataFrame(rows, "area_id long, " + ", ".join(
+        f"{c} double" for c in area_types.INDICATORS)).repartition(8)
+    with pytest.raises(Seen, match="^1$"):
+        area_types.housing_area_types(profile)
