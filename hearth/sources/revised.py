@@ -23,7 +23,8 @@ def add_revisions(rows: DataFrame, path: str, keys: Sequence[str],
     """
     if batch_id is not None:
         rows = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    write_batches(latest_rows(rows, [*keys, "batch_id"]), path)
+    # With the batch first, rows come out in the order in which they are written.
+    write_batches(latest_rows(rows, ["batch_id", *keys]), path)
 
 
 def write_batches(cells: DataFrame, path: str) -> None:

@@ -69,6 +69,14 @@ def test_latest_cells_shuffle_numbers(spark):
     assert "_cell" in keys and "statistic_label" not in keys
 
 
+def test_latest_cells_are_dealt_out_before_they_are_sorted(spark):
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        revisions.cube_latest_cells(cube(spark)).explain()
+    above, *below = out.getvalue().split("Exchange hashpartitioning")
+    assert len(below) == 1 and "Sort" in above and "Sort" not in below[0]
+
+
 def test_upserts_shuffle_numbers(spark, data_root):
     keys = shuffled_by(jobs.upsert_cube_revisions(spark, f"{data_root}/sf0.001"))
     assert "_cell" in keys and "statistic_label" not in keys
