@@ -16,12 +16,14 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import struct
 from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -34,12 +36,21 @@ from hearth.session import new_work_dir
 
 TOKENIZER = "byte_bpe_50k.json"
 BLOCK_IDS = 1 << 20
+#: Bytes of text that are encoded at once; the more, the fewer pieces are looked up twice.
+TEXT_AT_ONCE = 1 << 23
 #: Text pieces whose ids a worker remembers before it starts afresh.
 REMEMBERED_PIECES = 600_000
-WORDS_AT_ONCE = 500
-MARKS = ".,;:!?"
-#: How the models of byte-level tokenizers write a space.
-SPACE = "\u0120"
+WORDS_AT_ONCE = 100
+#: How the models of byte-level tokenizers write a space and the end of a line.
+SPACE, LINE_END = "\u0120", "\u010a"
+#: The letters of Latin-1, and how these models write those beyond ASCII: byte by byte,
+#: with the bytes 0x7F to 0xA0 as the characters from U+0121.
+LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff"
+WRITTEN = {code: "".join(chr(byte + 0xA2 if byte <= 0xA0 else 0x143 if byte == 0xAD else byte)
+                         for byte in chr(code).encode()) for code in range(0xC0, 0x100)}
+#: A word and the marks after it, on up to two lines.
+MARKS = r"[!-&(-/:-@\[-`{-~]*"
+PLAIN = re.compile(f"([{LETTERS}]+)({MARKS})(?:\n([{LETTERS}]+)({MARKS}))?")
 SEPARATOR = "\n"
 #: Place of the first id, number of documents, bytes of coded ids.
 HEAD = "<QII"
@@ -55,15 +66,16 @@ class Encoder:
     keeps from task to task along with what is remembered in it.
 
     Byte-level tokenizers never join what stands before and after a single space
-    between other characters, nor a letter or digit and the marks after it.  For
-    them, each distinct piece between spaces is encoded once, without its closing
-    marks, and then remembered.
+    between other characters, nor a word, the marks after it and a single end of
+    line.  For them, each distinct piece between spaces is encoded once and then
+    remembered; words are encoded without their marks.
     """
 
     def __init__(self, shared: dict):
         # Tasks already use all cores.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Regex, Tokenizer
+        from tokenizers.pre_tokenizers import Split
 
         if "tokenizer" not in shared:
             settings = json.loads(shared["json"])
@@ -74,62 +86,92 @@ class Encoder:
             shared["special"] = [token["content"] for token in settings["added_tokens"]]
             shared["tokenizer"] = Tokenizer.from_str(shared["json"])
             shared["pieces"] = {}
+            # The same model for words that are written its way already.
+            shared["words"] = Tokenizer(shared["tokenizer"].model)
+            shared["words"].pre_tokenizer = Split(
+                Regex(f"{LINE_END}|{SPACE}?[^{SPACE}{LINE_END}]+"), "isolated")
             vocabulary = shared["tokenizer"].get_vocab()
-            shared["spaced"] = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
-            shared["spaced"][[i for token, i in vocabulary.items() if token.startswith(SPACE)]] = True
+            shared["first"] = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+            shared["first"][[i for token, i in vocabulary.items()
+                             if token.startswith(SPACE) or token == LINE_END]] = True
         self.tokenizer = shared["tokenizer"]
+        self.words = shared["words"]
         self.by_piece: bool = shared["by_piece"]
         self.special: list[str] = shared["special"]
         self.pieces: dict[str, bytes] = shared["pieces"]
-        self.spaced: np.ndarray = shared["spaced"]
+        self.first: np.ndarray = shared["first"]
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
     def _words(self, words: list[str]) -> Iterator[bytes]:
-        """The ids of pieces without white space, each with the space before it.
+        """The ids of words of ``LETTERS``, each with the end of line or else the space before it.
 
-        Many are encoded as one text; a new piece begins where an id stands for a space
-        and what follows it.
+        Many are encoded as one text; a new word begins where an id stands for an end of
+        line, or for a space and what follows it.
         """
         for begin in range(0, len(words), WORDS_AT_ONCE):
             some = words[begin:begin + WORDS_AT_ONCE]
-            (raw,) = self._encode([" " + " ".join(some)])
-            starts = np.flatnonzero(self.spaced[np.frombuffer(raw, "<u4")]) * 4
+            text = SPACE + SPACE.join([word if word.isascii() else word.translate(WRITTEN) for word in some])
+            found = self.words.encode_batch_fast([text.replace(SPACE + "\n", LINE_END)],
+                                                 add_special_tokens=False)
+            ids = np.array(found[0].ids, "<u4")
+            starts, raw = np.flatnonzero(self.first[ids]) * 4, ids.tobytes()
             if len(starts) != len(some):
-                yield from self._encode([" " + word for word in some])
+                yield from self._encode([word if word[0] == "\n" else " " + word for word in some])
                 continue
-            yield from (raw[a:b] for a, b in pairwise([*starts.tolist(), len(raw)]))
+            yield from [raw[a:b] for a, b in pairwise([*starts.tolist(), len(raw)])]
 
-    def _learn(self, new: set[str]) -> None:
+    def _learn(self, new: list[str]) -> None:
         """Remember the ids of pieces, each with the space before it."""
-        bare = {piece: stem for piece in new if (stem := piece.rstrip(MARKS)) != piece
-                and stem and stem[-1].isalnum()}
-        stems = [*new.difference(bare), *set(bare.values()).difference(self.pieces, new)]
-        # Printable pieces have no white space, as they come from between spaces.
-        words = [stem for stem in stems if stem and stem.isprintable()]
-        self.pieces.update(zip(words, self._words(words), strict=True))
-        others = [stem for stem in stems if not (stem and stem.isprintable())]
-        self.pieces.update(zip(others, self._encode([" " + stem for stem in others]), strict=True))
-        marks = list({piece[len(stem):] for piece, stem in bare.items()})
-        ends = dict(zip(marks, self._encode(marks), strict=True))
-        for piece, stem in bare.items():
-            self.pieces[piece] = self.pieces[stem] + ends[piece[len(stem):]]
+        pieces, plain, others, words, marks = self.pieces, [], [], set(), {""}
+        for piece in new:
+            match = PLAIN.fullmatch(piece)
+            if match is None:
+                others.append(piece)
+                continue
+            word, mark, below, last = match.groups("")
+            words.add(word)
+            marks.add(mark)
+            if below:
+                below = "\n" + below
+                words.add(below)
+                marks.add(last)
+            if word != piece:
+                plain.append((piece, word, mark, below, last))
+        pieces.update(zip(others, self._encode([" " + piece for piece in others]), strict=True))
+        unknown = [word for word in words if word not in pieces]
+        pieces.update(zip(unknown, self._words(unknown), strict=True))
+        ends = dict(zip(marks, self._encode(list(marks)), strict=True))
+        for piece, word, mark, below, last in plain:
+            ids = pieces[word] + ends[mark]
+            pieces[piece] = ids + pieces[below] + ends[last] if below else ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
         whole = [not self.by_piece or "  " in text or any(x in text for x in self.special)
                  for text in texts]
-        split = [None if alone else text.split(" ") for text, alone in zip(texts, whole, strict=True)]
-        pieces = self.pieces
+        split = pc.split_pattern(pa.array(["" if alone else text for text, alone in
+                                           zip(texts, whole, strict=True)], pa.large_string()), " ")
+        found = split.flatten().dictionary_encode()
+        distinct, pieces = found.dictionary.to_numpy(zero_copy_only=False).tolist(), self.pieces
         if len(pieces) > REMEMBERED_PIECES:
             pieces.clear()
-        self._learn({piece for parts in split if parts for piece in parts[1:]}.difference(pieces))
-        starts = iter(self._encode([text if parts is None else parts[0]
-                                    for text, parts in zip(texts, split, strict=True)]))
-        return [next(starts) + b"".join(map(pieces.__getitem__, parts[1:] if parts else ()))
-                for parts in split]
+        known = list(map(pieces.get, distinct))
+        new = [place for place, ids in enumerate(known) if ids is None]
+        self._learn([distinct[place] for place in new])
+        for place in new:
+            known[place] = pieces[distinct[place]]
+        ids = pa.array(known, pa.large_binary()).take(found.indices)
+        _, places, content = ids.buffers()
+        places = np.frombuffer(places, np.int64, len(ids) + 1)
+        # What stands before a text's first space has no space before it.
+        bounds = split.offsets.to_numpy()
+        begins, ends = places[bounds[:-1] + 1].tolist(), places[bounds[1:]].tolist()
+        starts = self._encode([text if alone else text.partition(" ")[0]
+                               for text, alone in zip(texts, whole, strict=True)])
+        return [start + content[a:b].to_pybytes() for start, a, b in zip(starts, begins, ends, strict=True)]
 
 
 def _block(parts: list[tuple], ids: list[bytes], part: int, number: int) -> dict:
@@ -157,7 +199,7 @@ def tokenized_blocks(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
         encoder, part, number = Encoder(shared.value), TaskContext.get().partitionId(), 0
         parts, held, room = [], [], BLOCK_IDS
         for batch in batches:
-            for some in text_slices(batch, BLOCK_IDS):
+            for some in text_slices(batch, TEXT_AT_ONCE):
                 texts = [text or "" for text in some.column("text").to_pylist()]
                 for doc_id, ids in zip(some.column("doc_id").to_pylist(), encoder.encode(texts),
                                        strict=True):

@@ -172,6 +172,23 @@ def test_token_files_hold_the_tokenizers_ids(spark, odd_rows, scratch):
         start += len(ids)
 
 
+def test_known_words_are_not_encoded_again_with_other_marks_or_lines():
+    from tokenizers import Tokenizer
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER)
+    with open(file, encoding="utf-8") as source:
+        encoder = token_files.Encoder({"json": source.read()})
+    asked, words = [], encoder._words
+    encoder._words = lambda new: asked.extend(new) or words(new)
+    # Words made up for the test.
+    texts = [" Größe thouinor", " Größe%% thouinor.", " thouinor.\nGröße, Größe##\nthouinor$ 1\n2 a'b\nc"]
+    tokenizer = Tokenizer.from_file(file)
+    for text in texts:
+        ids = tokenizer.encode(text, add_special_tokens=False).ids
+        assert encoder.encode([text]) == [np.array(ids, "<u4").tobytes()]
+    assert sorted(asked) == ["\nGröße", "\nthouinor", "Größe", "thouinor"]
+
+
 def test_sources_come_near_their_targets(spark, small):
     found = mixing.source_mix(spark, small).toPandas()
     docs = spark.read.parquet(f"{small}/documents.parquet").toPandas()
