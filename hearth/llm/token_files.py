@@ -14,9 +14,9 @@ An empty table gives no documents.
 
 from __future__ import annotations
 
+import codecs
 import json
 import os
-import re
 import struct
 from collections.abc import Iterator
 from itertools import pairwise
@@ -38,19 +38,34 @@ TOKENIZER = "byte_bpe_50k.json"
 BLOCK_IDS = 1 << 20
 #: Bytes of text that are encoded at once; the more, the fewer pieces are looked up twice.
 TEXT_AT_ONCE = 1 << 23
-#: Text pieces whose ids a worker remembers before it starts afresh.
-REMEMBERED_PIECES = 600_000
+#: Bytes of text pieces and their ids that a worker remembers before it starts afresh.
+REMEMBERED_BYTES = 1 << 26
 WORDS_AT_ONCE = 100
-#: How the models of byte-level tokenizers write a space and the end of a line.
-SPACE, LINE_END = "\u0120", "\u010a"
-#: The letters of Latin-1, and how these models write those beyond ASCII: byte by byte,
-#: with the bytes 0x7F to 0xA0 as the characters from U+0121.
-LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff"
-WRITTEN = {code: "".join(chr(byte + 0xA2 if byte <= 0xA0 else 0x143 if byte == 0xAD else byte)
-                         for byte in chr(code).encode()) for code in range(0xC0, 0x100)}
-#: A word and the marks after it, on up to two lines.
-MARKS = r"[!-&(-/:-@\[-`{-~]*"
-PLAIN = re.compile(f"([{LETTERS}]+)({MARKS})(?:\n([{LETTERS}]+)({MARKS}))?")
+#: How the models of byte-level tokenizers write each byte, a space and the end of a line.
+PRINTED = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+OTHERS = sorted({*range(0x100)}.difference(PRINTED))
+WRITTEN = "".join(chr(byte if byte in PRINTED else 0x100 + OTHERS.index(byte)) for byte in range(0x100))
+SPACE, LINE_END = WRITTEN[0x20], WRITTEN[0x0A]
+#: Words of Latin letters after a space or an end of line.
+WORD = "^[ \n][A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u027f]{2,}$"
+#: Kinds of bytes in UTF-8.  ``UNSURE`` may end a white space, ``SOLID`` doesn't; ``LATIN``
+#: begins a letter unless a multiplication or division sign (0x97, 0xB7) may follow.
+UNSURE, SOLID, LETTER, DIGIT, MARK, WHITE, LATIN = range(7)
+
+
+def _kind(byte: int) -> int:
+    if byte >= 0x80:
+        may_end_white = byte <= 0x8A or byte in (0x9F, 0xA0, 0xA8, 0xA9, 0xAF)
+        return LATIN if 0xC3 <= byte <= 0xC9 else UNSURE if may_end_white else SOLID
+    char = chr(byte)
+    return (LETTER if char.isalpha() else DIGIT if char.isdigit() else WHITE if char in " \n"
+            else SOLID if char == "'" else MARK if char.isprintable() else UNSURE)
+
+
+KINDS = bytes(map(_kind, range(0x100)))
+#: Whether a text may be cut between two kinds of bytes (8 times the first, plus the second).
+CUTS = bytes(a not in (UNSURE, WHITE) and b == WHITE or a != b and {a, b} <= {LETTER, DIGIT, MARK}
+             for a in range(32) for b in range(8))
 SEPARATOR = "\n"
 #: Place of the first id, number of documents, bytes of coded ids.
 HEAD = "<QII"
@@ -59,16 +74,40 @@ HEAD = "<QII"
 PART = np.dtype([("doc_id", "<i8"), ("known", "?"), ("ids", "<u4"), ("ends", "?")])
 
 
+def _pieces(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """Pieces of texts in UTF-8, and the place of each text's first piece and of the end."""
+    content = b"".join(texts)
+    bounds = np.cumsum([0, *map(len, texts)])
+    kinds = np.frombuffer(bytearray(content.translate(KINDS)), np.uint8)
+    latin = np.flatnonzero(kinds[:-1] == LATIN)
+    after = np.frombuffer(content, np.uint8)[latin + 1]
+    latin = latin[(after != 0x97) & (after != 0xB7)]
+    kinds[latin] = kinds[latin + 1] = LETTER
+    cut = np.ones(len(content) + 1, bool)
+    cut[1:-1] = np.frombuffer((kinds[:-1] * 8 + kinds[1:]).tobytes().translate(CUTS), bool)
+    cut[bounds] = True
+    places = np.flatnonzero(cut)
+    pieces = pa.Array.from_buffers(pa.large_string(), len(places) - 1,
+                                   [None, pa.py_buffer(places), pa.py_buffer(content)])
+    return pieces, np.searchsorted(places, bounds)
+
+
+def _packed(ids: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """Ids as bytes, a value from each start to the next."""
+    places = np.append(starts, len(ids)).astype(np.int64) * 4
+    return pa.Array.from_buffers(pa.large_binary(), len(starts),
+                                 [None, pa.py_buffer(places), pa.py_buffer(ids.astype("<u4"))])
+
+
 class Encoder:
     """Token ids of whole texts, as little-endian unsigned 32-bit integers.
 
     ``shared`` is plain data (``json``: the tokenizer), which a Python worker
     keeps from task to task along with what is remembered in it.
 
-    Byte-level tokenizers never join what stands before and after a single space
-    between other characters, nor a word, the marks after it and a single end of
-    line.  For them, each distinct piece between spaces is encoded once and then
-    remembered; words are encoded without their marks.
+    Byte-level tokenizers never join letters, digits and marks, nor any of them and
+    the white space after it.  For them, texts are cut there, and each distinct piece
+    is encoded once and then remembered.  Apostrophes stay with what is around them.
     """
 
     def __init__(self, shared: dict):
@@ -85,7 +124,6 @@ class Encoder:
                                   and not before.get("add_prefix_space", True))
             shared["special"] = [token["content"] for token in settings["added_tokens"]]
             shared["tokenizer"] = Tokenizer.from_str(shared["json"])
-            shared["pieces"] = {}
             # The same model for words that are written its way already.
             shared["words"] = Tokenizer(shared["tokenizer"].model)
             shared["words"].pre_tokenizer = Split(
@@ -94,84 +132,62 @@ class Encoder:
             shared["first"] = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
             shared["first"][[i for token, i in vocabulary.items()
                              if token.startswith(SPACE) or token == LINE_END]] = True
+            shared["known"] = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+        self.shared = shared
         self.tokenizer = shared["tokenizer"]
         self.words = shared["words"]
         self.by_piece: bool = shared["by_piece"]
         self.special: list[str] = shared["special"]
-        self.pieces: dict[str, bytes] = shared["pieces"]
         self.first: np.ndarray = shared["first"]
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
-    def _words(self, words: list[str]) -> Iterator[bytes]:
-        """The ids of words of ``LETTERS``, each with the end of line or else the space before it.
+    def _words(self, words: list[str]) -> pa.Array:
+        """The ids of Latin words, each with the end of line or else the space before it.
 
         Many are encoded as one text; a new word begins where an id stands for an end of
         line, or for a space and what follows it.
         """
-        for begin in range(0, len(words), WORDS_AT_ONCE):
-            some = words[begin:begin + WORDS_AT_ONCE]
-            text = SPACE + SPACE.join([word if word.isascii() else word.translate(WRITTEN) for word in some])
-            found = self.words.encode_batch_fast([text.replace(SPACE + "\n", LINE_END)],
-                                                 add_special_tokens=False)
-            ids = np.array(found[0].ids, "<u4")
-            starts, raw = np.flatnonzero(self.first[ids]) * 4, ids.tobytes()
-            if len(starts) != len(some):
-                yield from self._encode([word if word[0] == "\n" else " " + word for word in some])
-                continue
-            yield from [raw[a:b] for a, b in pairwise([*starts.tolist(), len(raw)])]
-
-    def _learn(self, new: list[str]) -> None:
-        """Remember the ids of pieces, each with the space before it."""
-        pieces, plain, others, words, marks = self.pieces, [], [], set(), {""}
-        for piece in new:
-            match = PLAIN.fullmatch(piece)
-            if match is None:
-                others.append(piece)
-                continue
-            word, mark, below, last = match.groups("")
-            words.add(word)
-            marks.add(mark)
-            if below:
-                below = "\n" + below
-                words.add(below)
-                marks.add(last)
-            if word != piece:
-                plain.append((piece, word, mark, below, last))
-        pieces.update(zip(others, self._encode([" " + piece for piece in others]), strict=True))
-        unknown = [word for word in words if word not in pieces]
-        pieces.update(zip(unknown, self._words(unknown), strict=True))
-        ends = dict(zip(marks, self._encode(list(marks)), strict=True))
-        for piece, word, mark, below, last in plain:
-            ids = pieces[word] + ends[mark]
-            pieces[piece] = ids + pieces[below] + ends[last] if below else ids
+        texts = [(" " + " ".join(words[begin:begin + WORDS_AT_ONCE])).replace(" \n", "\n")
+                 for begin in range(0, len(words), WORDS_AT_ONCE)]
+        found = self.words.encode_batch_fast(
+            [codecs.charmap_decode(text.encode(), "strict", WRITTEN)[0] for text in texts],
+            add_special_tokens=False)
+        ids = np.concatenate([np.zeros(0, np.uint32), *[np.array(x.ids, np.uint32) for x in found]])
+        starts = np.flatnonzero(self.first[ids])
+        if len(starts) != len(words):
+            return pa.array(self._encode([word if word[0] == "\n" else " " + word for word in words]),
+                            pa.large_binary())
+        return _packed(ids, starts)
+
+    def _learn(self, new: pa.Array) -> pa.Array:
+        """The ids of new pieces."""
+        plain = pc.match_substring_regex(new, WORD)
+        words = self._words(pc.utf8_ltrim(new.filter(plain), " ").to_pylist())
+        others = pa.array(self._encode(new.filter(pc.invert(plain)).to_pylist()), pa.large_binary())
+        is_word = plain.to_numpy(zero_copy_only=False)
+        places = np.where(is_word, np.cumsum(is_word) - 1, len(words) + np.cumsum(~is_word) - 1)
+        return pa.concat_arrays([words, others]).take(pa.array(places))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
-        whole = [not self.by_piece or "  " in text or any(x in text for x in self.special)
-                 for text in texts]
-        split = pc.split_pattern(pa.array(["" if alone else text for text, alone in
-                                           zip(texts, whole, strict=True)], pa.large_string()), " ")
-        found = split.flatten().dictionary_encode()
-        distinct, pieces = found.dictionary.to_numpy(zero_copy_only=False).tolist(), self.pieces
-        if len(pieces) > REMEMBERED_PIECES:
-            pieces.clear()
-        known = list(map(pieces.get, distinct))
-        new = [place for place, ids in enumerate(known) if ids is None]
-        self._learn([distinct[place] for place in new])
-        for place in new:
-            known[place] = pieces[distinct[place]]
-        ids = pa.array(known, pa.large_binary()).take(found.indices)
-        _, places, content = ids.buffers()
-        places = np.frombuffer(places, np.int64, len(ids) + 1)
-        # What stands before a text's first space has no space before it.
-        bounds = split.offsets.to_numpy()
-        begins, ends = places[bounds[:-1] + 1].tolist(), places[bounds[1:]].tolist()
-        starts = self._encode([text if alone else text.partition(" ")[0]
-                               for text, alone in zip(texts, whole, strict=True)])
-        return [start + content[a:b].to_pybytes() for start, a, b in zip(starts, begins, ends, strict=True)]
+        whole = [not self.by_piece or any(x in text for x in self.special) for text in texts]
+        pieces, bounds = _pieces([b"" if alone else text.encode()
+                                  for text, alone in zip(texts, whole, strict=True)])
+        known, ids = self.shared["known"]
+        if known.nbytes + ids.nbytes > REMEMBERED_BYTES:
+            known, ids = known[:0], ids[:0]
+        # Known pieces come first and so keep their places.
+        found = pa.concat_arrays([known, pieces]).dictionary_encode()
+        ids = pa.concat_arrays([ids, self._learn(found.dictionary[len(known):])])
+        self.shared["known"] = found.dictionary, ids
+        _, places, content = ids.take(found.indices[len(known):]).buffers()
+        places = np.frombuffer(places, np.int64)[bounds].tolist()
+        rest = iter(self._encode([text for text, alone in zip(texts, whole, strict=True) if alone]))
+        return [next(rest) if alone else content[a:b].to_pybytes()
+                for alone, (a, b) in zip(whole, pairwise(places), strict=True)]
 
 
 def _block(parts: list[tuple], ids: list[bytes], part: int, number: int) -> dict:

@@ -189,6 +189,37 @@ def test_known_words_are_not_encoded_again_with_other_marks_or_lines():
     assert sorted(asked) == ["\nGröße", "\nthouinor", "Größe", "thouinor"]
 
 
+def test_known_pieces_are_not_encoded_again_in_other_combinations():
+    from tokenizers import Tokenizer
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER)
+    with open(file, encoding="utf-8") as source:
+        encoder = token_files.Encoder({"json": source.read()})
+    tokenizer, asked, encode, words = Tokenizer.from_file(file), [], encoder._encode, encoder._words
+    encoder._encode = lambda new: asked.extend(new) or encode(new)
+    encoder._words = lambda new: asked.extend(new) or words(new)
+    # Words made up for the test.
+    for text in ("Größe-thouinor 17 thouinor", "thouinor-Größe 17-thouinor-thouinor", "Größe 17Größe thouinor-"):
+        asked.clear()
+        ids = tokenizer.encode(text, add_special_tokens=False).ids
+        assert encoder.encode([text]) == [np.array(ids, "<u4").tobytes()]
+    assert asked == []
+
+
+def test_texts_with_any_white_space_and_marks_get_the_tokenizers_ids():
+    from tokenizers import Tokenizer
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER)
+    with open(file, encoding="utf-8") as source:
+        encoder = token_files.Encoder({"json": source.read()})
+    # Texts made up for the test, of characters at which a tokenizer may or may not cut.
+    parts = [*" \n\t\r'.-a1", "  ", "\n \n", "'s", "é", "à", "ė", "×", "÷", "µ", "²", "р", "中", "“", "\u0301",
+             "\x85", "\xa0", "\u2003", "\u2028", "\u3000", " the", "\nThe", "<|endoftext|>"]
+    texts = ["".join(np.random.default_rng(n).choice(parts, n % 40)) for n in range(4000)]
+    found = Tokenizer.from_file(file).encode_batch_fast(texts, add_special_tokens=False)
+    assert encoder.encode(texts) == [np.array(x.ids, "<u4").tobytes() for x in found]
+
+
 def test_sources_come_near_their_targets(spark, small):
     found = mixing.source_mix(spark, small).toPandas()
     docs = spark.read.parquet(f"{small}/documents.parquet").toPandas()
