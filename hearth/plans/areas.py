@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearth.functions.arithmetic import ratio
+from hearth.functions.arithmetic import ratio, steady_sum
 from hearth.operators.cells import latest_values
 from hearth.operators.cube import slice_cube
 from hearth.plans import labels as L
@@ -104,7 +104,7 @@ def yearly_population_by_area(composition: DataFrame, components: DataFrame) ->
                                                         F.lit(0.0))).alias("interpolated"))
     national = components.where("population IS NOT NULL").select(
         "year", F.col("population").alias("_national"))
-    sums = yearly.groupBy("year").agg(F.sum("interpolated").alias("_all_areas")).join(national, "year")
+    sums = yearly.groupBy("year").agg(steady_sum("interpolated").alias("_all_areas")).join(national, "year")
     return yearly.join(sums, "year").select(
         "area_id", "year", "interpolated",
         ratio(F.col("interpolated") * F.col("_national"), "_all_areas").alias("population"))
@@ -214,7 +214,7 @@ even AS (SELECT area_id, year, population,
     CASE WHEN y0 = y1 THEN v0 ELSE v0 + (v1 - v0) * (year - y0) / (y1 - y0) END AS interpolated
   FROM yearly WHERE y0 IS NOT NULL AND y1 IS NOT NULL)
 SELECT area_id, year, interpolated,
-    interpolated * population / NULLIF(sum(interpolated) OVER (PARTITION BY year), 0)
+    interpolated * population / NULLIF(fsum(interpolated) OVER (PARTITION BY year), 0)
 FROM even
 """
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from hearth.functions.arithmetic import steady_sum
 from hearth.functions.names import normalize_name, normalized_name
 from hearth.operators import forecast as fc
 from hearth.plans import households as hh
@@ -110,3 +113,13 @@ def test_a_cell_with_thousands_of_copies_counts_once(spark):
     statuses = {r["status"]: r["count"] for r in
                 validate_rows(cube, chunk=1000).groupBy("status").count().collect()}
     assert statuses == {"valid": 2, "duplicate": 4999}
+
+
+def test_steady_sum_does_not_depend_on_the_order_of_rows(spark):
+    values = [n * 1.1 + 1e6 / (n + 1) for n in range(2000)]
+    orders = [values, values[::-1], sorted(values), values[::2] + values[1::2]]
+    frames = [spark.createDataFrame([(x,) for x in order], "x double").coalesce(1) for order in orders]
+    assert {frame.agg(steady_sum("x")).first()[0] for frame in frames} == {math.fsum(values)}
+    odd = spark.createDataFrame([(1.0,), (None,), (math.inf,)], "x double")
+    assert odd.agg(steady_sum("x")).first()[0] == math.inf
+    assert odd.where("x IS NULL").agg(steady_sum("x")).first()[0] is None
