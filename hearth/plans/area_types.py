@@ -61,22 +61,26 @@ def housing_area_types(profile: DataFrame, path: str | None = None) -> DataFrame
     distinct = profiles.select("scaled").distinct().limit(MOST_GROUPS + 1).count()
 
     profiles = profiles.coalesce(1 + scale["areas"] // AREAS_PER_TASK).persist()
-    judge = ClusteringEvaluator(featuresCol="profile", predictionCol="group")
-    numbers = list(range(2, min(MOST_GROUPS, distinct - 1) + 1))
-    silhouettes = [(groups, judge.evaluate(model.transform(profiles))) for groups, model in
-                   zip(numbers, _best_fits(profiles, numbers, STARTS), strict=True)]
-    spark.createDataFrame(silhouettes, "groups int, silhouette double").write.parquet(f"{path}/silhouettes")
-    if silhouettes:
-        best = max(silhouettes, key=lambda one: one[1])[0]
-        grouped = _best_fits(profiles, [best], FINAL_STARTS)[0].transform(profiles)
-    else:
-        grouped = profiles.withColumn("group", F.lit(0))
-    grouped = grouped.withColumn("scaled", vector_to_array("profile")).withColumn("group_id", F.col("group").cast("bigint"))
-    means = grouped.groupBy("group_id").agg(
-        F.count("*").alias("areas"), *(F.avg(c).alias(c) for c in INDICATORS),
-        F.array(*(F.avg(F.get("scaled", F.lit(i))) for i in range(len(INDICATORS)))).alias("center"))
-    means.drop("center").write.parquet(f"{path}/groups")
-    profiles.unpersist()
+    try:
+        judge = ClusteringEvaluator(featuresCol="profile", predictionCol="group")
+        numbers = list(range(2, min(MOST_GROUPS, distinct - 1) + 1))
+        silhouettes = [(groups, judge.evaluate(model.transform(profiles))) for groups, model in
+                       zip(numbers, _best_fits(profiles, numbers, STARTS), strict=True)]
+        spark.createDataFrame(silhouettes, "groups int, silhouette double").write.parquet(
+            f"{path}/silhouettes")
+        if silhouettes:
+            best = max(silhouettes, key=lambda one: one[1])[0]
+            grouped = _best_fits(profiles, [best], FINAL_STARTS)[0].transform(profiles)
+        else:
+            grouped = profiles.withColumn("group", F.lit(0))
+        grouped = grouped.withColumn("scaled", vector_to_array("profile")).withColumn(
+            "group_id", F.col("group").cast("bigint"))
+        means = grouped.groupBy("group_id").agg(
+            F.count("*").alias("areas"), *(F.avg(c).alias(c) for c in INDICATORS),
+            F.array(*(F.avg(F.get("scaled", F.lit(i))) for i in range(len(INDICATORS)))).alias("center"))
+        means.drop("center").write.parquet(f"{path}/groups")
+    finally:
+        profiles.unpersist()
     squares = F.zip_with("scaled", "center", lambda x, y: (x - y) * (x - y))
     placed = grouped.join(means.select("group_id", "center"), "group_id").select(
         "area_id", "group_id", F.sqrt(F.aggregate(squares, F.lit(0.0), lambda x, y: x + y)).alias("distance"))

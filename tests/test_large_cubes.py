@@ -106,7 +106,10 @@ def test_area_types_run_in_few_tasks(spark, monkeypatch):
     class Seen(Exception):
         pass
 
+    kept = []
+
     def seen(profiles, *_):
+        kept.append(profiles)
         raise Seen(profiles.rdd.getNumPartitions())
 
     monkeypatch.setattr(area_types, "_best_fits", seen)
@@ -115,3 +118,5 @@ def test_area_types_run_in_few_tasks(spark, monkeypatch):
         f"{c} double" for c in area_types.INDICATORS)).repartition(8)
     with pytest.raises(Seen, match="^1$"):
         area_types.housing_area_types(profile)
+    # A step that fails leaves nothing cached.
+    assert not kept[0].storageLevel.useMemory
